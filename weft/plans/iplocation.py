@@ -22,6 +22,7 @@ from ..operators.ordering import ordered_index
 from ..operators.ranges import RangeSet, lookup
 from ..operators.ranking import top_k
 from ..session import run_dir, shared_root
+from ..sources import jdbc
 from ..sources.files import materialize
 from ..sources.tables import read_table
 
@@ -276,3 +277,16 @@ def approx_province_distinct_ips(spark: SparkSession, root: str, rsd: float = 0.
     located = locate(_points(spark, root), _rules(spark, root))
     return located.groupBy("province").agg(
         F.approx_count_distinct("ip_num", rsd).cast("double").alias("ips_est"))
+
+
+def province_hits_jdbc_job(spark: SparkSession, root: str, url: str | None = None,
+                           table: str = "PROVINCE_HITS") -> DataFrame:
+    """Append this run's hits per province to a database table.
+
+    The rows are written once to the shared folder and appended from there,
+    one connection and batched inserts per partition; running the job twice
+    leaves every province in the table twice. Returns the appended rows.
+    """
+    hits = materialize(province_hits_job(spark, root), os.path.join(run_dir(spark, "hits"), "rows"))
+    jdbc.write_table(hits, url or jdbc.default_url(spark), table, mode="append")
+    return hits

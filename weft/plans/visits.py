@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import urls
 from ..operators.ordering import dense_rank_by_value, ordered_index, rank_by_value
 from ..operators.ranking import nest_ranked, rank_in_group, top_k, top_n_per_group
+from ..operators.totals import merge_counts
 from ..session import run_dir
 from ..sources.files import materialize, tuple_text, write_text_lines
 from ..sources.tables import read_table
@@ -245,3 +246,10 @@ def approx_distinct_teachers_per_subject(spark: SparkSession, root: str,
             .groupBy(urls.subject(line).alias("subject"))
             .agg(F.approx_count_distinct(urls.teacher(line), rsd).cast("double")
                  .alias("teachers_est")))
+
+
+def merge_pair_counts(log_slice: DataFrame, table_path: str, slice_id: str) -> None:
+    """Add a slice of the visit log to a stored (subject, teacher) totals
+    table; merging the same slice again leaves the table unchanged. Repeats
+    of a visit_id share their logged_at, so they fall in one slice."""
+    merge_counts(pair_counts(visit_rows(log_slice)), table_path, slice_id)
