@@ -27,11 +27,11 @@ def is_address(ip: Column) -> Column:
 
 
 def address_number(ip: Column) -> Column:
-    """64-bit shift-and-OR fold of the address parts (valid addresses only)."""
+    """64-bit shift-and-OR fold of the address parts; NULL when a part is not a number."""
     parts = F.split(F.regexp_replace(ip, r"\.+$", ""), r"\.", -1)
     return F.aggregate(
         parts, F.lit(0).cast("bigint"),
-        lambda acc, part: F.shiftleft(acc, 8).bitwiseOR(part.cast("bigint")))
+        lambda acc, part: F.shiftleft(acc, 8).bitwiseOR(part.try_cast("bigint")))
 
 
 def is_digits(text: Column) -> Column:

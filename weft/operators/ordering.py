@@ -40,11 +40,12 @@ def ordered_index(df: DataFrame, order: Sequence[Column], partition_by: Sequence
               .withColumn(_PID, F.shiftright(F.col(_MID), _LOCAL_BITS))
               .withColumn(_LOCAL, F.col(_MID).bitwiseAND((1 << _LOCAL_BITS) - 1))
               .drop(_MID))
-    if groups:
-        # The offsets table has up to one row per (partition, group); its size
-        # is only known after counting, so freeze the numbered rows first.
-        shared_root(spark)
-        tagged = tagged.checkpoint(eager=True)
+    # The range bounds come from a sample seeded by the plan's identity, so
+    # two evaluations could split the rows differently. Freeze the numbered
+    # rows once (a reliable checkpoint also survives lost executors); the
+    # offsets and the final join then read the same partitions.
+    shared_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     stats = tagged.groupBy(_PID, *groups).agg(
         F.min(_LOCAL).alias(_FIRST), F.count(F.lit(1)).alias(_N))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(

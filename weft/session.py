@@ -50,8 +50,11 @@ def shared_root(spark: SparkSession) -> str:
     folder, which is then recorded as its checkpoint directory.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     master = spark.sparkContext.master
@@ -60,8 +63,7 @@ def shared_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="weft-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
