@@ -66,50 +66,31 @@ def ordered_index(df: DataFrame, order: Sequence[Column], partition_by: Sequence
 
 def dense_rank_by_value(df: DataFrame, value: str, name: str = "rank",
                         descending: bool = True) -> DataFrame:
-    """Dense rank of ``value`` over all rows (ties share, no gaps).
+    """Dense rank of a count column over all rows (ties share, no gaps).
 
-    Only the distinct values are ranked. For a count column the number of
-    distinct values is at most sqrt(2 * total), so the ranking runs on a
-    small table that is then joined back.
+    Only the distinct values are ranked. Distinct positive counts that add
+    up to at most T number at most sqrt(2 * T) (1.4 million for 10**12
+    visits), so ranking them in one ordered window and broadcasting the
+    result is bounded whatever the number of rows.
     """
-    distinct = df.select(value).distinct()
     order = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = ordered_index(distinct, [order], name=name)
-    return df.join(bounded_broadcast(ranked), value)
+    ranked = df.select(value).distinct().withColumn(
+        name, F.row_number().over(Window.orderBy(order)))
+    return df.join(F.broadcast(ranked), value)
 
 
 def rank_by_value(df: DataFrame, value: str, name: str = "rank",
                   descending: bool = True) -> DataFrame:
-    """Rank with gaps: 1 + the number of rows with a strictly better value.
+    """Rank of a count column with gaps: 1 + the number of rows with a
+    strictly better value.
 
     Rows are counted per distinct value and the counts accumulated over the
-    distinct values in order, so only the small value table is ordered.
+    distinct values in order; as in ``dense_rank_by_value`` that table has at
+    most sqrt(2 * T) rows.
     """
-    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_weft_cnt"))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    indexed = ordered_index(per_value, [order], name="_weft_vpos")
-    prefix = _prefix_sum(indexed, "_weft_vpos", "_weft_cnt", "_weft_prev")
-    ranked = prefix.select(value, (F.col("_weft_prev") + 1).cast("int").alias(name))
-    return df.join(bounded_broadcast(ranked), value)
-
-
-def _prefix_sum(df: DataFrame, pos: str, amount: str, name: str) -> DataFrame:
-    """Sum of ``amount`` over rows with a smaller ``pos`` (exclusive prefix).
-
-    Blocks of 4096 positions are summed, block totals are accumulated over
-    the (few) blocks, and each block accumulates its own rows.
-    """
-    block = F.floor((F.col(pos) - 1) / 4096)
-    with_block = df.withColumn("_weft_blk", block)
-    totals = with_block.groupBy("_weft_blk").agg(F.sum(amount).alias("_weft_bsum"))
-    over_blocks = Window.orderBy("_weft_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_base = totals.select(
-        F.col("_weft_blk").alias("_weft_blk2"),
-        F.coalesce(F.sum("_weft_bsum").over(over_blocks), F.lit(0)).alias("_weft_base"))
-    within = Window.partitionBy("_weft_blk").orderBy(pos).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = with_block.withColumn(
-        "_weft_local_sum", F.coalesce(F.sum(amount).over(within), F.lit(0)))
-    joined = local.join(F.broadcast(block_base), F.col("_weft_blk") == F.col("_weft_blk2"))
-    return joined.select(*df.columns,
-                         (F.col("_weft_base") + F.col("_weft_local_sum")).alias(name))
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_weft_cnt"))
+    ranked = per_value.select(
+        value, (F.coalesce(F.sum("_weft_cnt").over(before), F.lit(0)) + 1).alias(name))
+    return df.join(F.broadcast(ranked), value)

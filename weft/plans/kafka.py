@@ -19,7 +19,9 @@ BLOCK_BITS = 14
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(RECORD_KEY)
+    """Each (topic, partition, offset) once. Copies are identical, so this is
+    a whole-row distinct over the selected columns."""
+    return records.distinct()
 
 
 def late_records(records: DataFrame) -> DataFrame:

@@ -32,22 +32,32 @@ def by_count():
 
 # ---------------------------------------------------------------- operators
 
-def visit_rows(log: DataFrame) -> DataFrame:
-    """Well-formed visits, one row per visit_id: visit_id, logged_at, subject, teacher."""
+VISIT_COLUMNS = ("visit_id", "logged_at", "subject", "teacher")
+KEY_COLUMNS = ("visit_id", "subject", "teacher")
+
+
+def visit_rows(log: DataFrame, columns=VISIT_COLUMNS) -> DataFrame:
+    """Well-formed visits, one row per visit_id, with the requested columns
+    out of visit_id, logged_at, subject and teacher.
+
+    Rows sharing a visit_id are identical copies, so removing repeated rows
+    removes repeated visit_ids; a whole-row ``distinct`` does that with a
+    key-only hash aggregate that is combined in each task before the shuffle.
+    """
     line = F.col("line")
+    fields = {"visit_id": F.col("visit_id"), "logged_at": F.col("logged_at"),
+              "subject": urls.subject(line).alias("subject"),
+              "teacher": urls.teacher(line).alias("teacher")}
     return (log.where(urls.is_visit(line))
-            .select("visit_id", "logged_at",
-                    urls.subject(line).alias("subject"),
-                    urls.teacher(line).alias("teacher"))
-            .dropDuplicates(["visit_id"]))
+            .select(*[fields[c] for c in columns]).distinct())
 
 
 def tag_visits(log: DataFrame) -> DataFrame:
-    """Every distinct visit_id with its parsed fields and a status column
-    ('ok' or 'quarantine'), so that one pass can write both outputs."""
+    """Visit rows with their parsed fields and a status column ('ok' or
+    'quarantine'), so that one pass can write both outputs."""
     line = F.col("line")
     ok = urls.is_visit(line)
-    return (log.dropDuplicates(["visit_id"])
+    return (log
             .select("visit_id", "logged_at",
                     F.when(ok, urls.subject(line)).alias("subject"),
                     F.when(ok, urls.teacher(line)).alias("teacher"),
@@ -72,19 +82,19 @@ def ranking_report(counts: DataFrame, n: int = 10) -> DataFrame:
 
 # ------------------------------------------------------------------- jobs
 
-def _visits(spark: SparkSession, root: str) -> DataFrame:
-    return visit_rows(read_table(spark, root, "visit_log"))
+def _visits(spark: SparkSession, root: str, columns=VISIT_COLUMNS) -> DataFrame:
+    return visit_rows(read_table(spark, root, "visit_log"), columns)
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
-    return pair_counts(_visits(spark, root))
+    return pair_counts(_visits(spark, root, KEY_COLUMNS))
 
 
 def parse_visit_urls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the typed visits table and a quarantine of NULL or malformed
     lines (with their visit_id) in one pass; return the typed table."""
     out = out or run_dir(spark, "visits")
-    written = materialize(tag_visits(read_table(spark, root, "visit_log")),
+    written = materialize(tag_visits(read_table(spark, root, "visit_log")).distinct(),
                           os.path.join(out, "tagged"), partition_by=["status"])
     return (written.where(F.col("status") == "ok")
             .select("visit_id", "logged_at", "subject", "teacher"))
@@ -101,7 +111,7 @@ def subject_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subject_visit_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (_visits(spark, root).groupBy("subject")
+    return (_visits(spark, root, ("visit_id", "subject")).groupBy("subject")
             .agg(F.count(F.lit(1)).alias("counts")))
 
 
@@ -114,8 +124,7 @@ def distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 def visits_in_listed_subjects(spark: SparkSession, root: str,
                               subjects: Sequence[str] = DEFAULT_SUBJECTS) -> DataFrame:
-    return (_visits(spark, root).where(F.col("subject").isin(list(subjects)))
-            .select("visit_id", "subject", "teacher"))
+    return _visits(spark, root, KEY_COLUMNS).where(F.col("subject").isin(list(subjects)))
 
 
 def teacher_rank_in_subject(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +160,7 @@ def subject_top_teachers_global_row_number(spark: SparkSession, root: str,
 
 def teacher_counts(spark: SparkSession, root: str) -> DataFrame:
     """Visits per teacher summed over all subjects."""
-    return (_visits(spark, root).groupBy("teacher")
+    return (_visits(spark, root, ("visit_id", "teacher")).groupBy("teacher")
             .agg(F.count(F.lit(1)).alias("counts")))
 
 
@@ -215,7 +224,7 @@ def listed_subject_top_teachers_job(spark: SparkSession, root: str,
                                     n: int = 3) -> DataFrame:
     """Top ``n`` teachers of the listed subjects only; the subject filter runs
     before counting, so other subjects never reach the shuffle."""
-    visits = _visits(spark, root).where(F.col("subject").isin(list(subjects)))
+    visits = _visits(spark, root, KEY_COLUMNS).where(F.col("subject").isin(list(subjects)))
     top = top_n_per_group(pair_counts(visits), ["subject"], by_count(), n)
     return top.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
 
@@ -252,4 +261,4 @@ def merge_pair_counts(log_slice: DataFrame, table_path: str, slice_id: str) -> N
     """Add a slice of the visit log to a stored (subject, teacher) totals
     table; merging the same slice again leaves the table unchanged. Repeats
     of a visit_id share their logged_at, so they fall in one slice."""
-    merge_counts(pair_counts(visit_rows(log_slice)), table_path, slice_id)
+    merge_counts(pair_counts(visit_rows(log_slice, KEY_COLUMNS)), table_path, slice_id)

@@ -30,7 +30,9 @@ def by_count():
 # ---------------------------------------------------------------- operators
 
 def distinct_lines(corpus: DataFrame) -> DataFrame:
-    return corpus.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no). Rows sharing those are identical
+    copies, so a whole-row distinct (a key-only hash aggregate) suffices."""
+    return corpus.select("file_name", "line_no", "value").distinct()
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:

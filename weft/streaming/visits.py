@@ -20,7 +20,7 @@ def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
            once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Append typed visits to ``table`` and malformed lines to ``quarantine``;
     each visit_id is written once."""
-    tagged = tag_visits(log)  # includes the stateful dropDuplicates(visit_id)
+    tagged = tag_visits(log).dropDuplicates(["visit_id"])  # seen ids live in the state
 
     def each(batch, batch_id):
         batch.persist()
@@ -35,7 +35,7 @@ def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
 
 def _unique_visits(log: DataFrame) -> DataFrame:
     return (tag_visits(log).where(F.col("status") == "ok")
-            .select("visit_id", "subject", "teacher"))
+            .select("visit_id", "subject", "teacher").dropDuplicates(["visit_id"]))
 
 
 def running_pair_counts(log: DataFrame, table: str, checkpoint: str, once: bool = False,
