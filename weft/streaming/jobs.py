@@ -141,14 +141,18 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "dedup")
     finish(kafka.dedup_stream(_records(spark, root), loc.path("records"), loc.checkpoint,
                               once=True))
-    return spark.read.parquet(loc.path("records")).drop("batch_id")
+    return read_batches(spark, loc.path("records"),
+                        "topic string, partition int, offset bigint, timestamp timestamp, "
+                        "timestamp_type int, key binary, value binary, batch_id bigint").drop("batch_id")
 
 
 def kafka_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "ledger")
     finish(kafka.offset_ledger(_records(spark, root), loc.path("ledger"), loc.checkpoint,
                                once=True))
-    return spark.read.parquet(loc.path("ledger")).select(
+    return read_batches(spark, loc.path("ledger"),
+                        "topic string, partition int, from_offset bigint, until_offset bigint, "
+                        "batch_id bigint").select(
         "batch_id", "topic", "partition", "from_offset", "until_offset")
 
 
