@@ -156,3 +156,26 @@ def test_heavy_hitters_bounds(spark):
     small = {r.word: r.counts_est for r in frequent_items(df, "word", 50).collect()}
     for w, est in small.items():
         assert exact[w] - total / 51 <= est <= exact[w]
+
+
+def test_load_delimited_strict_and_lenient(spark):
+    from weft.operators.parsing import load_delimited
+    lines = spark.createDataFrame([("aa 30 99",), ("bb 29 9999",), ("cc x 98",), ("dd",)], "value string")
+    fields = [("name", 0, "string"), ("age", 1, "int"), ("fv", 2, "int")]
+    kept = load_delimited(lines, " ", fields, on_error="drop")
+    assert sorted(tuple(r) for r in kept.collect()) == [("aa", 30, 99), ("bb", 29, 9999)]
+    import pytest
+    with pytest.raises(Exception):
+        load_delimited(lines, " ", fields).collect()
+
+
+def test_range_join_rows_keep_overlaps_and_repeats(spark):
+    rows = [(10, 19, "A"), (20, 20, "B"), (65530, 65540, "C"), (15, 20, "D"), (15, 20, "D")]
+    ranges = RangeSet(_rules(spark, rows))
+    pts = spark.createDataFrame([(p,) for p in [9, 10, 19, 20, 21, 65535, 65536, 65541, 16]],
+                                "ip_num long")
+    got = sorted((r.ip_num, r.province) for r in
+                 ranges.join_points(pts, "ip_num", ["province"]).collect())
+    want = sorted((p, r[2]) for p in [9, 10, 19, 20, 21, 65535, 65536, 65541, 16]
+                  for r in rows if r[0] <= p <= r[1])
+    assert got == want

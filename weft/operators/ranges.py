@@ -117,3 +117,15 @@ class RangeSet:
                 .groupBy("i").agg(F.min("_weft_best").alias("_weft_best")))
         return (best.join(self.elementary(), "i")
                 .select("i", "lo", "hi", *[F.col("_weft_best")[p].alias(p) for p in payload]))
+
+    def join_points(self, points: DataFrame, value: str, columns: Sequence[str]) -> DataFrame:
+        """Inner range join: one row per (point, range row) with
+        start <= value <= end, repeats on both sides kept; points outside
+        every range vanish. Points are placed in their elementary interval
+        by the bucket lookup and then joined to the ranges covering it, so
+        the cost follows the output, not points x ranges."""
+        covered = self.coverage().select("i", *[F.col(c).alias(f"_weft_r_{c}") for c in columns])
+        cells = self.elementary().join(covered.select("i").distinct(), "i")
+        placed = lookup(points, value, cells, ["i"], how="inner")
+        joined = placed.join(covered, "i").drop("i")
+        return joined.select(*points.columns, *[F.col(f"_weft_r_{c}").alias(c) for c in columns])

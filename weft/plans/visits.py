@@ -19,7 +19,7 @@ from ..operators.ordering import dense_rank_by_value, ordered_index, rank_by_val
 from ..operators.ranking import nest_ranked, rank_in_group, top_k, top_n_per_group
 from ..operators.totals import merge_counts
 from ..session import run_dir
-from ..sources.files import materialize, tuple_text, write_text_lines
+from ..sources.files import materialize, tuple_text, write_by_group, write_text_lines
 from ..sources.tables import read_table
 
 DEFAULT_SUBJECTS = ("bigdata", "javaee", "php")
@@ -237,8 +237,7 @@ def subject_partitioned_top_teachers_job(spark: SparkSession, root: str, n: int
     top = top_n_per_group(_counts(spark, root), ["subject"], by_count(), n)
     top = top.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
     path = os.path.join(out, "by_subject")
-    (top.repartition("subject").sortWithinPartitions("subject", "sub_rk")
-     .write.mode("overwrite").partitionBy("subject").parquet(path))
+    write_by_group(top, path, "subject", ["sub_rk"])
     # A folder cannot carry an empty subject; it is read back as NULL, and
     # visits never have a NULL subject, so the mapping back is exact.
     return spark.read.parquet(path).select(

@@ -53,3 +53,13 @@ def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def write_by_group(df: DataFrame, path: str, group: str, order: Sequence[str]) -> None:
+    """One folder per value of ``group``; inside it the rows follow ``order``.
+
+    Rows are shuffled by group so each group's rows are written by one task,
+    sorted. Use it for groups of bounded size (such as a top-N per group).
+    """
+    (df.repartition(group).sortWithinPartitions(group, *order)
+     .write.mode("overwrite").partitionBy(group).parquet(path))
