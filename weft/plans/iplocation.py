@@ -290,3 +290,14 @@ def province_hits_jdbc_job(spark: SparkSession, root: str, url: str | None = Non
     hits = materialize(province_hits_job(spark, root), os.path.join(run_dir(spark, "hits"), "rows"))
     jdbc.write_table(hits, url or jdbc.default_url(spark), table, mode="append")
     return hits
+
+
+def range_join_rows(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (access line, covering rule line) pair: ip, ip_num, start_num,
+    end_num, province. Overlapping and repeated rules each give a row."""
+    ranges = RangeSet(rules.select("start_num", "end_num", "province"))
+    return ranges.join_points(points, "ip_num", ["start_num", "end_num", "province"])
+
+
+def ip_range_join_rows(spark: SparkSession, root: str) -> DataFrame:
+    return range_join_rows(_points(spark, root), _rules(spark, root))

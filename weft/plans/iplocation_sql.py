@@ -69,3 +69,7 @@ g AS (
 )
 SELECT province, min(start_num) AS start_num, max(end_num) AS end_num, count(*) AS rules
 FROM g GROUP BY province, run"""
+
+RANGE_JOIN_ROWS_SQL = _PARSED + """
+SELECT a.ip, a.ip_num, r.start_num, r.end_num, r.province
+FROM a JOIN r ON a.ip_num BETWEEN r.start_num AND r.end_num"""
