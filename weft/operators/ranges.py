@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_root
 from .joins import bounded_broadcast
 from .ordering import ordered_index
 
@@ -60,7 +61,10 @@ def lookup(points: DataFrame, value: str, intervals: DataFrame,
     prefixed = explode_buckets(intervals).select(
         F.col("bucket").alias("_weft_bucket"), F.col("lo").alias("_weft_lo"),
         F.col("hi").alias("_weft_hi"), *[F.col(p).alias(f"_weft_p_{p}") for p in payload])
-    side = bounded_broadcast(prefixed)
+    # Freeze the (small) bucket table once: its size check and the join
+    # then read the same rows instead of recomputing the interval pipeline.
+    shared_root(points.sparkSession)
+    side = bounded_broadcast(prefixed.checkpoint(eager=True))
     x = F.col(value)
     cond = ((bucket_of(x) == F.col("_weft_bucket"))
             & (x >= F.col("_weft_lo")) & (x <= F.col("_weft_hi")))
