@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations on
+"""Jobs without expected-result SQL, checked against plain-Python computations on
 the same tables (read with pyarrow)."""
 
 import collections

@@ -45,7 +45,8 @@ def test_word_counts_per_batch_running_and_upserted_across_restart(spark, tmp_di
         finish(words.per_batch_counts(lines, per.path("c"), per.checkpoint, once=True, show_rows=None))
         finish(words.running_counts(lines, run.path("c"), run.checkpoint, once=True))
         finish(words.changed_totals(lines, ups.path("c"), ups.checkpoint, once=True))
-        seen.append({r.word: r.counts for r in spark.read.parquet(run.path("c")).collect()})
+        latest = spark.read.parquet(run.path("c")).where(F.col("batch_id") == n)
+        seen.append({r.word: r.counts for r in latest.collect()})
     per_batch = {(r.batch_id, r.word): r.counts for r in spark.read.parquet(per.path("c")).collect()}
     assert per_batch == {(0, "a"): 2, (0, "b"): 1, (1, "b"): 1, (1, "c"): 1, (2, "a"): 1}
     assert seen == [{"a": 2, "b": 1}, {"a": 2, "b": 2, "c": 1}, {"a": 3, "b": 2, "c": 1}]

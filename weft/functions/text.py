@@ -4,7 +4,7 @@ Lines are split on every single space (U+0020). Nothing is trimmed or folded:
 tabs, carriage returns, ideographic spaces, punctuation and case stay inside
 tokens. Leading and doubled spaces give the empty token ''. Trailing empty
 tokens are dropped, so a space-only line has no tokens, while an empty line
-has exactly one token, ''. This is the JVM's ``String.split`` contract.
+has exactly one token, ''. This is how the JVM's ``String.split`` behaves.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the IP-location jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the IP-location jobs return."""
 
 _PARSED = r"""
 WITH r AS (

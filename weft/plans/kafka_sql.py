@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Kafka batch jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the Kafka batch jobs return."""
 
 LATE_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM kafka_messages),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the people jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the people jobs return."""
 
 PEOPLE_SQL = "SELECT id, name, age, fv, nation FROM people"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the visit jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the visit jobs return.
 
 Each constant is the visit log query a job must agree with; tests run them
 over the same tables registered as views.

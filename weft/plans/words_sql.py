@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the word jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the word jobs return."""
 
 _TOKENS = r"""
 WITH l AS (

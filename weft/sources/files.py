@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a read of it."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at the new folder ``path`` and return a read
+    of it. An existing folder is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,7 +28,7 @@ def tuple_text(*cols: str):
     return F.format_string("(" + ",".join(["%s"] * len(cols)) + ")", *[F.col(c) for c in cols])
 
 
-def write_text_lines(df: DataFrame, path: str, line, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, path: str, line, mode: str = "errorifexists") -> None:
     """Write one text line per row; the row order of ``df`` is kept across
     the part files, which are numbered in that order."""
     df.select(line.alias("value")).write.mode(mode).text(path)
@@ -38,11 +39,11 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV without a header row."""
     df.write.mode(mode).option("header", "false").csv(path)
 
@@ -62,4 +63,4 @@ def write_by_group(df: DataFrame, path: str, group: str, order: Sequence[str]) -
     sorted. Use it for groups of bounded size (such as a top-N per group).
     """
     (df.repartition(group).sortWithinPartitions(group, *order)
-     .write.mode("overwrite").partitionBy(group).parquet(path))
+     .write.mode("errorifexists").partitionBy(group).parquet(path))

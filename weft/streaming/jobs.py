@@ -89,7 +89,8 @@ def kafka_running_word_count(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "word-running")
     finish(words.running_counts(words.record_lines(_records(spark, root)),
                                 loc.path("totals"), loc.checkpoint, once=True))
-    return spark.read.parquet(loc.path("totals"))
+    snapshots = read_batches(spark, loc.path("totals"), "word string, counts bigint, batch_id bigint")
+    return _latest_batch(snapshots).select("word", "counts")
 
 
 def kafka_word_count_per_batch(spark: SparkSession, root: str) -> DataFrame:

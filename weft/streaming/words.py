@@ -49,12 +49,12 @@ def per_batch_counts(lines: DataFrame, path: str, checkpoint: str, once: bool =
 def running_counts(lines: DataFrame, path: str, checkpoint: str, once: bool = False,
                    interval: str = "5 seconds") -> StreamingQuery:
     """Cumulative counts of every word seen so far, re-emitted in full after
-    each batch (complete mode) and written over ``path``. The totals live in
-    the checkpointed state, so a restart resumes them."""
+    each batch (complete mode) as that batch's partition of ``path``. The
+    totals live in the checkpointed state, so a restart resumes them."""
     counts = line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
     def each(batch, batch_id):
-        batch.write.mode("overwrite").parquet(path)
+        write_batch(batch, path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each)
     return start(writer, checkpoint, once, interval)
