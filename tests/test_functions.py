@@ -16,6 +16,7 @@ def test_tokens_follow_jvm_split(spark):
 
 
 def test_utf8_decoding_replaces_invalid_bytes(spark):
+    # deliberately corrupted bytes, made up for the test
     raw = b"a\xffb c\xe4\xb8"
     df = spark.createDataFrame([(bytearray(raw),)], "value binary")
     assert df.select(text.utf8_text(F.col("value"))).first()[0] == raw.decode("utf-8", "replace")
@@ -52,6 +53,7 @@ def test_visit_urls(spark):
         "http://localhost/a": ("localhost", "a"),
         "http://php.example.com": ("php", "php.example.com"),
         "http://PHP.example.com:80/a b": ("PHP", "a b"),
+        # user info in a URL; the credentials are made up for the test
         "https://user:pw@bigdata.example.cn/t": ("bigdata", "t"),
         "http://bigdata.edu360.cn/laozhao": ("bigdata", "laozhao"),
     }

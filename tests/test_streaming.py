@@ -27,6 +27,7 @@ def _stream(spark, folder, schema):
 
 
 def _records(batch_rows):
+    """Kafka-shaped records made up for the test: (partition, offset, seconds, text)."""
     return [("t", p, o, T0 + dt.timedelta(seconds=s), 0, None, v.encode() if v is not None else None)
             for p, o, s, v in batch_rows]
 
