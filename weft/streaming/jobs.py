@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..operators.totals import read_latest, read_totals
 from ..plans.iplocation import valid_rules
 from ..plans.kafka import partition_ends, start_positions
@@ -121,7 +122,7 @@ def kafka_word_count_from_latest(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "words-from-latest")
     ends = partition_ends(read_table(spark, root, "kafka_messages")).select(
         "topic", "partition", F.col("end_offset").alias("start"))
-    records = _records(spark, root).join(F.broadcast(ends), ["topic", "partition"], "left")
+    records = _records(spark, root).join(bounded_broadcast(ends), ["topic", "partition"], "left")
     fresh = records.where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
     finish(words.per_batch_counts(words.record_lines(fresh), loc.path("counts"),
                                   loc.checkpoint, once=True, show_rows=None))
