@@ -179,3 +179,12 @@ def test_range_join_rows_keep_overlaps_and_repeats(spark):
     want = sorted((p, r[2]) for p in [9, 10, 19, 20, 21, 65535, 65536, 65541, 16]
                   for r in rows if r[0] <= p <= r[1])
     assert got == want
+
+
+def test_sql_word_count_matches_dataframe_count(spark, sf):
+    from weft.plans import words
+    lines = words.distinct_lines(spark.read.parquet(sf + "/corpus_lines.parquet"))
+    via_sql = [tuple(r) for r in words.sql_word_count(spark, lines).collect()]
+    counted = words.count_words(words.words(lines)).collect()
+    assert sorted(via_sql) == sorted(tuple(r) for r in counted)
+    assert via_sql == sorted(via_sql, key=lambda r: (-r[1], r[0]))

@@ -119,6 +119,16 @@ def approx_top_words(spark: SparkSession, root: str, support: float = 0.001,
     return heavy_hitters(_corpus_words(spark, root), "word", support, tolerance)
 
 
+# Word counts written as SQL over a DataFrame bound to the name ``tokens``.
+WORD_COUNT_QUERY = ("SELECT word, count(*) AS counts FROM {tokens} "
+                    "GROUP BY word ORDER BY counts DESC, word")
+
+
+def sql_word_count(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The word count as an SQL statement over the token rows of ``lines``."""
+    return spark.sql(WORD_COUNT_QUERY, tokens=words(lines))
+
+
 def merge_word_counts(lines: DataFrame, table_path: str, slice_id: str) -> None:
     """Add the word counts of ``lines`` (file_name, line_no, value) to a
     stored totals table; merging the same slice twice changes nothing."""

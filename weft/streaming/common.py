@@ -66,3 +66,11 @@ def finish(query: StreamingQuery, timeout_s: int = 3600) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 10,
+            once: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch (for watching a job)."""
+    writer = (df.writeStream.format("console").outputMode(mode)
+              .option("numRows", str(rows)).option("truncate", "false"))
+    return start(writer, checkpoint, once, interval)

@@ -16,6 +16,13 @@ from ..plans.kafka import RECORD_KEY
 from .common import start, write_batch
 
 
+def decoded_values(records: DataFrame) -> DataFrame:
+    """Each record's position and its value decoded as UTF-8 (invalid
+    sequences replaced; NULL stays NULL), ready to hand on to any sink."""
+    value = F.when(F.col("value").isNotNull(), utf8_text(F.col("value")))
+    return records.select(*RECORD_KEY, value.alias("value"))
+
+
 def deduplicated(records: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once, even when a copy arrives in a
     later batch; seen identities are kept in the checkpointed state."""
@@ -59,8 +66,7 @@ def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values:
     joined = records.join(positions, (F.col("topic") == F.col("_weft_t"))
                           & (F.col("partition") == F.col("_weft_p")), "left")
     wanted = joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
-    decoded = deduplicated(wanted.select(
-        *RECORD_KEY, F.when(F.col("value").isNotNull(), utf8_text(F.col("value"))).alias("value")))
+    decoded = deduplicated(decoded_values(wanted))
 
     def each(batch, batch_id):
         batch.persist()
