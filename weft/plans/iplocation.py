@@ -84,15 +84,13 @@ def winning_intervals(rules: DataFrame) -> DataFrame:
     """Disjoint (lo, hi, province) intervals, each labelled with the rule that
     wins there (greatest start, then smallest end, then smallest province).
 
-    The result is checkpointed: it is small (at most two intervals per rule)
-    and is both counted and joined.
+    There are at most two intervals per distinct rule.
     """
-    shared_root(rules.sparkSession)
     distinct_rules = rules.select("start_num", "end_num", "province").distinct()
     ranges = RangeSet(distinct_rules)
     won = ranges.winners(
         [-F.col("start_num"), F.col("end_num"), F.col("province")], ["province"])
-    return won.select("lo", "hi", "province").checkpoint(eager=True)
+    return won.select("lo", "hi", "province")
 
 
 def locate(points: DataFrame, rules: DataFrame, value: str = "ip_num",
@@ -181,7 +179,8 @@ def province_function(spark: SparkSession, rules: DataFrame, name: str = "ip_pro
     ``MAX_FUNCTION_INTERVALS``) are broadcast once; each task looks up whole
     Arrow batches with a binary search.
     """
-    intervals = winning_intervals(rules)
+    shared_root(spark)
+    intervals = winning_intervals(rules).checkpoint(eager=True)
     if not row_count_at_most(intervals, MAX_FUNCTION_INTERVALS):
         raise ValueError("too many rule intervals for an SQL function; use locate()")
     table = intervals.orderBy("lo").toPandas()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.ranges import lookup
 from ..operators.totals import write_latest
 from ..plans.iplocation import UNKNOWN, access_ips, tag_access, winning_intervals
+from ..session import shared_root
 from .common import start, write_batch
 
 
@@ -25,7 +26,8 @@ def locate_stream(lines: DataFrame, rules: DataFrame, table: str, quarantine: st
                   checkpoint: str, once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Append (ip, ip_num, province) of every well-formed line to ``table``
     and malformed lines to ``quarantine``."""
-    intervals = winning_intervals(rules)
+    shared_root(lines.sparkSession)
+    intervals = winning_intervals(rules).checkpoint(eager=True)
 
     def each(batch, batch_id):
         batch.persist()
