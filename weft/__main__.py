@@ -2,7 +2,7 @@
 
     python -m weft list
     python -m weft teacher_ranking_report /data/tables --show 20
-    spark-submit -m weft word_count_job /data/tables --out /shared/results/words
+    python -m weft word_count_job hdfs:///tables --master yarn --out hdfs:///results/words
 
 Jobs are the functions of ``weft.plans`` and ``weft.streaming.jobs`` that take
 (spark, root). ``--out`` writes the returned rows as Parquet to a new folder.
