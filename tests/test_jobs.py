@@ -198,3 +198,11 @@ def test_province_hits_append_twice(spark, sf):
     stored = jdbc.read_table(spark, url, "HITS")
     doubled = {r.province: r.counts for r in stored.groupBy("province").agg(F.sum("counts").alias("counts")).collect()}
     assert doubled == {r.province: 2 * r.counts for r in first.collect()}
+
+
+def test_sorted_people_files_follow_the_order(spark, sf, tmp_dir):
+    people.people_sort_job(spark, sf, out=tmp_dir)
+    positions = []
+    for f in sorted(glob.glob(os.path.join(tmp_dir, "sorted", "part-*.parquet"))):
+        positions += pq.read_table(f).column("pos").to_pylist()
+    assert positions == list(range(1, len(positions) + 1))
