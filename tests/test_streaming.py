@@ -162,3 +162,15 @@ def test_keyed_state_fold_across_restarts(spark, tmp_dir):
         finish(start(writer, ck, True))
     emitted = {(r.batch_id, r.word): r.counts for r in spark.read.parquet(out).collect()}
     assert emitted == {(0, "a"): 2, (0, "b"): 1, (1, "b"): 2, (1, "c"): 1, (2, "a"): 3}
+
+
+def test_dedup_with_a_horizon_drops_resent_ids_inside_it(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    loc = Locations(os.path.join(tmp_dir, "v"), os.path.join(tmp_dir, "ck"))
+    batches = [[(1, T0, "http://php.x.cn/t1"), (2, T0, "http://php.x.cn/t2")],
+               [(1, T0, "http://php.x.cn/t1"), (3, T0 + dt.timedelta(hours=1), "http://php.x.cn/t3")]]
+    for n, rows in enumerate(batches):
+        _land(spark, src, n, rows, VISIT_SCHEMA)
+        finish(visits.ingest(_stream(spark, src, VISIT_SCHEMA), loc.path("v"), loc.path("q"),
+                             loc.checkpoint, once=True, horizon="1 day"))
+    assert sorted(r.visit_id for r in spark.read.parquet(loc.path("v")).collect()) == [1, 2, 3]

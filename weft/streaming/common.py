@@ -74,3 +74,20 @@ def console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 10
     writer = (df.writeStream.format("console").outputMode(mode)
               .option("numRows", str(rows)).option("truncate", "false"))
     return start(writer, checkpoint, once, interval)
+
+
+def unique_by(stream: DataFrame, keys: list[str], event_time: str | None = None,
+              horizon: str | None = None) -> DataFrame:
+    """Drop rows whose ``keys`` were seen before, across batches.
+
+    Without ``horizon`` every key ever seen is kept in the state store
+    (exact; RocksDB keeps it on disk). With ``horizon`` (e.g. "2 days") a key
+    is remembered only until the event-time watermark on ``event_time``
+    passes it by that much, which bounds the state when re-sends are known
+    to arrive within the horizon.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(keys)
+    if event_time is None:
+        raise ValueError("a horizon needs an event-time column")
+    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import utf8_text
 from ..operators.joins import bounded_broadcast
 from ..plans.kafka import RECORD_KEY
-from .common import start, write_batch
+from .common import start, unique_by, write_batch
 
 
 def decoded_values(records: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def decoded_values(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, value.alias("value"))
 
 
-def deduplicated(records: DataFrame) -> DataFrame:
+def deduplicated(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each (topic, partition, offset) once, even when a copy arrives in a
-    later batch; seen identities are kept in the checkpointed state."""
-    return records.dropDuplicates(RECORD_KEY)
+    later batch; seen identities are kept in the checkpointed state (see
+    ``unique_by`` for ``horizon``)."""
+    return unique_by(records, RECORD_KEY, "timestamp", horizon)
 
 
 def dedup_stream(records: DataFrame, table: str, checkpoint: str, once: bool = False,

@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.totals import write_latest
 from ..plans.visits import pair_counts, ranking_report, tag_visits
-from .common import start, write_batch
+from .common import start, unique_by, write_batch
 
 
 def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
-           once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
+           once: bool = False, interval: str = "5 seconds",
+           horizon: str | None = None) -> StreamingQuery:
     """Append typed visits to ``table`` and malformed lines to ``quarantine``;
-    each visit_id is written once."""
-    tagged = tag_visits(log).dropDuplicates(["visit_id"])  # seen ids live in the state
+    each visit_id is written once (see ``unique_by`` for ``horizon``)."""
+    tagged = unique_by(tag_visits(log), ["visit_id"], "logged_at", horizon)
 
     def each(batch, batch_id):
         batch.persist()
@@ -33,16 +34,17 @@ def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
     return start(tagged.writeStream.foreachBatch(each), checkpoint, once, interval)
 
 
-def _unique_visits(log: DataFrame) -> DataFrame:
-    return (tag_visits(log).where(F.col("status") == "ok")
-            .select("visit_id", "subject", "teacher").dropDuplicates(["visit_id"]))
+def _unique_visits(log: DataFrame, horizon: str | None = None) -> DataFrame:
+    ok = (tag_visits(log).where(F.col("status") == "ok")
+          .select("visit_id", "logged_at", "subject", "teacher"))
+    return unique_by(ok, ["visit_id"], "logged_at", horizon).drop("logged_at")
 
 
 def running_pair_counts(log: DataFrame, table: str, checkpoint: str, once: bool = False,
-                        interval: str = "5 seconds") -> StreamingQuery:
+                        interval: str = "5 seconds", horizon: str | None = None) -> StreamingQuery:
     """Visits per (subject, teacher) so far; each batch upserts the pairs it
     changed into ``table`` (read with ``read_latest``)."""
-    counts = pair_counts(_unique_visits(log))
+    counts = pair_counts(_unique_visits(log, horizon))
 
     def each(batch, batch_id):
         write_latest(batch, table, batch_id)
