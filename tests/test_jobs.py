@@ -206,3 +206,23 @@ def test_sorted_people_files_follow_the_order(spark, sf, tmp_dir):
     for f in sorted(glob.glob(os.path.join(tmp_dir, "sorted", "part-*.parquet"))):
         positions += pq.read_table(f).column("pos").to_pylist()
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_kafka_starting_offsets_and_messages(spark, sf):
+    import json
+    from weft.sources.kafka import offsets_json
+    from weft.plans.kafka import partition_ends, start_positions
+    records = spark.read.parquet(os.path.join(sf, "kafka_messages.parquet"))
+    commits = spark.read.parquet(os.path.join(sf, "consumer_offsets.parquet"))
+    spec = json.loads(offsets_json(start_positions(commits, "ingest-a"), partition_ends(records)))
+    parts = {(r.topic, r.partition) for r in records.select("topic", "partition").distinct().collect()}
+    assert {(t, int(p)) for t, ps in spec.items() for p in ps} == parts
+    saved = {(r.topic, r.partition): r.start for r in start_positions(commits, "ingest-a").collect()}
+    for t, ps in spec.items():
+        for p, start in ps.items():
+            assert start == saved.get((t, int(p)), -2)
+    messages = jobs.kafka_publish_lines(spark, sf)
+    lines = [r["value"] for r in _rows(sf, "corpus_lines")]
+    got = [r.value for r in messages.collect()]
+    assert all(r.key is None for r in messages.collect())
+    assert collections.Counter(bytes(v).decode("utf-8") for v in got) == collections.Counter(lines)
