@@ -267,9 +267,17 @@ def unknown_ip_top(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 
 def province_distinct_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct addresses and hits per province.
+
+    A COUNT(DISTINCT) grouped by province would shuffle every distinct
+    address of a province to one task. Counting per (province, ip_num) first
+    spreads that shuffle over both columns (a hot address is collapsed
+    map-side), and the per-province totals then combine partial sums.
+    """
     located = locate(_points(spark, root), _rules(spark, root))
-    return located.groupBy("province").agg(
-        F.count_distinct("ip_num").alias("ips"), F.count(F.lit(1)).alias("hits"))
+    per_address = located.groupBy("province", "ip_num").agg(F.count(F.lit(1)).alias("n"))
+    return per_address.groupBy("province").agg(
+        F.count(F.lit(1)).alias("ips"), F.sum("n").alias("hits"))
 
 
 def approx_province_distinct_ips(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
