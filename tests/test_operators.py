@@ -188,3 +188,25 @@ def test_sql_word_count_matches_dataframe_count(spark, sf):
     counted = words.count_words(words.words(lines)).collect()
     assert sorted(via_sql) == sorted(tuple(r) for r in counted)
     assert via_sql == sorted(via_sql, key=lambda r: (-r[1], r[0]))
+
+
+def test_lookup_refines_crowded_buckets(spark):
+    rng = random.Random(21)
+    # 600 narrow disjoint intervals inside one 2**16 bucket, some in a
+    # bucket above 2**32, and a wide interval spanning buckets
+    starts = sorted(rng.sample(range(0, 65536, 50), 600))
+    rows = [(s, s + rng.randint(0, 40), f"n{i}") for i, s in enumerate(starts)]
+    base = 2**40
+    rows += [(base + s * 1000, base + s * 1000 + 900, f"h{i}") for i, s in enumerate(range(0, 400))]
+    rows += [(70000, 300000, "wide")]
+    intervals = spark.createDataFrame(rows, "lo long, hi long, province string")
+    points = [rng.randint(0, 70000) for _ in range(2000)] + [rng.randint(base, base + 400000) for _ in range(800)]
+    points += [65535, 65536, 70000, 300000, 300001, -1, base, base + 900, base + 901]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, ip_num long")
+
+    def brute(p):
+        hit = [r[2] for r in rows if r[0] <= p <= r[1]]
+        return hit[0] if hit else None
+
+    got = {r.id: r.province for r in lookup(df, "ip_num", intervals, ["province"]).collect()}
+    assert got == {i: brute(p) for i, p in enumerate(points)}

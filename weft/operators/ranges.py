@@ -12,7 +12,8 @@ distributed index. Everything else is an equi-join:
   bucket key: values below 2**32 use ``x >> 16``, larger values ``x >> 47``.
   A set of disjoint intervals therefore explodes into at most
   ``2 * intervals + 2 * 65536`` bucket rows, a bound that does not grow with
-  the points, so that side can be broadcast.
+  the points, so that side can be broadcast. Buckets crowded with small
+  intervals are split 256 ways further (see ``lookup``).
 """
 
 from __future__ import annotations
@@ -30,6 +31,14 @@ LOW_LIMIT = 1 << 32          # values below use the fine bucket
 LOW_SHIFT = 16               # 65,536 fine buckets cover [0, 2**32)
 HIGH_SHIFT = 47              # 65,536 coarse buckets cover [2**32, 2**63)
 HIGH_OFFSET = 1 << 16        # coarse bucket ids follow the fine ones
+# Buckets touched by more than DENSE_BUCKET intervals are cut 256 ways more
+# finely (x >> 8 below 2**32, x >> 39 above), so a point is compared with
+# few intervals even where many small ranges share a bucket.
+DENSE_BUCKET = 16
+SUB_LOW_SHIFT = 8
+SUB_HIGH_SHIFT = 39
+SUB_OFFSET = 1 << 17         # refined ids follow all bucket ids
+SUB_HIGH_OFFSET = SUB_OFFSET + (1 << 24)
 
 
 def bucket_of(x: Column) -> Column:
@@ -38,6 +47,12 @@ def bucket_of(x: Column) -> Column:
             .when(x >= LOW_LIMIT, F.shiftright(x, HIGH_SHIFT) + HIGH_OFFSET))
 
 
+def sub_bucket_of(x: Column) -> Column:
+    """Refined bucket id of a value (256 per bucket); NULL for negatives."""
+    return (F.when((x >= 0) & (x < LOW_LIMIT), F.shiftright(x, SUB_LOW_SHIFT) + SUB_OFFSET)
+            .when(x >= LOW_LIMIT, F.shiftright(x, SUB_HIGH_SHIFT) + SUB_HIGH_OFFSET))
+
+
 def explode_buckets(intervals: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
     """One row per (interval, bucket it touches), bucket id in ``bucket``.
 
@@ -53,22 +68,54 @@ def explode_buckets(intervals: DataFrame, lo: str = "lo", hi: str = "hi") -> Dat
     return low.unionByName(high)
 
 
+def _refine(rows: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Re-key (bucket, interval) rows of dense buckets by refined bucket:
+    each interval is clipped to its bucket and spread over the at most 256
+    refined buckets it touches there."""
+    b = F.col("bucket")
+    is_low = b < HIGH_OFFSET
+    base = F.when(is_low, F.shiftleft(b, LOW_SHIFT)).otherwise(
+        F.greatest(F.shiftleft(b - HIGH_OFFSET, HIGH_SHIFT), F.lit(LOW_LIMIT)))
+    top = F.when(is_low, F.shiftleft(b, LOW_SHIFT) + ((1 << LOW_SHIFT) - 1)).otherwise(
+        F.shiftleft(b - HIGH_OFFSET, HIGH_SHIFT) + ((1 << HIGH_SHIFT) - 1))
+    first = sub_bucket_of(F.greatest(F.col(lo), base))
+    last = sub_bucket_of(F.least(F.col(hi), top))
+    return rows.withColumn("bucket", F.explode(F.sequence(first, last)))
+
+
 def lookup(points: DataFrame, value: str, intervals: DataFrame,
            payload: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the payload of the disjoint interval (``lo``, ``hi``) holding
     each point's ``value``. With ``how="left"`` points outside every interval
-    keep NULL payload; each point yields at most one row either way."""
-    prefixed = explode_buckets(intervals).select(
-        F.col("bucket").alias("_weft_bucket"), F.col("lo").alias("_weft_lo"),
-        F.col("hi").alias("_weft_hi"), *[F.col(p).alias(f"_weft_p_{p}") for p in payload])
-    # Freeze the (small) bucket table once: its size check and the join
-    # then read the same rows instead of recomputing the interval pipeline.
-    shared_root(points.sparkSession)
-    side = bounded_broadcast(prefixed.checkpoint(eager=True))
+    keep NULL payload; each point yields at most one row either way.
+
+    The interval side is keyed by bucket; dense buckets are refined, adding
+    at most 256 rows per dense bucket (at most 17 * intervals in total).
+    Both broadcast tables therefore have bounds independent of the points,
+    and the interval side is still counted before it is broadcast.
+    """
+    spark = points.sparkSession
+    shared_root(spark)
+    coarse = explode_buckets(intervals).select(
+        "bucket", F.col("lo").alias("_weft_lo"), F.col("hi").alias("_weft_hi"),
+        *[F.col(p).alias(f"_weft_p_{p}") for p in payload]).checkpoint(eager=True)
+    dense = (coarse.groupBy("bucket").count().where(F.col("count") > DENSE_BUCKET)
+             .select(F.col("bucket").alias("_weft_dense")).checkpoint(eager=True))
     x = F.col(value)
-    cond = ((bucket_of(x) == F.col("_weft_bucket"))
-            & (x >= F.col("_weft_lo")) & (x <= F.col("_weft_hi")))
-    joined = points.join(side, cond, how)
+    if dense.limit(1).count() == 0:
+        keyed_points, key = points, bucket_of(x)
+        side = coarse
+    else:
+        sparse_rows = coarse.join(dense, F.col("bucket") == F.col("_weft_dense"), "left_anti")
+        dense_rows = _refine(coarse.join(dense, F.col("bucket") == F.col("_weft_dense"))
+                             .drop("_weft_dense"), "_weft_lo", "_weft_hi")
+        side = sparse_rows.unionByName(dense_rows).checkpoint(eager=True)
+        # at most one row per bucket id: 131,072 rows
+        keyed_points = points.join(F.broadcast(dense), bucket_of(x) == F.col("_weft_dense"), "left")
+        key = F.when(F.col("_weft_dense").isNotNull(), sub_bucket_of(x)).otherwise(bucket_of(x))
+    side = bounded_broadcast(side.withColumnRenamed("bucket", "_weft_bucket"))
+    cond = (key == F.col("_weft_bucket")) & (x >= F.col("_weft_lo")) & (x <= F.col("_weft_hi"))
+    joined = keyed_points.join(side, cond, how)
     return joined.select(*points.columns, *[F.col(f"_weft_p_{p}").alias(p) for p in payload])
 
 
