@@ -100,7 +100,7 @@ def lookup(points: DataFrame, value: str, intervals: DataFrame,
         "bucket", F.col("lo").alias("_weft_lo"), F.col("hi").alias("_weft_hi"),
         *[F.col(p).alias(f"_weft_p_{p}") for p in payload]).checkpoint(eager=True)
     dense = (coarse.groupBy("bucket").count().where(F.col("count") > DENSE_BUCKET)
-             .select(F.col("bucket").alias("_weft_dense")).checkpoint(eager=True))
+             .select(F.col("bucket").alias("_weft_dense")))
     x = F.col(value)
     if dense.limit(1).count() == 0:
         keyed_points, key = points, bucket_of(x)
