@@ -67,3 +67,13 @@ def test_visit_urls(spark):
             assert r.ok and (r.s, r.t) == cases[r.line], r
         else:
             assert r.ok is False, r
+
+
+def test_json_objects_with_surrounding_white_space(spark):
+    from weft.plans.people import tag_people_json
+    lines = ['{"id":1,"age":"12"}', '\t{"id":"2","age":12.0}\r', ' {"id":3,"age":""} ',
+             '{"id":4', '', '[1]', '{"id":5} x', '{"id":6,"name":"\\u4e2d","nation":null}']
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    rows = {r.id: (r.name, r.age, r.nation) for r in tag_people_json(df).collect() if r.status == "ok"}
+    assert rows == {1: (None, 12, None), 2: (None, 12, None), 3: (None, None, None),
+                    6: ("中", None, None)}

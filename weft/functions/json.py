@@ -29,8 +29,9 @@ def parse_object(line: Column, schema: T.StructType = PEOPLE_TEXT_SCHEMA) -> Col
 
 
 def is_object(line: Column, parsed: Column) -> Column:
-    """The trimmed line is one JSON object that parsed cleanly."""
-    body = F.trim(line)
+    """The line, without surrounding JSON white space (space, tab, CR, LF),
+    is one JSON object that parsed cleanly."""
+    body = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     return F.coalesce(
         parsed.isNotNull() & parsed[CORRUPT].isNull()
         & body.startswith("{") & body.endswith("}"),

@@ -27,8 +27,9 @@ ALL_IDS_SQL = "SELECT id, name, age FROM people"
 
 _JSON_PEOPLE = """
 WITH o AS (
-  SELECT trim(line) AS t FROM people_json
-  WHERE json_valid(trim(line)) AND json_type(trim(line)) = 'OBJECT'
+  SELECT trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM people_json
+  WHERE json_valid(trim(line, ' ' || chr(9) || chr(13) || chr(10)))
+    AND json_type(trim(line, ' ' || chr(9) || chr(13) || chr(10))) = 'OBJECT'
 ),
 j AS (
   SELECT
