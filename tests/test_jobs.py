@@ -166,7 +166,9 @@ def test_partitioned_output_has_one_folder_per_subject(spark, sf, tmp_dir):
     folders = glob.glob(os.path.join(tmp_dir, "by_subject", "subject=*"))
     assert len(folders) == len({r.subject for r in rows})
     for folder in folders:
-        ranks = [r.sub_rk for r in spark.read.parquet(folder).collect()]
+        ranks = []
+        for f in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
+            ranks += pq.ParquetFile(f).read().column("sub_rk").to_pylist()
         assert ranks == sorted(ranks)
 
 
@@ -226,3 +228,14 @@ def test_kafka_starting_offsets_and_messages(spark, sf):
     got = [r.value for r in messages.collect()]
     assert all(r.key is None for r in messages.collect())
     assert collections.Counter(bytes(v).decode("utf-8") for v in got) == collections.Counter(lines)
+
+
+def test_large_group_is_written_in_order_by_many_tasks(spark, tmp_dir):
+    from weft.sources.files import write_by_group
+    rows = [("hot", i) for i in range(5000)] + [("cold", i) for i in range(10)]
+    df = spark.createDataFrame(rows, "g string, k int").repartition(4)
+    write_by_group(df, os.path.join(tmp_dir, "out"), "g", ["k"], num_partitions=4)
+    files = sorted(glob.glob(os.path.join(tmp_dir, "out", "g=hot", "part-*.parquet")))
+    assert len(files) > 1
+    keys = [k for f in files for k in pq.ParquetFile(f).read().column("k").to_pylist()]
+    assert keys == list(range(5000))

@@ -56,11 +56,16 @@ def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
-def write_by_group(df: DataFrame, path: str, group: str, order: Sequence[str]) -> None:
+def write_by_group(df: DataFrame, path: str, group: str, order: Sequence[str],
+                   num_partitions: int | None = None) -> None:
     """One folder per value of ``group``; inside it the rows follow ``order``.
 
-    Rows are shuffled by group so each group's rows are written by one task,
-    sorted. Use it for groups of bounded size (such as a top-N per group).
+    Rows are range-partitioned on (group, order), so a large group is split
+    over several tasks; each task writes a sorted, contiguous slice, and the
+    part files of a folder, named by task number, follow the order.
     """
-    (df.repartition(group).sortWithinPartitions(group, *order)
+    keys = [group, *order]
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    (ranged.sortWithinPartitions(*keys)
      .write.mode("errorifexists").partitionBy(group).parquet(path))
