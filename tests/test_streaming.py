@@ -79,8 +79,9 @@ def test_dedup_ledger_and_resume_from_saved_positions(spark, tmp_dir):
     led = Locations(os.path.join(tmp_dir, "led"), os.path.join(tmp_dir, "led-ck"))
     ing = Locations(os.path.join(tmp_dir, "ing"), os.path.join(tmp_dir, "ing-ck"))
     starts = spark.createDataFrame([("t", 0, 2)], "topic string, partition int, start long")
+    # partition 1 skips offset 1 between the batches; partition 0 skips 4 inside batch 1
     batches = [[(0, 0, 1, "a"), (0, 1, 1, "b"), (0, 2, 1, "c"), (1, 0, 1, "d")],
-               [(0, 1, 1, "b"), (0, 3, 2, "e"), (1, 1, 2, None), (0, 5, 2, "f")]]
+               [(0, 1, 1, "b"), (0, 3, 2, "e"), (1, 2, 2, None), (0, 5, 2, "f")]]
     for n, rows in enumerate(batches):
         _land(spark, src, n, _records(rows), RECORD_SCHEMA)
         stream = _stream(spark, src, RECORD_SCHEMA)
@@ -89,15 +90,15 @@ def test_dedup_ledger_and_resume_from_saved_positions(spark, tmp_dir):
         finish(kafka.resumable_ingest(stream, starts, "g", ing.path("v"), ing.path("c"),
                                       ing.checkpoint, once=True))
     ids = sorted((r.partition, r.offset) for r in spark.read.parquet(dd.path("r")).collect())
-    assert ids == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 5), (1, 0), (1, 1)]
+    assert ids == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 5), (1, 0), (1, 2)]
     ledger = sorted((r.partition, r.batch_id, r.from_offset, r.until_offset)
                     for r in spark.read.parquet(led.path("l")).collect())
-    assert ledger == [(0, 0, 0, 3), (0, 1, 3, 6), (1, 0, 0, 1), (1, 1, 1, 2)]
+    assert ledger == [(0, 0, 0, 3), (0, 1, 3, 6), (1, 0, 0, 1), (1, 1, 1, 3)]
     values = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(ing.path("v")).collect())
-    assert values == [(0, 2, "c"), (0, 3, "e"), (0, 5, "f"), (1, 0, "d"), (1, 1, None)]
+    assert values == [(0, 2, "c"), (0, 3, "e"), (0, 5, "f"), (1, 0, "d"), (1, 2, None)]
     commits = sorted((r.batch_id, r.partition, r.until_offset)
                      for r in spark.read.parquet(ing.path("c")).collect())
-    assert commits == [(0, 0, 3), (0, 1, 1), (1, 0, 6), (1, 1, 2)]
+    assert commits == [(0, 0, 3), (0, 1, 1), (1, 0, 6), (1, 1, 3)]
 
 
 VISIT_SCHEMA = "visit_id long, logged_at timestamp, line string"

@@ -152,9 +152,7 @@ def kafka_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "ledger")
     finish(kafka.offset_ledger(_records(spark, root), loc.path("ledger"), loc.checkpoint,
                                once=True))
-    return read_batches(spark, loc.path("ledger"),
-                        "topic string, partition int, from_offset bigint, until_offset bigint, "
-                        "batch_id bigint").select(
+    return read_batches(spark, loc.path("ledger"), kafka.LEDGER_SCHEMA).select(
         "batch_id", "topic", "partition", "from_offset", "until_offset")
 
 

@@ -13,7 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import utf8_text
 from ..operators.joins import bounded_broadcast
 from ..plans.kafka import RECORD_KEY
-from .common import start, unique_by, write_batch
+from .common import BATCH, read_batches, start, unique_by, write_batch
+
+
+LEDGER_SCHEMA = ("topic string, partition int, from_offset bigint, until_offset bigint, "
+                 "batch_id bigint")
 
 
 def decoded_values(records: DataFrame) -> DataFrame:
@@ -40,14 +44,27 @@ def dedup_stream(records: DataFrame, table: str, checkpoint: str, once: bool = F
 
 def offset_ledger(records: DataFrame, ledger: str, checkpoint: str, once: bool = False,
                   interval: str = "5 seconds") -> StreamingQuery:
-    """Per batch and (topic, partition): the first offset received and one
-    past the last, written with the batch."""
+    """Per batch and (topic, partition): the consumed offset range, written
+    with the batch. ``until_offset`` is one past the last offset received;
+    ``from_offset`` is where the partition's previous range ended (its first
+    offset received when it has none), so ranges are contiguous and an
+    offset gap at a batch boundary stays inside a range, as with Kafka's own
+    consumer positions. The previous ends are read from the ledger itself,
+    restricted to earlier batches, so a replayed batch writes the same rows.
+    """
     ids = deduplicated(records.select(*RECORD_KEY))
 
     def each(batch, batch_id):
+        spark = batch.sparkSession
         ranges = batch.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-        write_batch(ranges, ledger, batch_id)
+            F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("until_offset"))
+        previous = read_batches(spark, ledger, LEDGER_SCHEMA).where(F.col(BATCH) < batch_id)
+        ends = previous.groupBy("topic", "partition").agg(F.max("until_offset").alias("prev_until"))
+        rows = ranges.join(ends, ["topic", "partition"], "left").select(
+            "topic", "partition",
+            F.coalesce(F.col("prev_until"), F.col("first_offset")).alias("from_offset"),
+            "until_offset")
+        write_batch(rows, ledger, batch_id)
 
     return start(ids.writeStream.foreachBatch(each), checkpoint, once, interval)
 
