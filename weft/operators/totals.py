@@ -30,6 +30,7 @@ def read_totals(spark: SparkSession, table_path: str, keys: Sequence[str]) -> Da
 
 
 def merged_slices(spark: SparkSession, table_path: str) -> DataFrame:
+    """Ids of the slices merged into the table so far."""
     return spark.read.parquet(table_path).select(SLICE).distinct()
 
 

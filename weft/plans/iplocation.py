@@ -104,6 +104,7 @@ def locate(points: DataFrame, rules: DataFrame, value: str = "ip_num",
 
 
 def province_hits(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Points per province by the winning rule, uncovered ones under ``UNKNOWN``."""
     return (locate(points, rules).groupBy("province")
             .agg(F.count(F.lit(1)).alias("counts")))
 
@@ -190,6 +191,7 @@ def province_function(spark: SparkSession, rules: DataFrame, name: str = "ip_pro
 
     @F.pandas_udf("string")
     def ip_province(ip_num: pd.Series) -> pd.Series:
+        """Province of each IP number in a batch, ``UNKNOWN`` where no rule covers it."""
         lo, hi, labels = shared.value
         x = ip_num.fillna(-1).to_numpy(dtype="int64")
         at = np.searchsorted(lo, x, side="right") - 1
@@ -231,10 +233,12 @@ def parse_access_ips(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def locate_access_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Every well-formed access line with its address, number and province."""
     return locate(_points(spark, root), _rules(spark, root))
 
 
 def province_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Access-log hits per province, uncovered addresses under ``UNKNOWN``."""
     return province_hits(_points(spark, root), _rules(spark, root))
 
 
@@ -247,18 +251,23 @@ def province_hits_sql_function_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def province_hits_range_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per province of the inner range join of access lines and
+    rule lines: misses vanish, overlapping and repeated rules each count."""
     return range_join_hits(_points(spark, root), _rules(spark, root))
 
 
 def ip_rule_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of distinct valid rules whose ranges overlap."""
     return rule_overlaps(_rules(spark, root))
 
 
 def coalesced_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Each province's rules merged into maximal runs of covered numbers."""
     return coalesce_ranges(_rules(spark, root))
 
 
 def unknown_ip_top(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` addresses with most hits among lines no rule covers."""
     located = locate(_points(spark, root), _rules(spark, root), unknown=None)
     misses = (located.where(F.col("province").isNull())
               .groupBy("ip_num").agg(F.count(F.lit(1)).alias("hits")))
@@ -281,6 +290,7 @@ def province_distinct_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_province_distinct_ips(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct addresses per province."""
     located = locate(_points(spark, root), _rules(spark, root))
     return located.groupBy("province").agg(
         F.approx_count_distinct("ip_num", rsd).cast("double").alias("ips_est"))
@@ -307,4 +317,5 @@ def range_join_rows(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def ip_range_join_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every (access line, covering rule line) pair of the range join."""
     return range_join_rows(_points(spark, root), _rules(spark, root))

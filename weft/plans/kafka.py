@@ -66,6 +66,7 @@ def partition_ends(records: DataFrame) -> DataFrame:
 
 
 def lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per consumer position: committed offset, partition end and the lag between them."""
     positions = committed_positions(commits)
     joined = positions.join(partition_ends(records), ["topic", "partition"], "left")
     return joined.select("group_id", "topic", "partition", "committed", "end_offset",
@@ -82,9 +83,11 @@ def start_positions(commits: DataFrame, group: str) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 def kafka_late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Records earlier in time than some smaller offset of their partition."""
     return late_records(read_table(spark, root, "kafka_messages"))
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of every consumer group position against the recorded partitions."""
     return lag(read_table(spark, root, "consumer_offsets"),
                read_table(spark, root, "kafka_messages"))

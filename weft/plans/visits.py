@@ -107,10 +107,12 @@ def quarantined_visits(spark: SparkSession, tagged_path: str) -> DataFrame:
 
 
 def subject_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per (subject, teacher), each visit_id counted once."""
     return _counts(spark, root)
 
 
 def subject_visit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per subject, each visit_id counted once."""
     return (_visits(spark, root, ("visit_id", "subject")).groupBy("subject")
             .agg(F.count(F.lit(1)).alias("counts")))
 
@@ -124,14 +126,18 @@ def distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 def visits_in_listed_subjects(spark: SparkSession, root: str,
                               subjects: Sequence[str] = DEFAULT_SUBJECTS) -> DataFrame:
+    """Visits whose subject is exactly one of ``subjects`` (case-sensitive)."""
     return _visits(spark, root, KEY_COLUMNS).where(F.col("subject").isin(list(subjects)))
 
 
 def teacher_rank_in_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Every (subject, teacher) pair with its counts and its 1-based place in the
+    subject by counts descending, then teacher."""
     return rank_in_group(_counts(spark, root), ["subject"], by_count(), "sub_rk")
 
 
 def subject_top_teachers_flat(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` most visited teachers of every subject as flat rows."""
     top = top_n_per_group(_counts(spark, root), ["subject"], by_count(), n)
     return top.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
 
@@ -165,6 +171,7 @@ def teacher_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_teachers_overall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most visited teachers over all subjects, with their position."""
     top = top_k(teacher_counts(spark, root), by_count(), k, "pos")
     return top.select(F.col("pos").cast("int"), "teacher", "counts")
 
@@ -199,6 +206,8 @@ def favorite_teacher_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def subject_top_teachers_nested(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """One row per subject with its top ``n`` as an ordered list of
+    (sub_rk, teacher, counts)."""
     top = top_n_per_group(_counts(spark, root), ["subject"], by_count(), n)
     top = top.withColumn("sub_rk", F.col("sub_rk").cast("int"))
     return nest_ranked(top, ["subject"], ["sub_rk", "teacher", "counts"], "sub_rk", "top")

@@ -60,10 +60,12 @@ def _corpus_words(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per token of every distinct line, with its 1-based position."""
     return line_tokens(distinct_lines(read_table(spark, root, "corpus_lines")))
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every word over the distinct lines of the corpus."""
     return count_words(_corpus_words(spark, root))
 
 
@@ -77,6 +79,7 @@ def word_count_job(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def word_count_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, ties by word, with their position."""
     top = top_k(word_counts(spark, root), by_count(), k, "pos")
     return top.select(F.col("pos").cast("int"), "word", "counts")
 
@@ -136,4 +139,5 @@ def merge_word_counts(lines: DataFrame, table_path: str, slice_id: str) -> None:
 
 
 def read_word_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current word totals of a table filled by ``merge_word_counts``."""
     return read_totals(spark, table_path, ["word"])

@@ -25,10 +25,12 @@ class Locations:
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Locations:
+        """New output and checkpoint folders for one run of ``job``."""
         base = run_dir(spark, job)
         return cls(os.path.join(base, "out"), os.path.join(base, "checkpoint"))
 
     def path(self, name: str) -> str:
+        """Path of the output named ``name``."""
         return os.path.join(self.out, name)
 
 

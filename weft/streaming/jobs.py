@@ -33,6 +33,7 @@ def _latest_batch(df: DataFrame) -> DataFrame:
 
 
 def stream_visit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed visits appended by the streaming ingest (malformed lines quarantined)."""
     loc = Locations.fresh(spark, "visit-ingest")
     finish(visits.ingest(stream_table(spark, root, "visit_log"), loc.path("visits"),
                          loc.path("quarantine"), loc.checkpoint, once=True))
@@ -42,6 +43,7 @@ def stream_visit_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Final running (subject, teacher) counts of the visit stream."""
     loc = Locations.fresh(spark, "teacher-counts")
     finish(visits.running_pair_counts(stream_table(spark, root, "visit_log"),
                                       loc.path("totals"), loc.checkpoint, once=True))
@@ -49,6 +51,7 @@ def stream_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_subject_top_teachers(spark: SparkSession, root: str) -> DataFrame:
+    """The report emitted after the last batch of the visit stream."""
     loc = Locations.fresh(spark, "live-report")
     finish(visits.live_report(stream_table(spark, root, "visit_log"), loc.path("reports"),
                               loc.checkpoint, once=True))
@@ -57,6 +60,7 @@ def stream_subject_top_teachers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_access_locate(spark: SparkSession, root: str) -> DataFrame:
+    """Located access lines appended by the stream (malformed lines quarantined)."""
     loc = Locations.fresh(spark, "access-locate")
     rules = valid_rules(read_table(spark, root, "ip_rules"))
     finish(access.locate_stream(stream_table(spark, root, "access_log"), rules,
@@ -68,6 +72,7 @@ def stream_access_locate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_province_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Final running hits per province of the access-log stream."""
     loc = Locations.fresh(spark, "province-hits")
     rules = valid_rules(read_table(spark, root, "ip_rules"))
     finish(access.running_province_hits(stream_table(spark, root, "access_log"), rules,
@@ -80,6 +85,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_word_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Word totals after upserting every batch's changed words."""
     loc = Locations.fresh(spark, "word-upsert")
     finish(words.changed_totals(words.record_lines(_records(spark, root)),
                                 loc.path("totals"), loc.checkpoint, once=True))
@@ -87,6 +93,7 @@ def stream_word_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_running_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Running word totals re-emitted in full after the last batch."""
     loc = Locations.fresh(spark, "word-running")
     finish(words.running_counts(words.record_lines(_records(spark, root)),
                                 loc.path("totals"), loc.checkpoint, once=True))
@@ -95,6 +102,7 @@ def kafka_running_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_word_count_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of each micro-batch on its own."""
     loc = Locations.fresh(spark, "word-per-batch")
     finish(words.per_batch_counts(words.record_lines(_records(spark, root)),
                                   loc.path("counts"), loc.checkpoint, once=True))
@@ -132,6 +140,7 @@ def kafka_word_count_from_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_word_count_event_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts per 5-second window of record time, late records included."""
     loc = Locations.fresh(spark, "word-windows")
     finish(words.windowed_counts(_records(spark, root), loc.path("windows"),
                                  loc.checkpoint, once=True))
@@ -140,6 +149,7 @@ def kafka_word_count_event_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every record once, whichever batch its copies arrived in."""
     loc = Locations.fresh(spark, "dedup")
     finish(kafka.dedup_stream(_records(spark, root), loc.path("records"), loc.checkpoint,
                               once=True))
@@ -149,6 +159,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The offset range each micro-batch consumed from each partition."""
     loc = Locations.fresh(spark, "ledger")
     finish(kafka.offset_ledger(_records(spark, root), loc.path("ledger"), loc.checkpoint,
                                once=True))
@@ -158,6 +169,7 @@ def kafka_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def kafka_resumable_ingest(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
                            topics: tuple[str, ...] = DEFAULT_TOPICS) -> DataFrame:
+    """Decoded values read from each partition's saved position for ``group``."""
     loc = Locations.fresh(spark, "resumable-ingest")
     starts = start_positions(read_table(spark, root, "consumer_offsets"), group)
     records = _records(spark, root).where(F.col("topic").isin(list(topics)))
