@@ -15,27 +15,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_root
+
 
 def _misra_gries(k: int, column: str):
     def summarize(batches):
         counters = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             counters = counters.add(batch[column].value_counts(), fill_value=0)
             if len(counters) > k:
                 # Merge rule of mergeable summaries: subtract the (k+1)-th
                 # largest counter from all and keep the positive ones.
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({column: counters.index.astype(object),
-                            "counts_est": counters.to_numpy(dtype="int64")})
+        summary = pd.DataFrame({column: counters.index.astype(object),
+                                "counts_est": counters.to_numpy(dtype="int64"),
+                                "task_rows": 0})
+        # One extra row carries the number of rows this task read.
+        total = pd.DataFrame({column: [None], "counts_est": [0], "task_rows": [seen]})
+        yield pd.concat([summary, total], ignore_index=True)
     return summarize
 
 
+def _summaries(df: DataFrame, column: str, counters: int) -> DataFrame:
+    schema = f"`{column}` string, counts_est bigint, task_rows bigint"
+    return df.select(column).mapInPandas(_misra_gries(counters, column), schema)
+
+
 def frequent_items(df: DataFrame, column: str, counters: int) -> DataFrame:
     """Misra-Gries estimates: ``column``, ``counts_est`` (lower bounds, each
     at most ``n / (counters + 1)`` below the true count)."""
-    schema = f"`{column}` string, counts_est bigint"
-    per_task = df.select(column).mapInPandas(_misra_gries(counters, column), schema)
+    per_task = _summaries(df, column, counters).where(F.col("task_rows") == 0)
     return per_task.groupBy(column).agg(F.sum("counts_est").alias("counts_est"))
 
 
@@ -46,11 +58,18 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.001,
     Items with a share of at least ``support`` are always reported; items
     below ``support - tolerance`` never are; each estimate is within
     ``tolerance / 2`` of the share times the row count.
+
+    The input is read once: every task returns its summary (at most
+    ``2 / tolerance`` counters) and its row count, and the small table of
+    summaries is frozen before the total and the estimates are taken from it.
     """
-    total = df.count()
     counters = math.ceil(2 / tolerance)
+    shared_root(df.sparkSession)
+    summaries = _summaries(df, column, counters).checkpoint(eager=True)
+    total = summaries.agg(F.sum("task_rows")).first()[0] or 0
     error = total / (counters + 1)
-    estimates = frequent_items(df, column, counters)
+    estimates = (summaries.where(F.col("task_rows") == 0).groupBy(column)
+                 .agg(F.sum("counts_est").alias("counts_est")))
     return estimates.where(F.col("counts_est") >= support * total - error)
 
 
