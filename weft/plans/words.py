@@ -87,24 +87,19 @@ def word_count_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def corpus_token_summary(spark: SparkSession, root: str) -> DataFrame:
     """files, lines, tokens, distinct words and empty tokens in one row.
 
-    Lines are summarized per line and words per distinct word, so the final
-    step combines two one-row aggregates.
+    Lines and files are counted over the distinct lines; tokens, distinct
+    words and empty tokens over the per-word counts (combined map-side).
+    The two one-row results are stacked and folded into a single row.
     """
-    lines = distinct_lines(read_table(spark, root, "corpus_lines")).select(
-        "file_name", tokens(F.col("value")).alias("toks"))
-    per_line = lines.agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.size("toks")).alias("tokens"),
-        F.sum(F.size(F.filter("toks", lambda t: t == ""))).alias("empty_tokens"))
-    distinct_words = (lines.select(F.explode("toks").alias("word")).distinct()
-                      .agg(F.count(F.lit(1)).alias("distinct_words")))
-    # Both sides are single-row aggregates; combining them is one row.
-    return per_line.crossJoin(distinct_words).select(
-        F.col("files").cast("bigint"), F.col("lines").cast("bigint"),
-        F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.col("distinct_words").cast("bigint"),
-        F.coalesce(F.col("empty_tokens"), F.lit(0)).cast("bigint").alias("empty_tokens"))
+    lines = distinct_lines(read_table(spark, root, "corpus_lines"))
+    per_line = lines.agg(F.count_distinct("file_name").alias("files"),
+                         F.count(F.lit(1)).alias("lines"))
+    per_word = count_words(words(lines)).agg(
+        F.sum("counts").alias("tokens"), F.count(F.lit(1)).alias("distinct_words"),
+        F.sum(F.when(F.col("word") == "", F.col("counts"))).alias("empty_tokens"))
+    stacked = per_line.unionByName(per_word, allowMissingColumns=True)
+    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in
+                         ("files", "lines", "tokens", "distinct_words", "empty_tokens")])
 
 
 def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
