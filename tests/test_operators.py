@@ -210,3 +210,26 @@ def test_lookup_refines_crowded_buckets(spark):
 
     got = {r.id: r.province for r in lookup(df, "ip_num", intervals, ["province"]).collect()}
     assert got == {i: brute(p) for i, p in enumerate(points)}
+
+
+def test_no_rules_leaves_every_point_unknown(spark):
+    rules = _rules(spark, [])
+    points = spark.createDataFrame([(p,) for p in [9, 10, 19, 20, 21, 65535, 65536, 65541]], "ip_num long")
+    assert {r.province: r.counts for r in iplocation.province_hits(points, rules).collect()} == {
+        iplocation.UNKNOWN: 8}
+    assert iplocation.range_join_hits(points, rules).count() == 0
+    assert iplocation.rule_overlaps(rules).count() == 0
+    assert iplocation.coalesce_ranges(rules).count() == 0
+
+
+def test_highest_values_and_crowded_top_bucket(spark):
+    top = 10**18 - 1  # the largest bound a rule line can hold (18 digits)
+    rows = [(top - 10 * i - 5, top - 10 * i, f"t{i}") for i in range(40)] + [(0, 0, "zero")]
+    points = [top, top - 3, top - 5, top - 6, top - 395, 0, 1, -1]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, ip_num long")
+    got = {r.id: r.province for r in iplocation.locate(df, _rules(spark, rows), unknown=None).collect()}
+    want = {}
+    for i, p in enumerate(points):
+        hit = [r[2] for r in rows if r[0] <= p <= r[1]]
+        want[i] = hit[0] if hit else None
+    assert got == want

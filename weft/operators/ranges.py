@@ -122,8 +122,9 @@ def lookup(points: DataFrame, value: str, intervals: DataFrame,
 class RangeSet:
     """Elementary-interval view of a table of closed ranges.
 
-    ``ranges`` holds ``start`` and ``end`` (inclusive, non-negative,
-    start <= end) and any other columns; repeated rows are kept.
+    ``ranges`` holds ``start`` and ``end`` (inclusive, 0 <= start <= end <
+    2**63 - 1, since ``end + 1`` is a boundary) and any other columns;
+    repeated rows are kept. Parsed IP rules (at most 18 digits) always fit.
     """
 
     def __init__(self, ranges: DataFrame, start: str = "start_num", end: str = "end_num"):
