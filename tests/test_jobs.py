@@ -239,3 +239,26 @@ def test_large_group_is_written_in_order_by_many_tasks(spark, tmp_dir):
     assert len(files) > 1
     keys = [k for f in files for k in pq.ParquetFile(f).read().column("k").to_pylist()]
     assert keys == list(range(5000))
+
+
+def test_late_records_across_blocks_by_brute_force(spark):
+    import random
+    from weft.plans.kafka import late_records
+    rng = random.Random(9)
+    rows = []
+    for part in range(3):
+        offsets = sorted(rng.sample(range(0, 2**31), 400)) + list(range(5000, 5100))
+        for o in offsets:
+            rows.append(("t", part, o, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=rng.randint(0, 10**6))))
+    rows += rows[:20]  # redelivered copies
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    got = {(r.partition, r.offset): r.lateness_us for r in late_records(df).collect()}
+    want = {}
+    for part in range(3):
+        seen = sorted({(o, ts) for t, p, o, ts in rows if p == part})
+        best = None
+        for o, ts in seen:
+            if best is not None and ts < best:
+                want[(part, o)] = (best - ts) // dt.timedelta(microseconds=1)
+            best = ts if best is None or ts > best else best
+    assert got == want

@@ -14,8 +14,11 @@ from ..sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 # Offsets are unique within a partition, so a block of 2**14 offsets holds at
-# most 16,384 records; the running maximum is computed block by block.
+# most 16,384 records and a super-block at most 16,384 blocks. The running
+# maximum is carried through both levels, so no window ever sees more than
+# 16,384 rows, apart from the one row per 2**28 offsets of the top level.
 BLOCK_BITS = 14
+SUPER_BITS = 14
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -24,25 +27,33 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def _earlier(partition: list[str], order: str) -> Window:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Records whose timestamp is earlier than the latest timestamp of a
     smaller offset in the same partition, with the gap in microseconds.
 
-    A partition's whole history never goes to one task: each block of
-    offsets is scanned in offset order, and the maximum of all earlier blocks
-    comes from a table of one row per block.
+    The maximum over all smaller offsets combines three bounded windows:
+    earlier rows of the record's block, earlier blocks of its super-block,
+    and earlier super-blocks of its partition.
     """
-    recs = distinct_records(records.select(*RECORD_KEY, "timestamp")).withColumn(
-        "block", F.shiftright("offset", BLOCK_BITS))
     part = ["topic", "partition"]
-    per_block = recs.groupBy(*part, "block").agg(F.max("timestamp").alias("block_max"))
-    earlier_blocks = Window.partitionBy(*part).orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = per_block.select(*part, "block",
-                               F.max("block_max").over(earlier_blocks).alias("carried_max"))
-    earlier_rows = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    within = recs.withColumn("within_max", F.max("timestamp").over(earlier_rows))
+    recs = (distinct_records(records.select(*RECORD_KEY, "timestamp"))
+            .withColumn("block", F.shiftright("offset", BLOCK_BITS))
+            .withColumn("super", F.shiftright("offset", BLOCK_BITS + SUPER_BITS)))
+    per_block = recs.groupBy(*part, "super", "block").agg(F.max("timestamp").alias("block_max"))
+    per_super = per_block.groupBy(*part, "super").agg(F.max("block_max").alias("super_max"))
+    carried_super = per_super.select(
+        *part, "super", F.max("super_max").over(_earlier(part, "super")).alias("from_supers"))
+    carried_block = per_block.select(
+        *part, "super", "block",
+        F.max("block_max").over(_earlier([*part, "super"], "block")).alias("from_blocks"))
+    carried = (carried_block.join(carried_super, [*part, "super"])
+               .select(*part, "block", F.greatest("from_supers", "from_blocks").alias("carried_max")))
+    within = recs.withColumn(
+        "within_max", F.max("timestamp").over(_earlier([*part, "block"], "offset")))
     joined = within.join(carried, [*part, "block"])
     prev_max = F.greatest("within_max", "carried_max")
     return (joined.withColumn("prev_max", prev_max)
