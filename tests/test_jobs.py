@@ -35,6 +35,15 @@ def _record_words(records):
             yield from _split(r["value"].decode("utf-8", "replace"))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_root):
+    """The brute-force checks run on the regular tables and on the odd copy."""
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture(scope="module")
 def records(sf):
     return _rows(sf, "kafka_messages")
@@ -194,10 +203,12 @@ def test_jdbc_slices_and_write_modes(spark, tmp_dir):
 
 
 def test_province_hits_append_twice(spark, sf):
+    import uuid
     url = "jdbc:derby:memory:weft_hits;create=true"
-    first = iplocation.province_hits_jdbc_job(spark, sf, url=url, table="HITS")
-    iplocation.province_hits_jdbc_job(spark, sf, url=url, table="HITS")
-    stored = jdbc.read_table(spark, url, "HITS")
+    table = "HITS_" + uuid.uuid4().hex[:8].upper()
+    first = iplocation.province_hits_jdbc_job(spark, sf, url=url, table=table)
+    iplocation.province_hits_jdbc_job(spark, sf, url=url, table=table)
+    stored = jdbc.read_table(spark, url, table)
     doubled = {r.province: r.counts for r in stored.groupBy("province").agg(F.sum("counts").alias("counts")).collect()}
     assert doubled == {r.province: 2 * r.counts for r in first.collect()}
 
