@@ -273,3 +273,12 @@ def test_late_records_across_blocks_by_brute_force(spark):
                 want[(part, o)] = (best - ts) // dt.timedelta(microseconds=1)
             best = ts if best is None or ts > best else best
     assert got == want
+
+
+def test_pair_count_text_lines(spark, sf, tmp_dir):
+    counts = {(r.subject, r.teacher): r.counts
+              for r in visits.subject_teacher_counts_job(spark, sf, out=tmp_dir).collect()}
+    text = [line.rstrip("\n") for f in sorted(glob.glob(tmp_dir + "/text/part-*"))
+            for line in open(f, encoding="utf-8")]
+    ordered = sorted(counts.items(), key=lambda x: (-x[1], x[0][0], x[0][1]))
+    assert text == [f"(({s},{t}),{c})" for (s, t), c in ordered]

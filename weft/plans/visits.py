@@ -270,3 +270,14 @@ def merge_pair_counts(log_slice: DataFrame, table_path: str, slice_id: str) -> N
     table; merging the same slice again leaves the table unchanged. Repeats
     of a visit_id share their logged_at, so they fall in one slice."""
     merge_counts(pair_counts(visit_rows(log_slice, KEY_COLUMNS)), table_path, slice_id)
+
+
+def subject_teacher_counts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Visits per (subject, teacher), also written as '((subject,teacher),counts)'
+    lines from most to least visited (ties by subject, then teacher)."""
+    out = out or run_dir(spark, "pair-counts")
+    counts = materialize(_counts(spark, root), os.path.join(out, "counts"))
+    line = F.format_string("((%s,%s),%s)", F.col("subject"), F.col("teacher"), F.col("counts"))
+    write_text_lines(counts.orderBy(F.col("counts").desc(), "subject", "teacher"),
+                     os.path.join(out, "text"), line)
+    return counts

@@ -136,3 +136,9 @@ def merge_word_counts(lines: DataFrame, table_path: str, slice_id: str) -> None:
 def read_word_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """Current word totals of a table filled by ``merge_word_counts``."""
     return read_totals(spark, table_path, ["word"])
+
+
+def word_count_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of the corpus written as one SQL statement over the token
+    rows, most frequent first."""
+    return sql_word_count(spark, distinct_lines(read_table(spark, root, "corpus_lines")))
