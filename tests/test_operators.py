@@ -233,3 +233,13 @@ def test_highest_values_and_crowded_top_bucket(spark):
         hit = [r[2] for r in rows if r[0] <= p <= r[1]]
         want[i] = hit[0] if hit else None
     assert got == want
+
+
+def test_people_order_by_score_then_age(spark):
+    from weft.plans.people import sort_people
+    # (name, age, fv) rows made up for the test; ids are their row numbers
+    rows = [(1, "aa", 30, 99, None), (2, "bb", 29, 9999, None), (3, "cc", 28, 98, None),
+            (4, "dd", 28, 99, None), (5, "ee", None, 99, None), (6, "ff", 20, None, None)]
+    df = spark.createDataFrame(rows, "id long, name string, age int, fv int, nation string")
+    ordered = [r.name for r in sorted(sort_people(df).collect(), key=lambda r: r.pos)]
+    assert ordered == ["bb", "dd", "aa", "ee", "cc", "ff"]
