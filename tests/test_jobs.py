@@ -59,6 +59,7 @@ def test_kafka_word_counts_per_batch_running_upsert(spark, sf, records):
     assert summed == want
     assert {r.word: r.counts for r in jobs.kafka_running_word_count(spark, sf).collect()} == want
     assert {r.word: r.counts for r in jobs.stream_word_totals_upsert(spark, sf).collect()} == want
+    assert {r.word: r.counts for r in jobs.stream_word_totals_fold(spark, sf).collect()} == want
 
 
 def test_event_windows(spark, sf, records):

@@ -151,14 +151,15 @@ def test_access_stream_locates_each_line_once(spark, tmp_dir):
 
 
 def test_keyed_state_fold_across_restarts(spark, tmp_dir):
-    from weft.streaming.state import add_counts, fold_by_key
+    from weft.streaming.state import count_step, emit_total, fold_by_key
     from weft.streaming.common import start, write_batch
     src = os.path.join(tmp_dir, "in")
     out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
     for n, text_line in enumerate(["a b a", "b c", "a"]):
         _land(spark, src, n, [(text_line,)], "value string")
         stream = words.line_words(_stream(spark, src, "value string"))
-        folded = fold_by_key(stream, ["word"], add_counts, "word string, counts long", "total long")
+        folded = fold_by_key(stream, ["word"], count_step, emit_total, "word string, counts long",
+                             "total long")
         writer = folded.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
         finish(start(writer, ck, True))
     emitted = {(r.batch_id, r.word): r.counts for r in spark.read.parquet(out).collect()}

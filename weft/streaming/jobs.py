@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
-from ..operators.totals import read_latest, read_totals
+from ..operators.totals import read_latest, read_totals, write_latest
 from ..plans.iplocation import valid_rules
 from ..plans.kafka import partition_ends, start_positions
 from ..sources import kafka as kafka_source
 from ..sources.kafka import as_messages
 from ..sources.tables import read_table, stream_table
 from . import access, kafka, visits, words
-from .common import Locations, finish, read_batches
+from .common import Locations, finish, read_batches, start
+from .state import count_step, emit_total, fold_by_key
 
 DEFAULT_GROUP = "ingest-a"
 DEFAULT_TOPICS = ("wordlines", "wordlines-retry")
@@ -188,3 +189,19 @@ def kafka_publish_lines(spark: SparkSession, root: str, topic: str = "wordlines"
     if servers:
         kafka_source.publish(messages, servers, topic)
     return messages
+
+
+def stream_word_totals_fold(spark: SparkSession, root: str) -> DataFrame:
+    """Running word totals kept by a user fold over per-word streaming state;
+    each batch upserts the words it changed."""
+    loc = Locations.fresh(spark, "word-fold")
+    tokens = words.line_words(words.record_lines(_records(spark, root)))
+    folded = fold_by_key(tokens, ["word"], count_step, emit_total,
+                         "word string, counts bigint", "total bigint")
+    table = loc.path("totals")
+
+    def each(batch, batch_id):
+        write_latest(batch, table, batch_id)
+
+    finish(start(folded.writeStream.outputMode("update").foreachBatch(each), loc.checkpoint, True))
+    return read_latest(spark, table, ["word"], ["counts"])

@@ -1,8 +1,10 @@
-"""Per-key running state folded by a user function.
+"""Per-key running state folded by user functions.
 
-``fold_by_key`` keeps one state row per key across micro-batches. Each batch
-calls ``fold(key, new_rows, state)`` for the keys that received rows; the
-function returns the new state and a list of output tuples. State is stored in the
+``fold_by_key`` keeps one state tuple per key across micro-batches. In each
+batch, for every key that received rows, ``step(key, chunk, state)`` is called
+on the key's new rows one Arrow chunk at a time (so a frequent key never has
+all its rows in memory at once) and returns the new state; ``emit(key,
+state)`` then gives the output tuples for the key. State is stored in the
 query checkpoint, so a restart continues from it.
 """
 
@@ -14,27 +16,32 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+Step = Callable[[tuple, pd.DataFrame, tuple | None], tuple]
+Emit = Callable[[tuple, tuple], list[tuple]]
 
-def fold_by_key(stream: DataFrame, keys: Sequence[str],
-                fold: Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]],
+
+def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Step, emit: Emit,
                 output_schema: str, state_schema: str) -> DataFrame:
-    """Streaming DataFrame of the rows emitted by ``fold``; write it with
+    """Streaming DataFrame of the rows emitted per changed key; write it with
     ``outputMode("update")``."""
-
     names = stream.sparkSession.createDataFrame([], output_schema).columns
 
-    def apply(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        old = state.get if state.exists else None
-        new, emitted = fold(key, rows, old)
-        state.update(new)
-        yield pd.DataFrame(emitted, columns=names)
+    def apply(key, chunks, state):
+        current = state.get if state.exists else None
+        for chunk in chunks:
+            current = step(key, chunk, current)
+        state.update(current)
+        yield pd.DataFrame(emit(key, current), columns=names)
 
     return stream.groupBy(*keys).applyInPandasWithState(
         apply, output_schema, state_schema, "Update", GroupStateTimeout.NoTimeout)
 
 
-def add_counts(key: tuple, rows: pd.DataFrame, state: tuple | None):
-    """A fold for running counts: state (total,), emits (key..., total)."""
-    total = (state[0] if state else 0) + len(rows)
-    return (total,), [(*key, total)]
+def count_step(key: tuple, chunk: pd.DataFrame, state: tuple | None) -> tuple:
+    """Running count: the state is (total,)."""
+    return ((state[0] if state else 0) + len(chunk),)
+
+
+def emit_total(key: tuple, state: tuple) -> list[tuple]:
+    """One row: the key columns followed by the total."""
+    return [(*key, state[0])]
