@@ -283,3 +283,20 @@ def test_pair_count_text_lines(spark, sf, tmp_dir):
             for line in open(f, encoding="utf-8")]
     ordered = sorted(counts.items(), key=lambda x: (-x[1], x[0][0], x[0][1]))
     assert text == [f"(({s},{t}),{c})" for (s, t), c in ordered]
+
+
+def test_text_round_trip_and_directory_stream(spark, tmp_dir):
+    from weft.sources.files import read_text, write_text_lines
+    from weft.sources.tables import stream_table
+    from weft.streaming.common import finish, start
+    # lines made up for the test, with spaces, tabs, an empty line and non-ASCII text
+    lines = ["a b", " lead", "tab\there", "", "中文 行", "trail  "]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    write_text_lines(df.orderBy("i"), os.path.join(tmp_dir, "text"), F.col("v"))
+    assert [r.value for r in read_text(spark, os.path.join(tmp_dir, "text")).collect()] == lines
+    root = os.path.join(tmp_dir, "tables")
+    df.coalesce(2).write.parquet(os.path.join(root, "lines.parquet"))
+    stream = stream_table(spark, root, "lines", max_files_per_trigger=1)
+    out = os.path.join(tmp_dir, "copied")
+    finish(start(stream.writeStream.format("parquet").option("path", out), tmp_dir + "/ck", True))
+    assert sorted(r.v for r in spark.read.parquet(out).collect()) == sorted(lines)
