@@ -33,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "weft",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpointed intermediate rows are deleted by Spark once nothing
+        # refers to them, so long sessions do not accumulate them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (seen ids, running totals) grows with the keys;
         # RocksDB keeps it on local disk instead of the executor heap.
         "spark.sql.streaming.stateStore.providerClass":
