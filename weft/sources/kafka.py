@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 
 def read_records(spark: SparkSession, servers: str, topics: list[str],
-                 starting_offsets: str = "latest") -> DataFrame:
+                 starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+                 fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to ``topics``. ``starting_offsets`` is "latest" (a new
     group sees only new records), "earliest", or the JSON of
-    ``offsets_json``; after the first run the checkpoint decides."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
-            .load())
+    ``offsets_json``; after the first run the checkpoint decides. The query
+    fails rather than skip records the brokers no longer hold, unless
+    ``fail_on_data_loss`` is False."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
 
 
 def offsets_json(starts: DataFrame, partitions: DataFrame, default: int = -2) -> str:
