@@ -19,6 +19,7 @@ distributed index. Everything else is an equi-join:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,40 +84,65 @@ def _refine(rows: DataFrame, lo: str, hi: str) -> DataFrame:
     return rows.withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
-def lookup(points: DataFrame, value: str, intervals: DataFrame,
-           payload: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach the payload of the disjoint interval (``lo``, ``hi``) holding
-    each point's ``value``. With ``how="left"`` points outside every interval
-    keep NULL payload; each point yields at most one row either way.
+@dataclass(frozen=True)
+class BucketIndex:
+    """Disjoint intervals keyed for point lookups (see ``bucket_index``)."""
+
+    side: DataFrame               # (bucket, lo, hi, payload...), broadcast when small
+    dense: DataFrame | None       # refined bucket ids, or None when no bucket is crowded
+    payload: tuple[str, ...]
+
 
-    The interval side is keyed by bucket; dense buckets are refined, adding
-    at most 256 rows per dense bucket (at most 17 * intervals in total).
-    Both broadcast tables therefore have bounds independent of the points,
-    and the interval side is still counted before it is broadcast.
+def bucket_index(intervals: DataFrame, payload: Sequence[str]) -> BucketIndex:
+    """Key disjoint (``lo``, ``hi``, payload...) intervals by bucket, once.
+
+    Dense buckets are refined, adding at most 256 rows per dense bucket (at
+    most 17 * intervals in total). Both broadcast tables therefore have
+    bounds independent of the points, and the interval side is still counted
+    before it is broadcast. The tables are checkpointed, so building the index
+    once serves any number of lookups, such as every batch of a stream.
     """
-    spark = points.sparkSession
-    shared_root(spark)
+    shared_root(intervals.sparkSession)
     coarse = explode_buckets(intervals).select(
         "bucket", F.col("lo").alias("_weft_lo"), F.col("hi").alias("_weft_hi"),
         *[F.col(p).alias(f"_weft_p_{p}") for p in payload]).checkpoint(eager=True)
     dense = (coarse.groupBy("bucket").count().where(F.col("count") > DENSE_BUCKET)
              .select(F.col("bucket").alias("_weft_dense")))
-    x = F.col(value)
     if dense.limit(1).count() == 0:
-        keyed_points, key = points, bucket_of(x)
-        side = coarse
+        side, dense = coarse, None
     else:
+        dense = dense.checkpoint(eager=True)
         sparse_rows = coarse.join(dense, F.col("bucket") == F.col("_weft_dense"), "left_anti")
         dense_rows = _refine(coarse.join(dense, F.col("bucket") == F.col("_weft_dense"))
                              .drop("_weft_dense"), "_weft_lo", "_weft_hi")
         side = sparse_rows.unionByName(dense_rows).checkpoint(eager=True)
+    side = bounded_broadcast(side.withColumnRenamed("bucket", "_weft_bucket"))
+    return BucketIndex(side, dense, tuple(payload))
+
+
+def probe(points: DataFrame, value: str, index: BucketIndex, how: str = "left") -> DataFrame:
+    """Attach the payload of the indexed interval holding each point's
+    ``value``; with ``how="left"`` points outside every interval keep NULL
+    payload. Each point yields at most one row."""
+    x = F.col(value)
+    if index.dense is None:
+        keyed_points, key = points, bucket_of(x)
+    else:
         # at most one row per bucket id: 131,072 rows
-        keyed_points = points.join(F.broadcast(dense), bucket_of(x) == F.col("_weft_dense"), "left")
+        keyed_points = points.join(F.broadcast(index.dense), bucket_of(x) == F.col("_weft_dense"),
+                                   "left")
         key = F.when(F.col("_weft_dense").isNotNull(), sub_bucket_of(x)).otherwise(bucket_of(x))
-    side = bounded_broadcast(side.withColumnRenamed("bucket", "_weft_bucket"))
     cond = (key == F.col("_weft_bucket")) & (x >= F.col("_weft_lo")) & (x <= F.col("_weft_hi"))
-    joined = keyed_points.join(side, cond, how)
-    return joined.select(*points.columns, *[F.col(f"_weft_p_{p}").alias(p) for p in payload])
+    joined = keyed_points.join(index.side, cond, how)
+    return joined.select(*points.columns,
+                         *[F.col(f"_weft_p_{p}").alias(p) for p in index.payload])
+
+
+def lookup(points: DataFrame, value: str, intervals: DataFrame,
+           payload: Sequence[str], how: str = "left") -> DataFrame:
+    """Attach the payload of the disjoint interval (``lo``, ``hi``) holding
+    each point's ``value`` (``bucket_index`` followed by ``probe``)."""
+    return probe(points, value, bucket_index(intervals, payload), how)
 
 
 class RangeSet:

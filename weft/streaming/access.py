@@ -1,7 +1,7 @@
 """Access-log streams located against a static rule table.
 
-The rule table is turned into disjoint winning intervals once, before the
-query starts; each batch is joined to them through the bucket key.
+The rule table is turned into disjoint winning intervals and keyed by bucket
+once, before the query starts; each batch is probed against that index.
 """
 
 from __future__ import annotations
@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.ranges import lookup
+from ..operators.ranges import BucketIndex, bucket_index, probe
 from ..operators.totals import write_latest
 from ..plans.iplocation import UNKNOWN, access_ips, tag_access, winning_intervals
-from ..session import shared_root
 from .common import start, write_batch
 
 
-def _located(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    located = lookup(points, "ip_num", intervals, ["province"])
+def _rule_index(rules: DataFrame) -> BucketIndex:
+    """The rules' winning intervals keyed for lookups, built once per query."""
+    return bucket_index(winning_intervals(rules), ["province"])
+
+
+def _located(points: DataFrame, index: BucketIndex) -> DataFrame:
+    located = probe(points, "ip_num", index)
     return located.withColumn("province", F.coalesce(F.col("province"), F.lit(UNKNOWN)))
 
 
@@ -26,16 +30,17 @@ def locate_stream(lines: DataFrame, rules: DataFrame, table: str, quarantine: st
                   checkpoint: str, once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Append (ip, ip_num, province) of every well-formed line to ``table``
     and malformed lines to ``quarantine``."""
-    shared_root(lines.sparkSession)
-    intervals = winning_intervals(rules).checkpoint(eager=True)
+    index = _rule_index(rules)
 
     def each(batch, batch_id):
         batch.persist()
-        ok = batch.where(F.col("status") == "ok").select("ip", "ip_num")
-        write_batch(_located(ok, intervals), table, batch_id)
-        write_batch(batch.where(F.col("status") == "quarantine").select("line"),
-                    quarantine, batch_id)
-        batch.unpersist()
+        try:
+            ok = batch.where(F.col("status") == "ok").select("ip", "ip_num")
+            write_batch(_located(ok, index), table, batch_id)
+            write_batch(batch.where(F.col("status") == "quarantine").select("line"),
+                        quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     return start(tag_access(lines).writeStream.foreachBatch(each), checkpoint, once, interval)
 
@@ -44,7 +49,7 @@ def running_province_hits(lines: DataFrame, rules: DataFrame, table: str, checkp
                           once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Hits per province so far; each batch upserts the provinces it changed
     into ``table`` (read with ``read_latest``)."""
-    located = _located(access_ips(lines), winning_intervals(rules))
+    located = _located(access_ips(lines), _rule_index(rules))
     counts = located.groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
 
     def each(batch, batch_id):

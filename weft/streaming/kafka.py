@@ -88,10 +88,12 @@ def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values:
 
     def each(batch, batch_id):
         batch.persist()
-        write_batch(batch, values, batch_id)
-        positions_now = batch.groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("until_offset")).withColumn("group_id", F.lit(group))
-        write_batch(positions_now, commits, batch_id)
-        batch.unpersist()
+        try:
+            write_batch(batch, values, batch_id)
+            positions_now = batch.groupBy("topic", "partition").agg(
+                (F.max("offset") + 1).alias("until_offset")).withColumn("group_id", F.lit(group))
+            write_batch(positions_now, commits, batch_id)
+        finally:
+            batch.unpersist()
 
     return start(decoded.writeStream.foreachBatch(each), checkpoint, once, interval)

@@ -25,11 +25,13 @@ def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
 
     def each(batch, batch_id):
         batch.persist()
-        write_batch(batch.where(F.col("status") == "ok")
-                    .select("visit_id", "logged_at", "subject", "teacher"), table, batch_id)
-        write_batch(batch.where(F.col("status") == "quarantine")
-                    .select("visit_id", "logged_at", "line"), quarantine, batch_id)
-        batch.unpersist()
+        try:
+            write_batch(batch.where(F.col("status") == "ok")
+                        .select("visit_id", "logged_at", "subject", "teacher"), table, batch_id)
+            write_batch(batch.where(F.col("status") == "quarantine")
+                        .select("visit_id", "logged_at", "line"), quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     return start(tagged.writeStream.foreachBatch(each), checkpoint, once, interval)
 
