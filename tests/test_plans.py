@@ -1,5 +1,7 @@
 """Physical plans have the shape the jobs promise."""
 
+import re
+
 from weft.plans import iplocation, people, visits, words
 
 from .conftest import plan_text
@@ -39,3 +41,14 @@ def test_lookup_is_a_broadcast_hash_join(spark, sf):
 def test_top_n_limits_before_the_shuffle(spark, sf):
     plan = plan_text(visits.subject_top_teachers_flat(spark, sf))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_counts_never_shuffle_a_hot_key_alone(spark, sf):
+    # de-duplication shuffles on keys that include visit_id, so one teacher
+    # holding a large share of visits is spread over many tasks
+    plan = plan_text(visits.subject_teacher_counts(spark, sf))
+    assert "hashpartitioning(visit_id" in plan
+    # distinct addresses are counted per (province, address) first
+    distinct_plan = plan_text(iplocation.province_distinct_ips(spark, sf))
+    assert "count(distinct" not in distinct_plan.lower()
+    assert re.search(r"hashpartitioning\(province#\d+, ip_num#\d+L?", distinct_plan)
