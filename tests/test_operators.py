@@ -243,3 +243,12 @@ def test_people_order_by_score_then_age(spark):
     df = spark.createDataFrame(rows, "id long, name string, age int, fv int, nation string")
     ordered = [r.name for r in sorted(sort_people(df).collect(), key=lambda r: r.pos)]
     assert ordered == ["bb", "dd", "aa", "ee", "cc", "ff"]
+
+
+def test_heavy_hitters_of_nothing_and_of_sparse_partitions(spark):
+    empty = spark.createDataFrame([], "word string").repartition(3)
+    assert heavy_hitters(empty, "word").count() == 0
+    few = spark.createDataFrame([("a",), ("a",), ("b",)], "word string").repartition(8)
+    got = {r.word: r.counts_est for r in heavy_hitters(few, "word", 0.4, 0.1).collect()}
+    # "a" (2/3) must be reported; "b" (1/3) lies between support - tolerance and support
+    assert got.get("a") == 2 and set(got) <= {"a", "b"}

@@ -47,7 +47,8 @@ def _summaries(df: DataFrame, column: str, counters: int) -> DataFrame:
 def frequent_items(df: DataFrame, column: str, counters: int) -> DataFrame:
     """Misra-Gries estimates: ``column``, ``counts_est`` (lower bounds, each
     at most ``n / (counters + 1)`` below the true count)."""
-    per_task = _summaries(df, column, counters).where(F.col("task_rows") == 0)
+    # counters always hold an item; the per-task row-count rows hold none
+    per_task = _summaries(df, column, counters).where(F.col(column).isNotNull())
     return per_task.groupBy(column).agg(F.sum("counts_est").alias("counts_est"))
 
 
@@ -68,7 +69,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.001,
     summaries = _summaries(df, column, counters).checkpoint(eager=True)
     total = summaries.agg(F.sum("task_rows")).first()[0] or 0
     error = total / (counters + 1)
-    estimates = (summaries.where(F.col("task_rows") == 0).groupBy(column)
+    estimates = (summaries.where(F.col(column).isNotNull()).groupBy(column)
                  .agg(F.sum("counts_est").alias("counts_est")))
     return estimates.where(F.col("counts_est") >= support * total - error)
 
