@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from .statistics import with_statistics
 from .texts import in_fold
 
 # The fit reads at most about so many labelled rows, chosen by a hash of their id.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 10_000
 # Number of tests that a rule may join, and of trees that propose rules.
 RULE_DEPTH, TREES = 3, 20
 LASSO = 0.002
@@ -98,16 +99,29 @@ def fit(labelled: DataFrame, label: str = "label", stats: str = "stats", seed: i
         found = sorted(set().union(*(tree_rules(t._java_obj.rootNode(), names) for t in forest.trees)))
         if not found:
             return RuleEnsemble(math.log((ones + 1) / (count - ones + 1)))
-        values = {n: F.col(n) for n in names}
-        marked = rows.select("label", *[holds(r, values).cast("double").alias(f"r{i}") for i, r in enumerate(found)])
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=60, standardization=False).fit(
-            VectorAssembler(inputCols=marked.columns[1:], outputCol="features").transform(marked))
-        return RuleEnsemble(float(lasso.intercept), {
-            r: float(w) for r, w in zip(found, lasso.coefficients.toArray()) if w})
+        table = {c: v.to_numpy() for c, v in zip(rows.columns, rows.toArrow().columns)}  # bounded by the training rows
+        marks = np.stack([np.all([(table[f] > bound) == over for f, over, bound in r], 0) for r in found], 1)
+        marks, kept = np.unique(marks, axis=1, return_index=True)
+        bias, weights = lasso(marks.astype(np.float32), table["label"])
+        return RuleEnsemble(bias, {found[i]: w for i, w in zip(kept, weights) if w})
     finally:
         rows.unpersist()
 
 
+def lasso(marks: np.ndarray, labels: np.ndarray, penalty: float = LASSO, steps: int = 300) -> tuple[float, list[float]]:
+    """Bias and weights of a logistic regression with an absolute penalty, by accelerated proximal descent."""
+    columns = np.hstack([np.ones((len(marks), 1), np.float32), marks])
+    rate = np.float32(4 * len(columns) / np.linalg.norm(columns.T @ columns, 2))
+    labels = labels.astype(np.float32)
+    weights = ahead = np.zeros(columns.shape[1], np.float32)
+    for step in range(steps):
+        error = 1 / (1 + np.exp(-columns @ ahead)) - labels
+        moved = ahead - rate * (columns.T @ error) / len(columns)
+        moved[1:] = np.sign(moved[1:]) * np.maximum(0, np.abs(moved[1:]) - rate * np.float32(penalty))
+        weights, ahead = moved, (moved + step / (step + 3) * (moved - weights)).astype(np.float32)
+    return float(weights[0]), weights[1:].tolist()
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Labelled documents (doc_id, text, label), at most about ``max_rows``, chosen by a hash of the id.
 
