@@ -30,8 +30,8 @@ COORDINATES = 64
 # Of 64 coordinates a pair with similarity 0.8 agrees on 51 on average, and on
 # fewer than 38 once in 30,000 pairs.
 MATCHES = 38
-# Shingles of the texts that one task compares at once with another such block.
-BLOCK_SHINGLES = 2_000_000
+# Most shingles and texts, on average, of a block that one task compares with another.
+BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 1000
 
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -180,12 +180,13 @@ def links_in_family(percent: int) -> Callable[[pa.Table], pa.Table]:
 def confirmed_links(docs: DataFrame, signed: DataFrame, family: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between texts of the same family, confirmed on their full shingle sets.
 
-    A family with more shingles than fit a block is cut into blocks, and every
+    A family that exceeds a block is cut into blocks, and every
     two blocks meet in a task of their own.
     """
     members = signed.select("doc_id", "n_shingles", "signature").join(family, "doc_id")
     sizes = members.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("texts"))
+        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS))
+        .cast("int").alias("blocks"), F.count(F.lit(1)).alias("texts"))
     members = members.join(sizes.where("texts > 1"), "family").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
 
