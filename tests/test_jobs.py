@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weft.plans import iplocation, people, visits, words
 from weft.sources import jdbc
+from weft.sources.tables import read_table, stream_table
 from weft.streaming import jobs
 
 
@@ -113,8 +114,20 @@ def test_resumable_ingest_starts_at_saved_positions(spark, sf, records):
     assert {(r.topic, r.partition, r.offset): r.value for r in got} == want
 
 
-def test_from_latest_sees_no_existing_record(spark, sf):
-    assert jobs.kafka_word_count_from_latest(spark, sf).count() == 0
+def test_from_latest_counts_later_records_only(spark, sf):
+    records = read_table(spark, sf, "kafka_messages")
+    half = records.agg(F.avg("offset")).first()[0]
+    present = records.where(F.col("offset") < half)
+    ends = {(r.topic, r.partition): r.end for r in present.groupBy("topic", "partition").agg(
+        F.max("offset").alias("end")).collect()}
+    want = collections.Counter()
+    for r in records.collect():
+        if r.value is not None and r.offset > ends.get((r.topic, r.partition), -1):
+            want.update(_split(r.value.decode("utf-8", "replace")))
+    got = collections.Counter()
+    for r in jobs.word_count_from_latest(stream_table(spark, sf, "kafka_messages"), present).collect():
+        got[r.word] += r.counts
+    assert want and got == want
 
 
 def test_socket_style_per_batch_counts(spark, sf):

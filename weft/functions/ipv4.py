@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One or more dot-separated digit runs, then any number of trailing dots.
-ADDRESS_PATTERN = r"^[0-9]{1,18}(\.[0-9]{1,18})*\.*$"
-DIGITS_PATTERN = r"^[0-9]{1,18}$"
+ADDRESS_PATTERN = r"^[0-9]{1,18}(\.[0-9]{1,18})*\.*\z"
+DIGITS_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def fields(line: Column) -> Column:

@@ -10,39 +10,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 PEOPLE_TEXT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("age", T.StringType()),
     T.StructField("nation", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_object(line: Column, schema: T.StructType = PEOPLE_TEXT_SCHEMA) -> Column:
-    """Struct of the line's fields; NULL or a filled corrupt column when the
-    line is not a JSON object."""
-    return F.from_json(line, schema, {"mode": "PERMISSIVE",
-                                      "columnNameOfCorruptRecord": CORRUPT})
-
+    """Struct of the line's fields; NULL when the line is not one JSON object.
 
-def is_object(line: Column, parsed: Column) -> Column:
-    """The line, without surrounding JSON white space (space, tab, CR, LF),
-    is one JSON object that parsed cleanly."""
-    body = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    return F.coalesce(
-        parsed.isNotNull() & parsed[CORRUPT].isNull()
-        & body.startswith("{") & body.endswith("}"),
-        F.lit(False))
+    The line is read as the only element of an array, because a parser that
+    expects an object stops at its end and accepts whatever follows.
+    """
+    body = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema),
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(body.startswith("{") & body.endswith("}") & (F.size(elements) == 1), F.get(elements, F.lit(0)))
 
 
 def integer_id(text: Column) -> Column:
     """A JSON integer or a string of digits, as BIGINT."""
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def numeric_age(text: Column) -> Column:
     """A JSON number or a numeric string, as BIGINT; anything else is NULL."""
-    return text.try_cast("double").try_cast("bigint")
+    text = F.trim(text)
+    return F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)").try_cast("bigint"))

@@ -5,9 +5,10 @@ points x ranges. Here the ranges are first cut at every range boundary into
 *elementary intervals*, which are disjoint and are numbered in order with a
 distributed index. Everything else is an equi-join:
 
-* a range covers a contiguous run of elementary intervals, so the coverage
-  (interval, range) pairs are produced by exploding an index range, and their
-  number is the true overlap depth, never ranges x ranges;
+* a range covers a contiguous run of elementary intervals. To find the best
+  range of every interval, the run is cut into aligned power-of-two blocks, so
+  nested ranges cost a few rows each; where every covering range counts, the
+  index range is exploded and the rows are the true overlap depth;
 * a point is matched to the single disjoint interval holding it through a
   bucket key: values below 2**32 use ``x >> 16``, larger values ``x >> 47``.
   A set of disjoint intervals therefore explodes into at most
@@ -145,6 +146,28 @@ def lookup(points: DataFrame, value: str, intervals: DataFrame,
     return probe(points, value, bucket_index(intervals, payload), how)
 
 
+def aligned_blocks(first: Column, last: Column, levels: int) -> Column:
+    """The fewest aligned power-of-two blocks that make up the cells ``first``
+    to ``last``: at most two of each size, as (level, number)."""
+    def of(level: Column) -> Column:
+        left = -F.call_function("shiftright", -first, level)
+        right = F.call_function("shiftright", last + 1, level)
+        return F.array(F.when((left < right) & (left % 2 == 1), _block(level, left)),
+                       F.when((left < right) & (right % 2 == 1), _block(level, right - 1)))
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), of)))
+
+
+def enclosing_blocks(cell: Column, levels: int) -> Column:
+    """The block of every size that holds a cell."""
+    return F.transform(F.sequence(F.lit(0), F.lit(levels)), lambda level: _block(
+        level, F.call_function("shiftright", cell, level)))
+
+
+def _block(level: Column, number: Column) -> Column:
+    return F.struct(level.alias("level"), number.alias("number"))
+
+
 class RangeSet:
     """Elementary-interval view of a table of closed ranges.
 
@@ -190,10 +213,16 @@ class RangeSet:
         choice is made with ``min`` over a struct, which combines map-side.
         """
         keys = [p.alias(f"_weft_k{n}") for n, p in enumerate(priority)]
-        best = (self.coverage()
-                .select("i", F.struct(*keys, *[F.col(p) for p in payload]).alias("_weft_best"))
+        levels = self.boundaries.count().bit_length()
+        by_block = (self.indexed_ranges()
+                    .select(F.explode(aligned_blocks(F.col("i0"), F.col("i1"), levels)).alias("_weft_block"),
+                            F.struct(*keys, *[F.col(p) for p in payload]).alias("_weft_best"))
+                    .groupBy("_weft_block").agg(F.min("_weft_best").alias("_weft_best")))
+        cells = self.elementary()
+        best = (cells.select("i", F.explode(enclosing_blocks(F.col("i"), levels)).alias("_weft_block"))
+                .join(by_block, "_weft_block")
                 .groupBy("i").agg(F.min("_weft_best").alias("_weft_best")))
-        return (best.join(self.elementary(), "i")
+        return (best.join(cells, "i")
                 .select("i", "lo", "hi", *[F.col("_weft_best")[p].alias(p) for p in payload]))
 
     def join_points(self, points: DataFrame, value: str, columns: Sequence[str]) -> DataFrame:

@@ -249,7 +249,7 @@ def subject_partitioned_top_teachers_job(spark: SparkSession, root: str, n: int
     write_by_group(top, path, "subject", ["sub_rk"])
     # A folder cannot carry an empty subject; it is read back as NULL, and
     # visits never have a NULL subject, so the mapping back is exact.
-    return spark.read.parquet(path).select(
+    return spark.read.schema(top.schema).parquet(path).select(
         F.coalesce(F.col("subject"), F.lit("")).alias("subject"), "teacher", "counts", "sub_rk")
 
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at the new folder ``path`` and return a read
-    of it. An existing folder is an error, never replaced."""
+    of it with the same schema, which an empty table or a folder name would
+    not tell. An existing folder is an error, never replaced."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def tuple_text(*cols: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +44,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by ``write_batch`` (empty when nothing was written)."""
-    if not os.path.exists(path) and "://" not in path:
+    """All rows written by ``write_batch`` (empty when nothing was written).
+
+    Spark looks the folder up, so any file system that it can write to works.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
 
 def start(writer, checkpoint: str, once: bool, interval: str = DEFAULT_INTERVAL,
@@ -60,14 +67,10 @@ def start(writer, checkpoint: str, once: bool, interval: str = DEFAULT_INTERVAL,
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait until an ``availableNow`` query has stopped; re-raise its error."""
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
-    error = query.exception()
-    if error is not None:
-        raise error
+def finish(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has worked through its backlog,
+    however long that takes; its error is raised here."""
+    query.awaitTermination()
 
 
 def console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 10,

@@ -56,7 +56,7 @@ def stream_subject_top_teachers(spark: SparkSession, root: str) -> DataFrame:
     loc = Locations.fresh(spark, "live-report")
     finish(visits.live_report(stream_table(spark, root, "visit_log"), loc.path("reports"),
                               loc.checkpoint, once=True))
-    reports = spark.read.parquet(loc.path("reports"))
+    reports = read_batches(spark, loc.path("reports"), visits.REPORT_SCHEMA)
     return _latest_batch(reports).select("subject", "teacher", "counts", "sub_rk", "g_rk")
 
 
@@ -124,14 +124,15 @@ def socket_word_count_per_batch(spark: SparkSession, root: str) -> DataFrame:
         "batch_id", "word", "counts")
 
 
-def kafka_word_count_from_latest(spark: SparkSession, root: str) -> DataFrame:
+def word_count_from_latest(records: DataFrame, present: DataFrame) -> DataFrame:
     """Per-batch counts for a new consumer group that starts at the latest
-    offsets: records present when the query starts are skipped, later ones
-    are counted batch by batch."""
+    offsets: of the stream ``records``, those already ``present`` when the
+    query starts are skipped, later ones are counted batch by batch."""
+    spark = records.sparkSession
     loc = Locations.fresh(spark, "words-from-latest")
-    ends = partition_ends(read_table(spark, root, "kafka_messages")).select(
+    ends = partition_ends(present).select(
         "topic", "partition", F.col("end_offset").alias("start"))
-    records = _records(spark, root).join(bounded_broadcast(ends), ["topic", "partition"], "left")
+    records = records.join(bounded_broadcast(ends), ["topic", "partition"], "left")
     fresh = records.where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
     finish(words.per_batch_counts(words.record_lines(fresh), loc.path("counts"),
                                   loc.checkpoint, once=True, show_rows=None))

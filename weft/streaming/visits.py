@@ -55,6 +55,9 @@ def running_pair_counts(log: DataFrame, table: str, checkpoint: str, once: bool
     return start(writer, checkpoint, once, interval)
 
 
+REPORT_SCHEMA = "subject string, teacher string, counts bigint, sub_rk int, g_rk int, batch_id bigint"
+
+
 def live_report(log: DataFrame, reports: str, checkpoint: str, n: int = 10,
                 once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """After every batch, the complete top-``n`` report over all visits so
