@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The words that a Python worker has met, kept from one of its tasks to the next."""
+    return WordTokens(definition)
+
+
 def binary_pieces(count: int, longest: int = MAX_LENGTH) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``count`` tokens: powers of two, longest first."""
     pieces, start = [], 0
@@ -108,7 +115,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = MAX_LENGT
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(definition)
+        words = word_tokens(definition)
         for batch in batches:
             at, starts, lengths, ids, totals = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
