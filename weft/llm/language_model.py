@@ -70,26 +70,30 @@ class FrequencyFilter:
     bits: np.ndarray  # bytes, BLOCK_BITS / 8 for each block
 
     @staticmethod
-    def places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        """Bit numbers of the grams' entries at a level, within their block."""
+    def mixed(grams: np.ndarray, level: int) -> np.ndarray:
+        """Bits from which the places of the grams' entries at a level are cut."""
         mixed = (grams ^ np.uint64(level * 0x5851F42D4C957F2D % 2**64)) * _STEP
-        mixed ^= mixed >> np.uint64(32)
-        for k in range(PROBES):
-            yield (mixed >> np.uint64(11 * k)) % np.uint64(BLOCK_BITS - k)
+        return mixed ^ (mixed >> np.uint64(32))
+
+    @staticmethod
+    def place(mixed: np.ndarray, probe: int) -> np.ndarray:
+        """Bit number of an entry's probe within its block."""
+        return (mixed >> np.uint64(15 * probe)) & np.uint64(BLOCK_BITS - 1)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Number of consecutive levels under which each gram is entered."""
         out = np.zeros(len(grams), np.int64)
+        if not len(self.bits):
+            return out
         left = np.arange(len(grams))
-        blocks = (grams >> np.uint64(20)) % np.uint64(max(1, len(self.bits) * 8 // BLOCK_BITS))
-        base = blocks * np.uint64(BLOCK_BITS)
+        base = (grams >> np.uint64(20)) % np.uint64(len(self.bits) * 8 // BLOCK_BITS) * np.uint64(BLOCK_BITS)
         level = 0
-        while len(left) and len(self.bits):
-            held = np.ones(len(left), bool)
-            for place in self.places(grams[left], level):
-                at = base[left] + place
-                held &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
+        while len(left):
+            mixed = self.mixed(grams, level)
+            for probe in range(PROBES):  # most absent grams go at the first probe
+                at = base + self.place(mixed, probe)
+                held = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                left, grams, base, mixed = left[held], grams[held], base[held], mixed[held]
             out[left] += 1
             level += 1
         return out
@@ -120,8 +124,9 @@ def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Frequen
         bits = np.zeros(BLOCK_BITS, bool)
         found, levels = table["gram"].to_numpy().view(np.uint64), table["level"].to_numpy()
         for k in range(levels.max() + 1):
-            for place in FrequencyFilter.places(found[levels >= k], k):
-                bits[place] = True
+            mixed = FrequencyFilter.mixed(found[levels >= k], k)
+            for probe in range(PROBES):
+                bits[FrequencyFilter.place(mixed, probe)] = True
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"block": table["block"].slice(0, 1), "bits": pa.array([packed], pa.binary())})
 
