@@ -86,7 +86,7 @@ def test_dedup_ledger_and_resume_from_saved_positions(spark, tmp_dir):
         _land(spark, src, n, _records(rows), RECORD_SCHEMA)
         stream = _stream(spark, src, RECORD_SCHEMA)
         finish(kafka.dedup_stream(stream, dd.path("r"), dd.checkpoint, once=True))
-        finish(kafka.offset_ledger(stream, led.path("l"), led.checkpoint, once=True))
+        finish(kafka.offset_ledger(stream, led.path("l"), led.path("v"), led.checkpoint, once=True))
         finish(kafka.resumable_ingest(stream, starts, "g", ing.path("v"), ing.path("c"),
                                       ing.checkpoint, once=True))
     ids = sorted((r.partition, r.offset) for r in spark.read.parquet(dd.path("r")).collect())

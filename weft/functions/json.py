@@ -16,6 +16,13 @@ PEOPLE_TEXT_SCHEMA = T.StructType([
     T.StructField("age", T.StringType()),
     T.StructField("nation", T.StringType()),
 ])
+# Text of any kind of id and age; names and nations keep their JSON type.
+PEOPLE_TYPED_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("name", T.VariantType()),
+    T.StructField("age", T.StringType()),
+    T.StructField("nation", T.VariantType()),
+])
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -38,5 +45,15 @@ def integer_id(text: Column) -> Column:
 
 def numeric_age(text: Column) -> Column:
     """A JSON number or a numeric string, as BIGINT; anything else is NULL."""
+    return number(text).try_cast("bigint")
+
+
+def number(text: Column) -> Column:
+    """A JSON number or a numeric string as a decimal; anything else is NULL."""
     text = F.trim(text)
-    return F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))
+
+
+def string_only(value: Column) -> Column:
+    """The text of a JSON string; NULL for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -24,3 +24,14 @@ def tokens(line: Column) -> Column:
 def utf8_text(value: Column) -> Column:
     """Decode bytes as UTF-8, replacing invalid sequences with U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
+
+
+def escape_line(text: Column) -> Column:
+    """Text on one line: a line feed becomes ``\\n`` and a backslash is doubled."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_line(line: Column) -> Column:
+    """The text that ``escape_line`` was given."""
+    pieces = F.split(line, r"\\\\", -1)
+    return F.array_join(F.transform(pieces, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")

@@ -15,15 +15,18 @@ def load_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, int,
 
     ``fields`` lists (name, zero-based index, Spark type). With
     ``on_error="fail"`` a missing field or a bad number fails the job, as a
-    strict parser should; with ``on_error="drop"`` such lines are skipped.
+    strict parser should; with ``on_error="drop"`` such lines are skipped; with
+    ``on_error="null"`` the fields are NULL and the line stays beside them.
     """
-    if on_error not in ("fail", "drop"):
-        raise ValueError("on_error must be 'fail' or 'drop'")
+    if on_error not in ("fail", "drop", "null"):
+        raise ValueError("on_error must be 'fail', 'drop' or 'null'")
     parts = F.split(F.col(column), re.escape(sep), -1)
     if on_error == "fail":
         cols = [parts[i].cast(t).alias(name) for name, i, t in fields]
         return lines.select(*cols)
     cols = [F.get(parts, i).try_cast(t).alias(name) for name, i, t in fields]
+    if on_error == "null":
+        return lines.select(column, *cols)
     picked = lines.select(*cols)
     complete = F.lit(True)
     for name, _, _ in fields:

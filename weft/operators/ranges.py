@@ -6,9 +6,10 @@ points x ranges. Here the ranges are first cut at every range boundary into
 distributed index. Everything else is an equi-join:
 
 * a range covers a contiguous run of elementary intervals. To find the best
-  range of every interval, the run is cut into aligned power-of-two blocks, so
-  nested ranges cost a few rows each; where every covering range counts, the
-  index range is exploded and the rows are the true overlap depth;
+  range of every interval, or to add ranges up, the run is cut into aligned
+  power-of-two blocks, so nested ranges cost a few rows each; where every
+  covering range is returned, the index range is exploded and the rows are the
+  true overlap depth;
 * a point is matched to the single disjoint interval holding it through a
   bucket key: values below 2**32 use ``x >> 16``, larger values ``x >> 47``.
   A set of disjoint intervals therefore explodes into at most
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,6 +207,17 @@ class RangeSet:
         return self.indexed_ranges().withColumn(
             "i", F.explode(F.sequence("i0", "i1"))).drop("i0", "i1")
 
+    @cached_property
+    def levels(self) -> int:
+        """Sizes of block that the elementary intervals need."""
+        return self.boundaries.count().bit_length()
+
+    def blocks(self) -> DataFrame:
+        """The ranges, one row per ``block`` of elementary intervals that a
+        range is made of: about two for every doubling of their number."""
+        return self.indexed_ranges().withColumn(
+            "block", F.explode(aligned_blocks(F.col("i0"), F.col("i1"), self.levels))).drop("i0", "i1")
+
     def winners(self, priority: Sequence[Column], payload: Sequence[str]) -> DataFrame:
         """Disjoint (lo, hi, payload...) intervals labelled by the covering
         range that is smallest in ``priority``; uncovered space is absent.
@@ -213,13 +226,12 @@ class RangeSet:
         choice is made with ``min`` over a struct, which combines map-side.
         """
         keys = [p.alias(f"_weft_k{n}") for n, p in enumerate(priority)]
-        levels = self.boundaries.count().bit_length()
-        by_block = (self.indexed_ranges()
-                    .select(F.explode(aligned_blocks(F.col("i0"), F.col("i1"), levels)).alias("_weft_block"),
+        by_block = (self.blocks()
+                    .select(F.col("block").alias("_weft_block"),
                             F.struct(*keys, *[F.col(p) for p in payload]).alias("_weft_best"))
                     .groupBy("_weft_block").agg(F.min("_weft_best").alias("_weft_best")))
         cells = self.elementary()
-        best = (cells.select("i", F.explode(enclosing_blocks(F.col("i"), levels)).alias("_weft_block"))
+        best = (cells.select("i", F.explode(enclosing_blocks(F.col("i"), self.levels)).alias("_weft_block"))
                 .join(by_block, "_weft_block")
                 .groupBy("i").agg(F.min("_weft_best").alias("_weft_best")))
         return (best.join(cells, "i")

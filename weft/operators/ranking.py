@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from .ordering import ordered_index
 
 
+# Spark cuts a group before the shuffle only up to this many rows
+# (spark.sql.optimizer.windowGroupLimitThreshold).
+EARLY_CUT = 1000
+
+
 def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                   name: str = "sub_rk") -> DataFrame:
     """Number every row of each group 1, 2, ... in ``order`` (a total order).
@@ -26,10 +31,13 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
     ``row_number() <= n`` is planned as a partial per-group limit before the
     shuffle and a final one after it, so at most n rows per group leave each
-    map task, however large the group.
+    map task, however large the group. For a larger ``n`` the group is ranked
+    over many tasks and cut afterwards.
     """
     if n < 1:
         raise ValueError("n must be positive")
+    if n > EARLY_CUT:
+        return rank_in_group(df, group, order, name).where(F.col(name) <= n)
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(name, F.row_number().over(w))
             .where(F.col(name) <= n))

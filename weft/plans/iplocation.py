@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import ipv4
 from ..operators.joins import row_count_at_most
 from ..operators.ordering import ordered_index
-from ..operators.ranges import RangeSet, lookup
+from ..operators.ranges import RangeSet, enclosing_blocks, lookup
 from ..operators.ranking import top_k
 from ..session import run_dir, shared_root
 from ..sources import jdbc
@@ -28,6 +28,7 @@ from ..sources.tables import read_table
 
 # Label of addresses covered by no rule: "unknown".
 UNKNOWN = "未知"
+MAX_ADDRESS = (1 << 32) - 1
 
 # Largest number of disjoint intervals shipped to every task by the SQL
 # function; beyond it the join-based lookup has to be used.
@@ -113,21 +114,43 @@ def range_join_hits(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Hits per province of the inner join points x rules on
     start <= ip_num <= end, repeats on both sides included.
 
-    Points are counted per elementary interval and rule lines per
-    (interval, province); the two small tables are multiplied, so the
-    point-rule pairs are never materialized.
+    Points are counted per elementary interval and then per block of
+    intervals, rule lines per (block, province); the two small tables are
+    multiplied, so the point-rule pairs are never materialized and nested
+    rules cost a few rows each.
     """
     ranges = RangeSet(rules.groupBy("start_num", "end_num", "province")
                       .agg(F.count(F.lit(1)).alias("lines")))
-    depth = (ranges.coverage().groupBy("i", "province")
-             .agg(F.sum("lines").alias("lines"))).checkpoint(eager=True)
-    covered = ranges.elementary().join(depth.select("i").distinct(), "i")
-    per_interval = (lookup(points, "ip_num", covered, ["i"], how="inner")
+    lines = ranges.blocks().groupBy("block", "province").agg(F.sum("lines").alias("lines"))
+    per_interval = (lookup(points, "ip_num", ranges.elementary(), ["i"], how="inner")
                     .groupBy("i").agg(F.count(F.lit(1)).alias("hits")))
-    return (per_interval.join(depth, "i")
+    per_block = (per_interval.select("hits", F.explode(enclosing_blocks(F.col("i"), ranges.levels)).alias("block"))
+                 .groupBy("block").agg(F.sum("hits").alias("hits")))
+    return (per_block.join(lines, "block")
             .groupBy("province").agg(F.sum(F.col("hits") * F.col("lines")).alias("counts")))
 
 
+def gap_hits(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every maximal run of IPv4 numbers that no rule covers, with the points
+    in it and their distinct numbers (0 for a gap without points).
+
+    A background range over all addresses wins only where no rule does, and
+    every edge between two such places belongs to a rule.
+    """
+    shared_root(rules.sparkSession)
+    covered = rules.select("start_num", "end_num", F.lit(False).alias("gap")).distinct()
+    everything = rules.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("start_num"), F.lit(MAX_ADDRESS).alias("end_num"), F.lit(True).alias("gap"))
+    gaps = (RangeSet(covered.unionByName(everything)).winners([F.col("gap")], ["gap"])
+            .where("gap").select("lo", "hi").checkpoint())
+    per_address = (lookup(points, "ip_num", gaps, ["lo"], how="inner")
+                   .groupBy("lo", "ip_num").agg(F.count(F.lit(1)).alias("hits")))
+    found = per_address.groupBy("lo").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("ips"))
+    return gaps.join(found, "lo", "left").select(
+        F.col("lo").alias("gap_start"), F.col("hi").alias("gap_end"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("hits", "ips")])
+
+
 def rule_overlaps(rules: DataFrame) -> DataFrame:
     """Every unordered pair of distinct rules whose ranges overlap, the first
     in (start, end, province) order on the left.
@@ -256,6 +279,11 @@ def province_hits_range_join_job(spark: SparkSession, root: str) -> DataFrame:
     return range_join_hits(_points(spark, root), _rules(spark, root))
 
 
+def ip_gap_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """The address ranges missing from the rule table and the hits lost in them."""
+    return gap_hits(_points(spark, root), _rules(spark, root))
+
+
 def ip_rule_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of distinct valid rules whose ranges overlap."""
     return rule_overlaps(_rules(spark, root))

@@ -73,3 +73,27 @@ FROM g GROUP BY province, run"""
 RANGE_JOIN_ROWS_SQL = _PARSED + """
 SELECT a.ip, a.ip_num, r.start_num, r.end_num, r.province
 FROM a JOIN r ON a.ip_num BETWEEN r.start_num AND r.end_num"""
+
+GAP_HITS_SQL = _PARSED + """, e AS (
+  SELECT start_num, coalesce(max(end_num) OVER (
+           ORDER BY start_num, end_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS seen
+  FROM (SELECT start_num, end_num FROM r UNION ALL SELECT 4294967296, 4294967296)
+),
+g AS (
+  SELECT seen + 1 AS gap_start, least(start_num, 4294967296) - 1 AS gap_end
+  FROM e WHERE start_num > seen + 1 AND seen < 4294967295
+)
+SELECT gap_start, gap_end, count(a.ip_num) AS hits, count(DISTINCT a.ip_num) AS ips
+FROM g LEFT JOIN a ON a.ip_num BETWEEN gap_start AND gap_end GROUP BY ALL"""
+
+SESSIONS_SQL = _PARSED + """, t AS (
+  SELECT f[2] AS ip, try_strptime(f[1][1:14], '%Y%m%d%H%M%S') + to_microseconds(TRY_CAST(f[1][15:20] AS BIGINT)) AS moment
+  FROM (SELECT string_split(line, '|') AS f FROM access_log) WHERE regexp_full_match(f[1], '[0-9]{23}')
+),
+q AS (SELECT ip_num, moment FROM t JOIN (SELECT DISTINCT ip, ip_num FROM a) USING (ip) WHERE moment IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER (PARTITION BY ip_num ORDER BY moment) <= INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS opens FROM q
+),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY ip_num ORDER BY moment RANGE UNBOUNDED PRECEDING) AS session FROM s)
+SELECT ip_num, min(moment) AS session_start, max(moment) AS session_end, count(*) AS hits FROM n GROUP BY ip_num, session"""

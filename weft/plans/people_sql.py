@@ -50,3 +50,11 @@ JSON_PEOPLE_AGE_SQL = _JSON_PEOPLE + "SELECT id, name, age, nation FROM j WHERE
 
 JSON_MERGE_JOIN_SQL = _JSON_PEOPLE + """
 SELECT p.id, p.name, p.age, j.age AS json_age FROM people p JOIN j ON p.id = j.id"""
+
+RECONCILED_SQL = _JSON_PEOPLE + """
+SELECT coalesce(p.id, j.id) AS id,
+       CASE WHEN count(j.id) = 0 THEN 'missing' WHEN count(p.id) = 0 THEN 'extra'
+            WHEN bool_or((p.name, p.age, p.nation) IS NOT DISTINCT FROM (j.name, j.age, j.nation)) THEN 'same'
+            ELSE 'changed' END AS status,
+       count(j.id) AS export_lines
+FROM people p FULL JOIN (SELECT * FROM j WHERE id IS NOT NULL) j ON p.id = j.id GROUP BY 1"""

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import urls
+from ..functions.text import escape_line, unescape_line
 from ..operators.ordering import dense_rank_by_value, ordered_index, rank_by_value
 from ..operators.ranking import nest_ranked, rank_in_group, top_k, top_n_per_group
 from ..operators.totals import merge_counts
 from ..session import run_dir
-from ..sources.files import materialize, tuple_text, write_by_group, write_text_lines
+from ..sources.files import materialize, read_text, tuple_text, write_by_group, write_text_lines
 from ..sources.tables import read_table
 
 DEFAULT_SUBJECTS = ("bigdata", "javaee", "php")
@@ -80,6 +81,19 @@ def ranking_report(counts: DataFrame, n: int = 10) -> DataFrame:
                          F.col("sub_rk").cast("int"), F.col("g_rk").cast("int"))
 
 
+def daily_ranking(visits: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` teachers per UTC day and subject, with their place on the day
+    before (which may lie beyond ``n``) and the places they moved up."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int"))
+    counts = (visits.groupBy(day.alias("day"), "subject", "teacher")
+              .agg(F.count(F.lit(1)).alias("counts")))
+    ranked = rank_in_group(counts, ["day", "subject"], by_count(), "sub_rk")
+    before = ranked.select(F.date_add("day", 1).alias("day"), "subject", "teacher",
+                           F.col("sub_rk").alias("previous_rk"))
+    return (ranked.where(F.col("sub_rk") <= n).join(before, ["day", "subject", "teacher"], "left")
+            .withColumn("moved", F.col("previous_rk") - F.col("sub_rk")))
+
+
 # ------------------------------------------------------------------- jobs
 
 def _visits(spark: SparkSession, root: str, columns=VISIT_COLUMNS) -> DataFrame:
@@ -195,6 +209,23 @@ def teacher_ranking_report(spark: SparkSession, root: str, n: int = 10) -> DataF
     return ranking_report(_counts(spark, root), n)
 
 
+def teacher_daily_ranking_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Each day's top ``n`` teachers per subject and how they moved since the day before."""
+    return daily_ranking(_visits(spark, root), n)
+
+
+def teacher_count_text_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Visits per teacher, written as '(teacher,counts)' lines in count order and
+    read back from those files. Line feeds and backslashes are written escaped."""
+    path = os.path.join(out or run_dir(spark, "teacher-text"), "text")
+    counts = teacher_counts(spark, root).withColumn("escaped", escape_line(F.col("teacher")))
+    write_text_lines(counts.orderBy(*by_count()), path, tuple_text("escaped", "counts"))
+    pair = r"(?s)^\((.*),([0-9]+)\)\z"
+    return read_text(spark, path).select(
+        unescape_line(F.regexp_extract("value", pair, 1)).alias("teacher"),
+        F.regexp_extract("value", pair, 2).cast("bigint").alias("counts"))
+
+
 def favorite_teacher_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Visits per teacher, written as '(teacher,counts)' lines from most to
     least visited; returns the counts."""

@@ -57,3 +57,11 @@ QUALIFY pos <= 10"""
 LISTED_TOP_SQL = _VISITS + """
 SELECT subject, teacher, counts, CAST(sub_rk AS INTEGER) AS sub_rk
 FROM r WHERE sub_rk <= 3 AND subject IN ('bigdata', 'javaee', 'php')"""
+
+DAILY_RANKING_SQL = _VISITS + """, d AS (
+  SELECT CAST(logged_at AS DATE) AS day, subject, teacher, count(*) AS counts FROM v GROUP BY ALL
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY day, subject ORDER BY counts DESC, teacher) AS sub_rk FROM d)
+SELECT k.day, k.subject, k.teacher, k.counts, k.sub_rk, b.sub_rk AS previous_rk, b.sub_rk - k.sub_rk AS moved
+FROM k LEFT JOIN k b ON b.day + 1 = k.day AND b.subject = k.subject AND b.teacher = k.teacher
+WHERE k.sub_rk <= 10"""

@@ -18,7 +18,7 @@ from ..operators.ranking import top_k
 from ..operators.sketches import approx_distinct, heavy_hitters
 from ..operators.totals import merge_counts, read_totals
 from ..session import run_dir
-from ..sources.files import materialize, tuple_text, write_text_lines
+from ..sources.files import materialize, read_text, tuple_text, write_text_lines
 from ..sources.tables import read_table
 
 
@@ -57,6 +57,18 @@ def _corpus_words(spark: SparkSession, root: str) -> DataFrame:
     return words(distinct_lines(read_table(spark, root, "corpus_lines")))
 
 
+def file_word_index(lines: DataFrame) -> DataFrame:
+    """Per (file_name, word) of ``lines`` (file_name, value): occurrences, the
+    number of files with the word, and a weight that is 0 for a word in every
+    file and grows as fewer files have it."""
+    counts = (lines.select("file_name", F.explode(tokens(F.col("value"))).alias("word"))
+              .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("counts")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file_name")).first()[0]
+    weight = F.col("counts") * F.log((F.lit(total) + 1) / (F.col("files") + 1))
+    return counts.join(spread, "word").select("file_name", "word", "counts", "files", weight.alias("weight"))
+
+
 # ------------------------------------------------------------------- jobs
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +90,13 @@ def word_count_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return counts
 
 
+def index_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write the word index of the text files below ``path``, where the folder
+    ``file_name=<name>`` holds the lines of one file."""
+    lines = read_text(spark, path, "value string, file_name string")
+    return materialize(file_word_index(lines), os.path.join(out, "index"))
+
+
 def word_count_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, ties by word, with their position."""
     top = top_k(word_counts(spark, root), by_count(), k, "pos")

@@ -29,3 +29,8 @@ SELECT (SELECT count(DISTINCT file_name) FROM l) AS files,
        (SELECT count(*) FROM w) AS tokens,
        (SELECT count(*) FROM c) AS distinct_words,
        (SELECT count(*) FROM w WHERE word = '') AS empty_tokens"""
+
+FILE_INDEX_SQL = _TOKENS + """, i AS (SELECT file_name, word, count(*) AS counts FROM w GROUP BY ALL)
+SELECT file_name, word, counts, count(*) OVER (PARTITION BY word) AS files,
+       counts * ln(((SELECT count(DISTINCT file_name) FROM l) + 1) / (files + 1)) AS weight
+FROM i"""

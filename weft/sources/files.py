@@ -35,9 +35,11 @@ def write_text_lines(df: DataFrame, path: str, line, mode: str = "errorifexists"
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder (column ``value``)."""
-    return spark.read.text(path)
+def read_text(spark: SparkSession, path: str, schema: str = "value string") -> DataFrame:
+    """One row per line of a text file or folder (column ``value``). Only a
+    line feed ends a line. ``schema`` may add columns that folder names hold,
+    as in ``file_name=a.txt``."""
+    return spark.read.schema(schema).option("lineSep", "\n").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

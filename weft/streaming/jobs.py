@@ -163,8 +163,8 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 def kafka_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The offset range each micro-batch consumed from each partition."""
     loc = Locations.fresh(spark, "ledger")
-    finish(kafka.offset_ledger(_records(spark, root), loc.path("ledger"), loc.checkpoint,
-                               once=True))
+    finish(kafka.offset_ledger(_records(spark, root), loc.path("ledger"), loc.path("values"),
+                               loc.checkpoint, once=True))
     return read_batches(spark, loc.path("ledger"), kafka.LEDGER_SCHEMA).select(
         "batch_id", "topic", "partition", "from_offset", "until_offset")
 
@@ -177,9 +177,7 @@ def kafka_resumable_ingest(spark: SparkSession, root: str, group: str = DEFAULT_
     records = _records(spark, root).where(F.col("topic").isin(list(topics)))
     finish(kafka.resumable_ingest(records, starts, group, loc.path("values"),
                                   loc.path("commits"), loc.checkpoint, once=True))
-    return read_batches(spark, loc.path("values"),
-                        "topic string, partition int, offset bigint, value string, "
-                        "batch_id bigint").select("topic", "partition", "offset", "value")
+    return read_batches(spark, loc.path("values"), kafka.VALUES_SCHEMA).select("topic", "partition", "offset", "value")
 
 
 def kafka_publish_lines(spark: SparkSession, root: str, topic: str = "wordlines") -> DataFrame:

@@ -6,18 +6,21 @@ stream with Kafka's columns works the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import utf8_text
 from ..operators.joins import bounded_broadcast
-from ..plans.kafka import RECORD_KEY
-from .common import BATCH, read_batches, start, unique_by, write_batch
+from ..plans.kafka import RECORD_KEY, start_positions
+from .common import BATCH, finish, read_batches, start, unique_by, write_batch
 
 
 LEDGER_SCHEMA = ("topic string, partition int, from_offset bigint, until_offset bigint, "
                  "batch_id bigint")
+VALUES_SCHEMA = "topic string, partition int, offset bigint, value string, batch_id bigint"
+COMMITS_SCHEMA = ("group_id string, topic string, partition int, until_offset bigint, "
+                  "committed_at timestamp, batch_id bigint")
 
 
 def decoded_values(records: DataFrame) -> DataFrame:
@@ -42,31 +45,38 @@ def dedup_stream(records: DataFrame, table: str, checkpoint: str, once: bool = F
     return start(deduplicated(records).writeStream.foreachBatch(each), checkpoint, once, interval)
 
 
-def offset_ledger(records: DataFrame, ledger: str, checkpoint: str, once: bool = False,
+def offset_ledger(records: DataFrame, ledger: str, values: str, checkpoint: str, once: bool = False,
                   interval: str = "5 seconds") -> StreamingQuery:
-    """Per batch and (topic, partition): the consumed offset range, written
-    with the batch. ``until_offset`` is one past the last offset received;
+    """Decoded values to ``values`` and, with each batch of them, the offset
+    range consumed per (topic, partition) to ``ledger``. ``until_offset`` is one past the last offset received;
     ``from_offset`` is where the partition's previous range ended (its first
     offset received when it has none), so ranges are contiguous and an
     offset gap at a batch boundary stays inside a range, as with Kafka's own
     consumer positions. The previous ends are read from the ledger itself,
     restricted to earlier batches, so a replayed batch writes the same rows.
     """
-    ids = deduplicated(records.select(*RECORD_KEY))
+    decoded = deduplicated(decoded_values(records))
 
     def each(batch, batch_id):
+        batch.persist()
+        try:
+            write_batch(batch, values, batch_id)
+            write_batch(consumed_ranges(batch, batch_id), ledger, batch_id)
+        finally:
+            batch.unpersist()
+
+    def consumed_ranges(batch, batch_id):
         spark = batch.sparkSession
         ranges = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("until_offset"))
         previous = read_batches(spark, ledger, LEDGER_SCHEMA).where(F.col(BATCH) < batch_id)
         ends = previous.groupBy("topic", "partition").agg(F.max("until_offset").alias("prev_until"))
-        rows = ranges.join(ends, ["topic", "partition"], "left").select(
+        return ranges.join(ends, ["topic", "partition"], "left").select(
             "topic", "partition",
             F.coalesce(F.col("prev_until"), F.col("first_offset")).alias("from_offset"),
             "until_offset")
-        write_batch(rows, ledger, batch_id)
 
-    return start(ids.writeStream.foreachBatch(each), checkpoint, once, interval)
+    return start(decoded.writeStream.foreachBatch(each), checkpoint, once, interval)
 
 
 def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values: str,
@@ -77,7 +87,8 @@ def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values:
     ``starts`` holds (topic, partition, start); partitions without a row are
     read from their first record. After a batch's values are written, the
     next offset of every partition it touched is written to ``commits`` for
-    ``group``. Replaying a batch rewrites the same rows.
+    ``group``, in the form that ``start_positions`` reads. Replaying a batch
+    rewrites the same rows.
     """
     positions = bounded_broadcast(starts.select(
         F.col("topic").alias("_weft_t"), F.col("partition").alias("_weft_p"), "start"))
@@ -91,9 +102,32 @@ def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values:
         try:
             write_batch(batch, values, batch_id)
             positions_now = batch.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("until_offset")).withColumn("group_id", F.lit(group))
+                (F.max("offset") + 1).alias("until_offset")).select(
+                F.lit(group).alias("group_id"), "*", F.current_timestamp().alias("committed_at"))
             write_batch(positions_now, commits, batch_id)
         finally:
             batch.unpersist()
 
     return start(decoded.writeStream.foreachBatch(each), checkpoint, once, interval)
+
+
+def ingest_run(records: DataFrame, folder: str, run: int, group: str) -> None:
+    """Append what ``records`` holds beyond the positions saved in ``folder``.
+
+    Each run has its own checkpoint and its own partition of the values, so
+    the saved positions are all that it knows of the runs before.
+    """
+    saved = start_positions(read_batches(records.sparkSession, f"{folder}/commits", COMMITS_SCHEMA), group)
+    finish(resumable_ingest(records, saved.checkpoint(), group, f"{folder}/values/run={run}", f"{folder}/commits/run={run}",
+                            f"{folder}/checkpoints/{run}", once=True))
+
+
+def ingested_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and (topic, partition) with new records: where the run started,
+    where it ended and the rows it added."""
+    values = read_batches(spark, f"{folder}/values", f"run int, {VALUES_SCHEMA}")
+    added = values.groupBy("run", "topic", "partition").agg(
+        F.min("offset").alias("first"), (F.max("offset") + 1).alias("until_offset"), F.count(F.lit(1)).alias("messages"))
+    saved = F.lag("until_offset").over(Window.partitionBy("topic", "partition").orderBy("run"))
+    return added.select("run", "topic", "partition", F.coalesce(saved, "first").alias("from_offset"),
+                        "until_offset", "messages")
