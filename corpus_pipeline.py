@@ -21,8 +21,11 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on the labelled ones, takes for good text."""
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    """Documents that the quality classifier takes for good text.
+
+    It is fitted on labelled documents of the whole corpus: earlier stages leave too few poor ones to learn from.
+    """
+    model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return score(docs, model, name="_quality").where("_quality >= 0.5").select(*docs.columns)
 
 
