@@ -4,7 +4,8 @@ Counts of words and word pairs over the whole corpus are quantised to powers
 of two. A pair seen about 2**q times is entered in the filter under the levels
 0 to q, so probing level after level recovers its count from a few bits. The
 filter is built in blocks by the tasks and broadcast; a text's probability
-mixes pair and word frequencies read back from it.
+mixes pair and word frequencies read back from it. Rare pairs and words that a
+full filter leaves out are looked up in the table of counts by a join.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from .texts import WordIds, chunks, in_fold, spaced_words, text_bytes, window_ha
 END = b"\n"
 BLOCK_BITS, ENTRY_BITS, PROBES = 1 << 18, 12, 4
 # Size that the broadcast filter never exceeds. Once the corpus has more pairs
-# than fit, the rarest are left to the word frequencies.
+# than fit, the rarest are looked up by the join.
 MAX_FILTER_BYTES = 64 << 20
 # Words whose exact counts travel with the filter; those of all others are joined.
 FREQUENT_WORDS = 100_000
@@ -68,6 +69,7 @@ class FrequencyFilter:
     """Quantised counts of n-grams in blocks of bits."""
 
     bits: np.ndarray  # bytes, BLOCK_BITS / 8 for each block
+    least: dict[int, int]  # lowest level entered, for words (1) and pairs (2)
 
     @staticmethod
     def mixed(grams: np.ndarray, level: int) -> np.ndarray:
@@ -98,18 +100,18 @@ class FrequencyFilter:
             level += 1
         return out
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
+    def counts(self, grams: np.ndarray, words: int) -> np.ndarray:
         """Middle of the range of counts that the levels stand for; 0 if absent."""
         levels = self.levels(grams)
-        return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
+        return np.where(levels > self.least[words], 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
 
 
 def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> FrequencyFilter:
-    """Filter of all words, and of the pairs seen twice or more, from (words, gram, n)."""
+    """Filter of the words and pairs in (words, gram, n), without the rarest if there are too many."""
     level = F.floor(F.log2("n")).cast("int")
-    entries = grams.where("words = 1 OR n > 1").select("words", "gram", level.alias("level"))
+    entries = grams.select("words", "gram", level.alias("level"))
     sizes = entries.groupBy("words", "level").agg(F.count(F.lit(1)).alias("grams")).collect()  # one row for a level
-    least = {1: 0, 2: 1}
+    least = {1: 0, 2: 0}
 
     def needed() -> int:
         return sum(r.grams * (r.level + 1) for r in sizes if r.level >= least[r.words]) * ENTRY_BITS
@@ -118,7 +120,7 @@ def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Frequen
         least[1 if least[2] > least[1] + 4 else 2] += 1
     blocks = -(-needed() // BLOCK_BITS)
     if not blocks:
-        return FrequencyFilter(np.zeros(0, np.uint8))
+        return FrequencyFilter(np.zeros(0, np.uint8), least)
 
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(BLOCK_BITS, bool)
@@ -137,7 +139,19 @@ def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Frequen
     bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
     for row in filled.toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return FrequencyFilter(bits.ravel())
+    return FrequencyFilter(bits.ravel(), least)
+
+
+def pair_chance(pairs, before, single, whole: float, least, where):
+    """Probability of a word seen ``single`` times after one seen ``before`` times, together ``pairs`` times."""
+    share = least(pairs / where(before > 1, before, 1.0), 1.0)
+    return PAIR_WEIGHT * share + where(before > 0, 1 - PAIR_WEIGHT, 1.0) * (single + 1.0) / whole
+
+
+def looked_up(asked: DataFrame, grams: DataFrame, key: str, count: str) -> DataFrame:
+    """``asked`` with the count of the gram in column ``key``, rounded as in the filter; 0 if never seen."""
+    found = grams.select(F.col("gram").alias(key), (1.5 * F.pow(F.lit(2.0), F.floor(F.log2("n"))) - 0.5).alias("found"))
+    return asked.drop(count).join(found, key, "left").withColumn(count, F.coalesce("found", F.lit(0.0))).drop("found")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -151,7 +165,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
     """
     spark = docs.sparkSession
     path = run_dir(spark, "language-model")
-    gram_counts(training).where("words = 1 OR n > 1").write.parquet(f"{path}/grams")
+    gram_counts(training).write.parquet(f"{path}/grams")
     grams = spark.read.parquet(f"{path}/grams")
     words = grams.where("words = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -159,7 +173,12 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
     top = words.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).toArrow()
     frequent, exact = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(frequent)
-    model = spark.sparkContext.broadcast((frequent[order], exact[order], build_filter(grams, max_filter_bytes)))
+    held = build_filter(grams, max_filter_bytes)
+    all_words, all_pairs = held.least[1] == 0, held.least[2] == 0
+    model = spark.sparkContext.broadcast((frequent[order], exact[order], held))
+
+    def ends(chosen: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        return pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, firsts, dtype=np.int64))]), pa.int32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, held = model.value
@@ -173,31 +192,56 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
                 place = np.minimum(np.searchsorted(known, unique), max(0, len(known) - 1))
                 found = known[place] == unique if len(known) else np.zeros(len(unique), bool)
                 logs = np.where(found, np.log10(counts[place] + 1.0), 0.0) if len(known) else np.zeros(len(unique))
-                single = held.counts(unique)[at]
-                before = np.concatenate([[held.counts(np.array([ids[END]], np.uint64))[0]], single[:-1]])
-                pairs = held.counts(pair_ids(tokens, ids[END]))
-                share = np.minimum(1.0, pairs / np.maximum(before, 1.0))
-                chance = PAIR_WEIGHT * share + (1 - PAIR_WEIGHT * (before > 0)) * (single + 1.0) / whole
+                single = held.counts(unique, 1)[at]
+                first = np.concatenate([np.array([ids[END]], np.uint64), tokens[:-1]])
+                before = np.concatenate([held.counts(first[:1], 1), single[:-1]])
+                grams = pair_ids(tokens, ids[END])
+                pairs = held.counts(grams, 2)
+                chance = np.log10(pair_chance(pairs, before, single, whole, np.minimum, np.where))
+                # A pair with a word never seen was not seen either.
+                left = (pairs == 0) & (not all_pairs) & ((before > 0) & (single > 0) if all_words else True)
+                asked = pa.StructArray.from_arrays(
+                    [pa.array(grams[left].view(np.int64)), pa.array(before[left]), pa.array(single[left]),
+                     pa.array(first[left].view(np.int64), mask=before[left] > 0),
+                     pa.array(tokens[left].view(np.int64), mask=single[left] > 0)],
+                    names=["pair", "before", "single", "first", "second"])
                 rare = ~found[at]
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, firsts, dtype=np.int64))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(sizes, pa.int64()),
                      pa.array(np.add.reduceat(~rare, firsts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(logs[at], firsts)), pa.array(np.add.reduceat(np.log10(chance), firsts)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "n_frequent", "logs", "score", "rare"])
+                     pa.array(np.add.reduceat(logs[at], firsts)),
+                     pa.array(np.add.reduceat(np.where(left, 0.0, chance), firsts)),
+                     pa.ListArray.from_arrays(ends(rare, firsts), pa.array(tokens[rare].view(np.int64))),
+                     pa.ListArray.from_arrays(ends(left, firsts), asked)],
+                    names=["doc_id", "n_tokens", "n_frequent", "logs", "held_score", "rare", "asked"])
 
     docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, logs double, score double, rare array<long>").withColumn(
+        run, "doc_id long, n_tokens long, n_frequent long, logs double, held_score double, rare array<long>, "
+             "asked array<struct<pair:long,before:double,single:double,first:long,second:long>>").withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
     rest = scored.select("row", F.explode("rare").alias("gram")).join(words, "gram").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("n_rare"))
+    if all_pairs:
+        scored = scored.withColumn("asked_score", F.lit(0.0))
+    else:
+        left_out = grams.where(f"n < IF(words = 1, {2 ** held.least[1]}, {2 ** held.least[2]})")
+        asked = scored.select("row", F.inline("asked"))
+        if all_words:
+            asked = asked.drop("first", "second")
+        else:
+            for key, count in (("first", "before"), ("second", "single")):
+                asked = asked.where(F.col(key).isNull()).unionByName(
+                    looked_up(asked.where(F.col(key).isNotNull()), left_out.where("words = 1"), key, count))
+        chance = pair_chance(F.col("pairs"), F.col("before"), F.col("single"), whole,
+                             lambda a, b: F.least(a, F.lit(b)), lambda c, a, b: F.when(c, a).otherwise(b))
+        scored = scored.join(looked_up(asked, left_out.where("words = 2"), "pair", "pairs").groupBy("row").agg(
+            F.sum(F.log10(chance)).alias("asked_score")), "row", "left")
     return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(whole)).alias("base_score"),
-        "score")
+        (F.col("held_score") + F.coalesce("asked_score", F.lit(0.0))).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
