@@ -24,6 +24,20 @@ def test_main_text(pages):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+STORY = "".join(f"<p>Part {i} of the story, which goes on, as stories do, for a good while. Then it ends.</p>" for i in range(6))
+
+
+@pytest.mark.parametrize("page, count", [
+    (f"<article>{STORY}</article><article><h2>Next</h2>{STORY}</article>", 13),
+    (f"<article>{STORY}</article><article><p>A short end, with a comma.</p></article>", 7),
+    (f"<div><h1>Title</h1>{STORY}</div><article><h3>Teaser</h3><span>Read more</span></article>", 7),
+    (f"<main><article><h3>Teaser</h3></article><div><h1>Title</h1>{STORY}</div></main>", 7),
+    (f"<div><div>{STORY}</div><div><h2>More</h2>{STORY}</div></div><div><b>Imprint</b></div>", 13)])
+def test_tag_paths_choose_the_parts(page, count):
+    got = main_text.main_blocks(f"<html><body>{page}</body></html>")
+    assert len(got) == count and not {"Teaser", "TeaserRead more", "Read more", "Imprint"} & set(got)
+
+
 def test_archives_are_a_round_trip(pages, tmp_dir):
     written = archives.write_archives(archives.page_records(pages), f"{tmp_dir}/web")
     rows = archives.read_archives(written, f"{tmp_dir}/web").collect()

@@ -3,8 +3,8 @@
 Text length and punctuation are summed for every path of tags from the root to
 a text. Paths of running prose have long, punctuated texts; paths of menus and
 notices have many short ones. The ratios are smoothed along the page, fused,
-and compared with a threshold that follows the page itself. The element around
-the chosen texts is the article, of which everything but the furniture is kept.
+and compared with a threshold that follows the page itself. The elements around
+the chosen texts are the article, of which everything but the furniture is kept.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ _ENDS_P = frozenset((
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "menu nav ol p pre section table ul").split())
 _ROOTS = frozenset(("article", "main"))
+# Elements too small to be a part of the page by themselves.
+_PIECES = _INLINE | frozenset(
+    "p li ul ol dl dt dd table thead tbody tfoot tr td th blockquote pre figure figcaption header h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -134,7 +137,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
 
 
 def path_scores(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """Fused and smoothed ratio of text and punctuation of every block's tag path."""
+    """Fused ratio of text and punctuation of every block's tag path, lowered where its neighbours have less."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for b in blocks:
         path = elements[b.element].path
@@ -143,7 +146,16 @@ def path_scores(elements: list[Element], blocks: list[Block]) -> list[float]:
         count[path] += 1
     raw = [length[p] / count[p] * (1 + marks[p] / count[p]) for p in (elements[b.element].path for b in blocks)]
     padded = [raw[0], *raw, raw[-1]]
-    return [(padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 for i in range(len(raw))]
+    return [min(padded[i + 1], (padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4) for i in range(len(raw))]
+
+
+def part_of(elements: list[Element], block: Block) -> int:
+    """The innermost <article> or <main> around a block; without one, the innermost element that holds whole blocks."""
+    around = [block.element]
+    while around[-1] > 0:
+        around.append(elements[around[-1]].parent)
+    return next((e for e in around if elements[e].tag in _ROOTS),
+                next((e for e in around if elements[e].tag not in _PIECES), 0))
 
 
 def main_blocks(page: str) -> list[str]:
@@ -154,27 +166,9 @@ def main_blocks(page: str) -> list[str]:
         return []
     scores = path_scores(elements, blocks)
     mean = sum(scores) / len(scores)
-    chosen = [(b, s) for b, s in zip(blocks, scores) if s >= mean / 2]
-    weight: dict[int, float] = defaultdict(float)
-    for b, s in chosen:
-        at = b.element
-        while at >= 0:
-            weight[at] += s
-            at = elements[at].parent
-    roots = [e for e in weight if elements[e].tag in _ROOTS]
-    if roots:
-        root = max(roots, key=lambda e: (weight[e], e))
-    else:  # the innermost element that holds nearly all of the chosen text
-        root = max(e for e in weight if weight[e] >= 0.8 * weight[0])
-        while elements[root].tag in ("p", "li", "ul", "ol", "td", "tr", "blockquote", "pre") and root:
-            root = elements[root].parent
-
-    def within(at: int) -> bool:
-        while at > root:
-            at = elements[at].parent
-        return at == root
-
-    return [b.text for b in blocks if within(b.element)]
+    parts = [part_of(elements, b) for b in blocks]
+    chosen = {part for part, score in zip(parts, scores) if score >= mean / 2}
+    return [b.text for b, part in zip(blocks, parts) if part in chosen]
 
 
 def extract(pages: DataFrame) -> DataFrame:
