@@ -38,6 +38,13 @@ def test_tag_paths_choose_the_parts(page, count):
     assert len(got) == count and not {"Teaser", "TeaserRead more", "Read more", "Imprint"} & set(got)
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<article class="post has-comments">', '<div id="page" class="no-sidebar">', '<main class="with-banner"><div class="share">'])
+def test_names_of_wrappers_do_not_hide_the_story(wrapper):
+    page = f'<body>{wrapper}{STORY}<div class="comments"><p>Nice, really!</p></div></body>'
+    assert len(main_text.main_blocks(page)) == 6
+
+
 def test_archives_are_a_round_trip(pages, tmp_dir):
     written = archives.write_archives(archives.page_records(pages), f"{tmp_dir}/web")
     rows = archives.read_archives(written, f"{tmp_dir}/web").collect()

@@ -60,6 +60,7 @@ class Element:
     parent: int
     path: str
     furniture: bool
+    hinted: bool  # a class, id or role of its own speaks of furniture
 
 
 @dataclass
@@ -71,7 +72,7 @@ class Block:
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
     """Elements of a page, each with its path of tags, and the blocks of text that lie in them."""
-    elements, blocks = [Element("", -1, "", False)], []
+    elements, blocks = [Element("", -1, "", False, False)], []
     open_, parts, linked, at = [0], [], 0, 0
 
     def end_block(element: int) -> None:
@@ -127,9 +128,9 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         parent = elements[open_[-1]]
         names = {w for value in _MARKS.findall(token["rest"]) for w in re.split(r"[^a-z0-9]+", value.lower())}
         inside = any(elements[i].tag in _ROOTS for i in open_)
-        furniture = parent.furniture or tag in _SILENT or tag in _FURNITURE or (
-            tag not in ("html", "body") and bool(names & _HINTS)) or (tag == "header" and not inside)
-        elements.append(Element(tag, open_[-1], f"{parent.path}/{tag}", furniture))
+        furniture = parent.furniture or tag in _SILENT or tag in _FURNITURE or (tag == "header" and not inside)
+        hinted = tag not in ("html", "body") and bool(names & _HINTS)
+        elements.append(Element(tag, open_[-1], f"{parent.path}/{tag}", furniture, hinted))
         open_.append(len(elements) - 1)
     parts.append(page[at:])
     end_block(block_element())
@@ -158,10 +159,35 @@ def part_of(elements: list[Element], block: Block) -> int:
                 next((e for e in around if elements[e].tag not in _PIECES), 0))
 
 
+def without_hinted(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Blocks outside elements whose names speak of furniture.
+
+    An element that holds most of the high-scoring text stays, unless it is a
+    single block beside others, as a notice is on a page with a short article.
+    """
+    if not any(e.hinted for e in elements):
+        return blocks
+    scores = path_scores(elements, blocks)
+    mean = sum(scores) / len(scores)
+    held, count = defaultdict(int), defaultdict(int)
+    for b, score in zip(blocks, scores):
+        at = b.element
+        while at >= 0:
+            held[at] += max(0, len(b.text) - b.linked) if score >= mean / 2 else 0
+            count[at] += 1
+            at = elements[at].parent
+    dropped: list[bool] = []
+    for at, e in enumerate(elements):  # parents come first
+        stays = 2 * held[at] > held[0] and (count[at] > 1 or count[at] == count[0])
+        dropped.append(e.hinted and not stays or at > 0 and dropped[e.parent])
+    return [b for b in blocks if not dropped[b.element]]
+
+
 def main_blocks(page: str) -> list[str]:
     """Texts of the article's blocks in page order."""
     elements, blocks = parse(page)
     blocks = [b for b in blocks if not elements[b.element].furniture]
+    blocks = without_hinted(elements, blocks) if blocks else []
     if not blocks:
         return []
     scores = path_scores(elements, blocks)
