@@ -37,8 +37,11 @@ LETTERS = 27  # a to z, and one sign for everything else
 _LOOKS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i",
           "|": "il", "+": "t"}
 _SWAP_COST, _REPEAT_COST = 0.5, 0.5
-_MASKED = r"[a-z013457@$!|+]*(?:[a-z][013457@$!|+]+|[013457@$!|+][a-z])[a-z013457@$!|+]*[a-z]"
-_SPACED = r"(?<![^\W_])[a-z013457@$!](?:[ ._*-][a-z013457@$!]){3,}(?![^\W_])"
+_SIGNS = "".join(_LOOKS)
+_SWAP = f"[{re.escape(_SIGNS)}]"
+_ANY = f"[a-z{re.escape(_SIGNS)}]"
+_MASKED = f"{_ANY}*(?:[a-z]{_SWAP}|{_SWAP}[a-z]){_ANY}*"
+_SPACED = f"(?<![^\\W_]){_ANY}(?:[ ._*-]{_ANY}){{3,}}(?![^\\W_])"
 _DRAWN = r"[a-z]*([a-z])\1\1[a-z]*"
 _DISGUISED = re.compile(f"{_SPACED}|(?<![^\\W_]){_MASKED}(?![^\\W_])|(?<![^\\W_]){_DRAWN}(?![^\\W_])")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -64,15 +67,15 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(1, keepdims=True))
 
 
-def restore(disguised: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word."""
+def restore(disguised: str, model: np.ndarray, doubles: bool = False) -> str:
+    """The likeliest plain spelling of a disguised word; with ``doubles``, signs written twice stay two letters."""
     signs = re.sub("[ ._*-]", "", disguised)
     best = {"": 0.0}  # the best score of each spelling, one for every last letter
     for sign, run in groupby(signs):
         count, longer = len(list(run)), {}
         for letter in _LOOKS.get(sign, sign):
             swapped = 0.0 if letter == sign else _SWAP_COST
-            for times in range(1, min(count, 2) + 1):
+            for times in range(2 if doubles and count == 2 else 1, min(count, 2) + 1):
                 cost = (swapped + _REPEAT_COST * (times != count))
                 for spelling, score in best.items():
                     last = ord(spelling[-1]) - 96 if spelling else 0
@@ -85,6 +88,18 @@ def restore(disguised: str, model: np.ndarray) -> str:
     return max(best, key=lambda s: best[s] + model[ord(s[-1]) - 96, 0])
 
 
+def readings(disguised: str, model: np.ndarray) -> str:
+    """Plain spellings of a disguised word, one after the other.
+
+    Signs at its end may be letters or not belong to it, as in "a word!".
+    """
+    found = [restore(disguised, model), restore(disguised, model, True)]
+    word = disguised.rstrip(_SIGNS + " ._*-")
+    if word != disguised:
+        found += [readings(word, model) if _DISGUISED.fullmatch(word) else word]
+    return " ".join(dict.fromkeys(found))
+
+
 def plain_text(text: str, model: np.ndarray, known: dict[str, str]) -> str:
     """The lower-cased text with disguised words restored; ``known`` remembers them."""
     def plain(found: re.Match) -> str:
@@ -92,7 +107,7 @@ def plain_text(text: str, model: np.ndarray, known: dict[str, str]) -> str:
         if word not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[word] = restore(word, model)
+            known[word] = readings(word, model)
         return known[word]
 
     return _DISGUISED.sub(plain, text.lower())
