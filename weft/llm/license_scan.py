@@ -1,7 +1,7 @@
 """License notices in documents, by an exact set-similarity join with templates.
 
 A block of text matches a template when it contains enough of the template's
-distinct words. Words are ordered from rare to frequent over the whole corpus:
+distinct words, and all that name the license. Words are ordered from rare to frequent over the whole corpus:
 of a template with n words that needs m in common, a matching block must hold
 one of the n - m + 1 rarest, so only blocks around those words are compared.
 """
@@ -24,6 +24,7 @@ PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights r
 # Opening or central words of common public license notices, with their labels.
 TEMPLATES = (
     ("licensed under the apache license version 2 0", "apache"),
+    ("released under the apache license", "apache"),
     ("released under the mit license", "mit"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
@@ -32,6 +33,8 @@ TEMPLATES = (
     ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
     ("this is free and unencumbered software released into the public domain", "public-domain"),
 )
+# Words that tell one license from another; a match holds all those of its template.
+NAMES = frozenset(b"apache mit gnu mozilla creative commons attribution domain".split())
 CONTAINMENT_PERCENT = 80
 # A block reaches this many words to either side of a rare word of a template.
 BLOCK_REACH = 24
@@ -94,7 +97,7 @@ def match(words: list[bytes], index: dict[bytes, list[Template]]) -> tuple[list[
             distinct = set(template.words)
             block = words[max(0, at - BLOCK_REACH):at + BLOCK_REACH + 1]
             common = len(distinct.intersection(block)) if len(block) >= template.needed() else 0
-            if common >= template.needed():
+            if common >= template.needed() and (distinct & NAMES).issubset(block):
                 near.add(template.label)
                 best = max(best, common / len(distinct))
     return sorted(s for s, _ in starts), exact, near, best
