@@ -56,6 +56,12 @@ def test_archives_are_a_round_trip(pages, tmp_dir):
     assert got[3].payload_digest == archives.sha1_base32(b"")
 
 
+def test_versions_of_a_page_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
+    got = sorted((r.page_id, bytes(r.payload), r.refers_to) for r in archives.page_records(pages).collect())
+    assert got == [(1, b"", 2), (1, b"other", None), (2, b"same", None)]
+
+
 def test_archives_of_nothing(pages, tmp_dir):
     written = archives.write_archives(archives.page_records(pages.limit(0)), f"{tmp_dir}/web")
     assert archives.read_archives(written, f"{tmp_dir}/web").count() == 0

@@ -231,10 +231,11 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.col("size") >= least_bytes)
     firsts = digests.groupBy("digest").agg(
         F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(firsts, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(firsts, "digest").where("page_id < refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
     revisits = revisits.checkpoint()  # its size decides how the pages are joined to it
     kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
-    return pages.join(revisits, "page_id", "left").withColumn("digest", F.sha1("payload")).select(
+    return pages.withColumn("digest", F.sha1("payload")).join(revisits, ["page_id", "digest"], "left").select(
         "page_id", "url", F.when(kind == "response", F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
         base32("digest").alias("payload_digest"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         kind.alias("record_type"), "refers_to")
