@@ -1,5 +1,10 @@
 """Operators on web pages, on small pages made up for the tests."""
 
+import base64
+import gzip
+import hashlib
+import json
+
 import pytest
 
 from weft.llm import archives, main_text
@@ -46,7 +51,7 @@ def test_names_of_wrappers_do_not_hide_the_story(wrapper):
 
 
 def test_archives_are_a_round_trip(pages, tmp_dir):
-    written = archives.write_archives(archives.page_records(pages), f"{tmp_dir}/web")
+    written = archives.write_archives(archives.page_records(pages, f"{tmp_dir}/revisits"), f"{tmp_dir}/web")
     rows = archives.read_archives(written, f"{tmp_dir}/web").collect()
     assert len(rows) == 8
     got = {r.page_id: r for r in rows}
@@ -56,14 +61,15 @@ def test_archives_are_a_round_trip(pages, tmp_dir):
     assert got[3].payload_digest == archives.sha1_base32(b"")
 
 
-def test_versions_of_a_page_keep_their_payloads(spark):
+def test_versions_of_a_page_keep_their_payloads(spark, tmp_dir):
     pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
-    got = sorted((r.page_id, bytes(r.payload), r.refers_to) for r in archives.page_records(pages).collect())
+    got = sorted((r.page_id, bytes(r.payload), r.refers_to) for r in archives.page_records(
+        pages, f"{tmp_dir}/revisits").collect())
     assert got == [(1, b"", 2), (1, b"other", None), (2, b"same", None)]
 
 
 def test_archives_of_nothing(pages, tmp_dir):
-    written = archives.write_archives(archives.page_records(pages.limit(0)), f"{tmp_dir}/web")
+    written = archives.write_archives(archives.page_records(pages.limit(0), f"{tmp_dir}/revisits"), f"{tmp_dir}/web")
     assert archives.read_archives(written, f"{tmp_dir}/web").count() == 0
 
 
@@ -71,11 +77,29 @@ def test_directory_with_64_bit_sizes(tmp_dir, monkeypatch):
     from pyarrow import fs
     monkeypatch.setattr(archives.zipfile, "ZIP64_LIMIT", 100)  # so that a small file needs the wide fields
     writer = archives.ArchiveWriter(fs.LocalFileSystem(), f"{tmp_dir}/wide.zip")
-    record = archives.warc_record("response", 7, "http://x", archives.sha1_base32(b"hello"), 5, b"hello", None)
-    for _ in range(3):
+    records = [archives.warc_record("response", i, "http://x", archives.sha1_base32(b), len(b), b, None)
+               for i, b in enumerate([b"hello" * 90, b"world", b""])]
+    for record in records:
         writer.add(record)
     writer.close()
     with fs.LocalFileSystem().open_input_file(f"{tmp_dir}/wide.zip") as file:
-        start, size = archives.members(file)[archives.RECORDS]
-        assert size == 3 * len(record)
-        assert archives.parse_record(file.read_at(len(record), start + len(record)))["payload"] == b"hello"
+        inside = archives.members(file)
+        start, size = inside[archives.RECORDS]
+        places = [json.loads(line) for line in file.read_at(*reversed(inside[archives.INDEX])).splitlines()]
+        assert size == sum(p["length"] for p in places) < sum(map(len, records))
+        # Any single record can be fetched and unpacked by its byte range.
+        for record, p in reversed(list(zip(records, places))):
+            assert gzip.decompress(file.read_at(p["length"], start + p["offset"])) == record
+
+
+def test_listed_records_of_every_page(spark, tmp_dir):
+    html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "é" * 3000, 6: "<p>a</p>"}
+    spark.createDataFrame([(i, "u", h, 1) for i, h in html.items()], "page_id long, url string, html string, refers_to int"
+                          ).write.parquet(f"{tmp_dir}/pages.parquet")
+    wanted = set()
+    for page_id, text in html.items():
+        payload = (text or "").encode()
+        first = max(i for i, h in html.items() if (h or "") == (text or ""))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        wanted.add((page_id, len(payload), digest, *(("response", None) if first == page_id else ("revisit", first))))
+    assert set(map(tuple, archives.page_archives(spark, tmp_dir).collect())) == wanted

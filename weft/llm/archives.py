@@ -1,14 +1,16 @@
 """Web archives packaged in ZIP files, written by tasks and read by byte ranges.
 
-An archive is a ZIP file whose members are stored without compression: the
-WARC records and an index with the place of every record. A reader parses the
-ZIP directory (ZIP64 too) from the file's end, finds the members, and fetches
-records from the middle of the file without unpacking anything.
+An archive is a ZIP file whose members are stored as they are: the WARC
+records, each compressed on its own, and an index with the place of every
+record. A reader parses the ZIP directory (ZIP64 too) from the file's end,
+finds the members, and fetches records from the middle of the file without
+unpacking anything else.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
@@ -23,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from ..sources.files import materialize
 from ..sources.tables import read_table
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.cdxj"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 256 << 20  # an archive is closed at this size, and the task opens the next one
 RANGE_BYTES = 8 << 20  # about as much is read at once
 _ID = "urn:page:"
@@ -83,6 +86,7 @@ class ArchiveWriter:
         self.member = self.zip.open(RECORDS, "w", force_zip64=True)
 
     def add(self, record: bytes) -> None:
+        record = gzip.compress(record, 1, mtime=0)
         self.member.write(record)
         self.index.append((self.size, len(record)))
         self.size += len(record)
@@ -195,7 +199,7 @@ def read_archives(archives: DataFrame, store: str) -> DataFrame:
                 first, last = places[0][0], sum(places[-1])
                 with files.open_input_file(row["path"]) as file:
                     data = file.read_at(last - first, row["start"] + first)
-                found = [parse_record(data[o - first:o - first + n]) for o, n in places]
+                found = [parse_record(gzip.decompress(data[o - first:o - first + n])) for o, n in places]
                 for r in found:
                     if r["record_type"] == "response" and r["payload_digest"] != sha1_base32(r["payload"]):
                         raise ValueError(f"record of page {r['page_id']} in {row['path']} is damaged")
@@ -218,9 +222,11 @@ def base32(hexadecimal: str):
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+def page_records(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFrame:
     """Record of every page: of equal payloads of at least ``least_bytes`` the largest page_id has the response.
 
+    The revisits are written to the new folder ``path`` first.
+
     A null html is an empty payload. Pages without a page_id are responses of
     their own, and so are all rows that repeat the largest page_id.
     """
@@ -233,7 +239,8 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     revisits = digests.join(firsts, "digest").where("page_id < refers_to").select(
         "page_id", "digest", "refers_to").distinct()
-    revisits = revisits.checkpoint()  # its size decides how the pages are joined to it
+    # Read back, so that their size decides how the pages are joined to them.
+    revisits = materialize(revisits, path)
     kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     return pages.withColumn("digest", F.sha1("payload")).join(revisits, ["page_id", "digest"], "left").select(
         "page_id", "url", F.when(kind == "response", F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
@@ -244,6 +251,6 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives and list the records that the archives hold."""
     path = run_dir(spark, "web-archives")
-    written = write_archives(page_records(read_table(spark, root, "pages")), path)
+    written = write_archives(page_records(read_table(spark, root, "pages"), f"{path}-revisits"), path)
     return read_archives(written, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
