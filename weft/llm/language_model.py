@@ -32,6 +32,9 @@ MAX_FILTER_BYTES = 64 << 20
 # Words whose exact counts travel with the filter; those of all others are joined.
 FREQUENT_WORDS = 100_000
 PAIR_WEIGHT = 0.6
+# The pairs that the filter leaves out are looked up in so many parts, one after the other,
+# so that only one part's shuffle files are on disk at a time.
+PARTS = 4
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -100,10 +103,15 @@ class FrequencyFilter:
             level += 1
         return out
 
-    def counts(self, grams: np.ndarray, words: int) -> np.ndarray:
-        """Middle of the range of counts that the levels stand for; 0 if absent."""
+    def known_levels(self, grams: np.ndarray, words: int) -> np.ndarray:
+        """The levels of grams that are entered, and 0 for all others."""
         levels = self.levels(grams)
-        return np.where(levels > self.least[words], 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
+        return np.where(levels > self.least[words], levels, 0)
+
+
+def middle(levels: np.ndarray) -> np.ndarray:
+    """Middle of the range of counts that a number of levels stands for; 0 for none."""
+    return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0)
 
 
 def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> FrequencyFilter:
@@ -148,10 +156,25 @@ def pair_chance(pairs, before, single, whole: float, least, where):
     return PAIR_WEIGHT * share + where(before > 0, 1 - PAIR_WEIGHT, 1.0) * (single + 1.0) / whole
 
 
-def looked_up(asked: DataFrame, grams: DataFrame, key: str, count: str) -> DataFrame:
-    """``asked`` with the count of the gram in column ``key``, rounded as in the filter; 0 if never seen."""
-    found = grams.select(F.col("gram").alias(key), (1.5 * F.pow(F.lit(2.0), F.floor(F.log2("n"))) - 0.5).alias("found"))
-    return asked.drop(count).join(found, key, "left").withColumn(count, F.coalesce("found", F.lit(0.0))).drop("found")
+def count_of(levels: str):
+    """``middle`` as a column."""
+    return F.when(F.col(levels) > 0, 1.5 * F.pow(F.lit(2.0), F.col(levels) - 1) - 0.5).otherwise(0.0)
+
+
+def looked_up(asked: DataFrame, grams: DataFrame, key: str, levels: str) -> DataFrame:
+    """``asked`` with the levels that the filter would hold for the gram in column ``key``; 0 if never seen."""
+    found = grams.select(F.col("gram").alias(key), (F.floor(F.log2("n")) + 1).cast("byte").alias("found"))
+    return asked.drop(levels).join(found, key, "left").withColumn(
+        levels, F.coalesce("found", F.lit(0).cast("byte"))).drop("found")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished queries deleted now.
+
+    Spark deletes them once the driver's collector finds that nothing refers
+    to them any more, which may otherwise take as long as the whole job.
+    """
+    spark.sparkContext._jvm.System.gc()
 
 
 def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -166,6 +189,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
     spark = docs.sparkSession
     path = run_dir(spark, "language-model")
     gram_counts(training).write.parquet(f"{path}/grams")
+    release_shuffles(spark)
     grams = spark.read.parquet(f"{path}/grams")
     words = grams.where("words = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -175,6 +199,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
     order = np.argsort(frequent)
     held = build_filter(grams, max_filter_bytes)
     all_words, all_pairs = held.least[1] == 0, held.least[2] == 0
+    release_shuffles(spark)
     model = spark.sparkContext.broadcast((frequent[order], exact[order], held))
 
     def ends(chosen: np.ndarray, firsts: np.ndarray) -> pa.Array:
@@ -192,16 +217,18 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
                 place = np.minimum(np.searchsorted(known, unique), max(0, len(known) - 1))
                 found = known[place] == unique if len(known) else np.zeros(len(unique), bool)
                 logs = np.where(found, np.log10(counts[place] + 1.0), 0.0) if len(known) else np.zeros(len(unique))
-                single = held.counts(unique, 1)[at]
+                single = held.known_levels(unique, 1)[at]
                 first = np.concatenate([np.array([ids[END]], np.uint64), tokens[:-1]])
-                before = np.concatenate([held.counts(first[:1], 1), single[:-1]])
+                before = np.concatenate([held.known_levels(first[:1], 1), single[:-1]])
                 grams = pair_ids(tokens, ids[END])
-                pairs = held.counts(grams, 2)
-                chance = np.log10(pair_chance(pairs, before, single, whole, np.minimum, np.where))
+                pairs = held.known_levels(grams, 2)
+                chance = np.log10(pair_chance(
+                    middle(pairs), middle(before), middle(single), whole, np.minimum, np.where))
                 # A pair with a word never seen was not seen either.
                 left = (pairs == 0) & (not all_pairs) & ((before > 0) & (single > 0) if all_words else True)
                 asked = pa.StructArray.from_arrays(
-                    [pa.array(grams[left].view(np.int64)), pa.array(before[left]), pa.array(single[left]),
+                    [pa.array(grams[left].view(np.int64)), pa.array(before[left], pa.int8()),
+                     pa.array(single[left], pa.int8()),
                      pa.array(first[left].view(np.int64), mask=before[left] > 0),
                      pa.array(tokens[left].view(np.int64), mask=single[left] > 0)],
                     names=["pair", "before", "single", "first", "second"])
@@ -217,7 +244,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
 
     docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text")).mapInArrow(
         run, "doc_id long, n_tokens long, n_frequent long, logs double, held_score double, rare array<long>, "
-             "asked array<struct<pair:long,before:double,single:double,first:long,second:long>>").withColumn(
+             "asked array<struct<pair:long,before:byte,single:byte,first:long,second:long>>").withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
     rest = scored.select("row", F.explode("rare").alias("gram")).join(words, "gram").groupBy("row").agg(
@@ -226,17 +253,23 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
         scored = scored.withColumn("asked_score", F.lit(0.0))
     else:
         left_out = grams.where(f"n < IF(words = 1, {2 ** held.least[1]}, {2 ** held.least[2]})")
-        asked = scored.select("row", F.inline("asked"))
-        if all_words:
-            asked = asked.drop("first", "second")
-        else:
-            for key, count in (("first", "before"), ("second", "single")):
-                asked = asked.where(F.col(key).isNull()).unionByName(
-                    looked_up(asked.where(F.col(key).isNotNull()), left_out.where("words = 1"), key, count))
-        chance = pair_chance(F.col("pairs"), F.col("before"), F.col("single"), whole,
+        chance = pair_chance(count_of("pairs"), count_of("before"), count_of("single"), whole,
                              lambda a, b: F.least(a, F.lit(b)), lambda c, a, b: F.when(c, a).otherwise(b))
-        scored = scored.join(looked_up(asked, left_out.where("words = 2"), "pair", "pairs").groupBy("row").agg(
-            F.sum(F.log10(chance)).alias("asked_score")), "row", "left")
+        for k in range(PARTS):
+            part = F.pmod("pair", F.lit(PARTS)) == k
+            asked = scored.select("row", F.inline("asked")).where(part)
+            if all_words:
+                asked = asked.drop("first", "second")
+            else:
+                for key, levels in (("first", "before"), ("second", "single")):
+                    asked = asked.where(F.col(key).isNull()).unionByName(
+                        looked_up(asked.where(F.col(key).isNotNull()), left_out.where("words = 1"), key, levels))
+            pairs = left_out.where("words = 2").where(F.pmod("gram", F.lit(PARTS)) == k)
+            looked_up(asked, pairs, "pair", "pairs").groupBy("row").agg(
+                F.sum(F.log10(chance)).alias("asked_score")).write.parquet(f"{path}/asked/part={k}")
+            release_shuffles(spark)
+        found = spark.read.parquet(f"{path}/asked").groupBy("row").agg(F.sum("asked_score").alias("asked_score"))
+        scored = scored.join(found, "row", "left")
     return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
