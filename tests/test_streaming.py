@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -176,3 +177,49 @@ def test_dedup_with_a_horizon_drops_resent_ids_inside_it(spark, tmp_dir):
         finish(visits.ingest(_stream(spark, src, VISIT_SCHEMA), loc.path("v"), loc.path("q"),
                              loc.checkpoint, once=True, horizon="1 day"))
     assert sorted(r.visit_id for r in spark.read.parquet(loc.path("v")).collect()) == [1, 2, 3]
+
+
+def test_seen_offsets_are_few_ranges_and_late_records_pass_once(spark, tmp_dir):
+    table, seen = os.path.join(tmp_dir, "records"), os.path.join(tmp_dir, "seen")
+    numbers = lambda lo, hi, step=1: spark.range(lo, hi, step).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("v").alias("value"))
+    batches = [numbers(0, 1_000_000), numbers(1_000_100, 2_000_000).union(numbers(5, 900)),  # copies, then a gap
+               numbers(1_000_050, 1_000_150), numbers(1_000_000, 1_000_100, 2), numbers(0, 2_000_000, 1000)]
+    for n, batch in enumerate(batches):
+        kafka.write_unseen(batch, table, seen, n)
+        kafka.write_unseen(batch, table, seen, n)  # a replay
+    written = spark.read.parquet(table)
+    assert {r.batch_id: r["count"] for r in written.groupBy("batch_id").count().collect()} == {
+        0: 1_000_000, 1: 999_900, 2: 50, 3: 25}
+    assert written.select("offset").distinct().count() == written.count()
+    ranges = read_latest(spark, seen, kafka.SEEN_KEY, ["ranges"]).select(F.inline("ranges")).collect()
+    assert sorted(map(tuple, ranges))[:3] == [(0, 1_000_001), (1_000_002, 1_000_003), (1_000_004, 1_000_005)]
+    assert len(ranges) < 40
+
+
+def test_positions_keep_one_row_per_partition(spark, tmp_dir):
+    values = os.path.join(tmp_dir, "values")
+    batches = [[(0, 0, 1, "a"), (0, 1, 1, "b"), (1, 7, 1, "c")], [(0, 1, 1, "b"), (0, 1, 1, "b")], [],
+               [(0, 4, 1, "d"), (0, 4, 1, "d"), (1, 7, 1, "c"), (1, 8, 1, "e")]]
+    for n, rows in enumerate(batches):
+        batch = kafka.decoded_values(spark.createDataFrame(_records(rows), RECORD_SCHEMA))
+        for _ in range(2):  # the second time as a replay
+            moved = kafka.write_beyond_positions(batch, values, n)
+            moved = sorted((r.partition, r.position, r.until_offset) for r in moved.collect())
+    assert moved == [(0, 2, 5), (1, 8, 9)]
+    assert sorted(r.offset for r in spark.read.parquet(values).collect()) == [0, 1, 4, 7, 8]
+    assert sorted(map(tuple, kafka.positions_before(spark, values, 4).collect())) == [("t", 0, 5), ("t", 1, 9)]
+
+
+def test_report_of_a_stream_equals_the_report_of_all_visits_after_every_batch(spark, tmp_dir):
+    from weft.plans.visits import pair_counts, ranking_report, visit_rows
+    rng, rows = random.Random(3), []
+    src, loc = os.path.join(tmp_dir, "in"), Locations(os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck"))
+    for n in range(4):
+        batch = [(len(rows) + k, T0, f"http://s{rng.randrange(2)}.x.cn/t{int(rng.expovariate(0.3))}") for k in range(60)]
+        rows += batch
+        _land(spark, src, n, batch + rows[:5], VISIT_SCHEMA)
+        finish(visits.live_report(_stream(spark, src, VISIT_SCHEMA), loc.path("r"), loc.checkpoint, n=3, once=True))
+        report = spark.read.parquet(loc.path("r")).where(F.col("batch_id") == n).drop("batch_id")
+        everything = visit_rows(spark.createDataFrame(rows, VISIT_SCHEMA), ("visit_id", "subject", "teacher"))
+        assert sorted(report.collect()) == sorted(ranking_report(pair_counts(everything), 3).collect())

@@ -53,7 +53,7 @@ def running_province_hits(lines: DataFrame, rules: DataFrame, table: str, checkp
     counts = located.groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
 
     def each(batch, batch_id):
-        write_latest(batch, table, batch_id)
+        write_latest(batch, table, batch_id, ["province"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each)
     return start(writer, checkpoint, once, interval)

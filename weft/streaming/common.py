@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.totals import write_slot
 from ..session import run_dir
 
 BATCH = "batch_id"
@@ -43,6 +44,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
+def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the complete state after a micro-batch. Two places take turns, so
+    the state before a batch that is replayed is still there."""
+    write_slot(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), path, batch_id % 2)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by ``write_batch`` (empty when nothing was written).
 
@@ -73,14 +80,6 @@ def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 10,
-            once: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Print the first ``rows`` rows of every micro-batch (for watching a job)."""
-    writer = (df.writeStream.format("console").outputMode(mode)
-              .option("numRows", str(rows)).option("truncate", "false"))
-    return start(writer, checkpoint, once, interval)
-
-
 def unique_by(stream: DataFrame, keys: list[str], event_time: str | None = None,
               horizon: str | None = None) -> DataFrame:
     """Drop rows whose ``keys`` were seen before, across batches.

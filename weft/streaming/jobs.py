@@ -200,7 +200,7 @@ def stream_word_totals_fold(spark: SparkSession, root: str) -> DataFrame:
     table = loc.path("totals")
 
     def each(batch, batch_id):
-        write_latest(batch, table, batch_id)
+        write_latest(batch, table, batch_id, ["word"])
 
     finish(start(folded.writeStream.outputMode("update").foreachBatch(each), loc.checkpoint, True))
     return read_latest(spark, table, ["word"], ["counts"])

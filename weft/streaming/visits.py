@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.totals import write_latest
 from ..plans.visits import pair_counts, ranking_report, tag_visits
-from .common import start, unique_by, write_batch
+from .common import BATCH, read_batches, start, unique_by, write_batch
 
 
 def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -49,23 +49,33 @@ def running_pair_counts(log: DataFrame, table: str, checkpoint: str, once: bool
     counts = pair_counts(_unique_visits(log, horizon))
 
     def each(batch, batch_id):
-        write_latest(batch, table, batch_id)
+        write_latest(batch, table, batch_id, ["subject", "teacher"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each)
     return start(writer, checkpoint, once, interval)
 
 
-REPORT_SCHEMA = "subject string, teacher string, counts bigint, sub_rk int, g_rk int, batch_id bigint"
+PAIR_SCHEMA = "subject string, teacher string, counts bigint"
+REPORT_SCHEMA = f"{PAIR_SCHEMA}, sub_rk int, g_rk int, batch_id bigint"
 
 
 def live_report(log: DataFrame, reports: str, checkpoint: str, n: int = 10,
                 once: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """After every batch, the complete top-``n`` report over all visits so
-    far, written as that batch's partition of ``reports``."""
+    far, written as that batch's partition of ``reports``.
+
+    Counts only grow, so a pair that enters a subject's top ``n`` is one that
+    the batch changed. Only those pairs and the last report are ranked.
+    """
     counts = pair_counts(_unique_visits(log))
 
     def each(batch, batch_id):
-        write_batch(ranking_report(batch, n), reports, batch_id)
+        batch.persist()
+        try:
+            last = read_batches(batch.sparkSession, f"{reports}/{BATCH}={batch_id - 1}", PAIR_SCHEMA)
+            unchanged = last.select("subject", "teacher", "counts").join(batch, ["subject", "teacher"], "left_anti")
+            write_batch(ranking_report(batch.unionByName(unchanged), n), reports, batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(each)
-    return start(writer, checkpoint, once, interval)
+    return start(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, once, interval)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import tokens, utf8_text
-from ..operators.totals import merge_counts, write_latest
-from .common import start, write_batch
+from ..operators.totals import add_counts, write_latest
+from .common import start, write_batch, write_snapshot
 
 
 def record_lines(records: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def per_batch_counts(lines: DataFrame, path: str, checkpoint: str, once: bool =
 def running_counts(lines: DataFrame, path: str, checkpoint: str, once: bool = False,
                    interval: str = "5 seconds") -> StreamingQuery:
     """Cumulative counts of every word seen so far, re-emitted in full after
-    each batch (complete mode) as that batch's partition of ``path``. The
-    totals live in the checkpointed state, so a restart resumes them."""
+    each batch (complete mode) to ``path``, which keeps the last two batches'
+    totals. The totals live in the checkpointed state, so a restart resumes them."""
     counts = line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
     def each(batch, batch_id):
-        write_batch(batch, path, batch_id)
+        write_snapshot(batch, path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each)
     return start(writer, checkpoint, once, interval)
@@ -68,7 +68,7 @@ def changed_totals(lines: DataFrame, table: str, checkpoint: str, once: bool = F
     counts = line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
     def each(batch, batch_id):
-        write_latest(batch, table, batch_id)
+        write_latest(batch, table, batch_id, ["word"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each)
     return start(writer, checkpoint, once, interval)
@@ -77,9 +77,9 @@ def changed_totals(lines: DataFrame, table: str, checkpoint: str, once: bool = F
 def windowed_counts(records: DataFrame, table: str, checkpoint: str, once: bool = False,
                     window: str = "5 seconds", interval: str = "5 seconds") -> StreamingQuery:
     """Counts per (event-time window, word). Each batch adds its own counts
-    to ``table`` as one slice, so no window is ever closed and a late record
-    is counted in its window whenever it arrives; reading sums the slices
-    (``weft.operators.totals.read_totals``)."""
+    to the stored totals, so no window is ever closed and a late record is
+    counted in its window whenever it arrives (read with
+    ``weft.operators.totals.read_totals``)."""
     lines = record_lines(records)
     words = lines.select(F.window("timestamp", window).alias("w"),
                          F.explode(tokens(F.col("value"))).alias("word"))
@@ -88,6 +88,6 @@ def windowed_counts(records: DataFrame, table: str, checkpoint: str, once: bool
         counts = batch.groupBy(F.col("w.start").alias("window_start"),
                                F.col("w.end").alias("window_end"), "word").agg(
             F.count(F.lit(1)).alias("counts"))
-        merge_counts(counts, table, str(batch_id))
+        add_counts(counts, table, batch_id)
 
     return start(words.writeStream.foreachBatch(each), checkpoint, once, interval)
