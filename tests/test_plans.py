@@ -2,6 +2,7 @@
 
 import re
 
+from weft.operators import joins
 from weft.plans import iplocation, people, visits, words
 
 from .conftest import plan_text
@@ -52,3 +53,22 @@ def test_counts_never_shuffle_a_hot_key_alone(spark, sf):
     distinct_plan = plan_text(iplocation.province_distinct_ips(spark, sf))
     assert "count(distinct" not in distinct_plan.lower()
     assert re.search(r"hashpartitioning\(province#\d+, ip_num#\d+L?", distinct_plan)
+
+
+def test_tables_stored_by_key_join_without_a_shuffle(spark, sf):
+    left = joins.store_by_key(people.people_parquet_scan_job(spark, sf), "id", 6)
+    right = joins.store_by_key(people.people_json_ingest(spark, sf).where("id IS NOT NULL").select("id", "age"), "id", 6)
+    joined = joins.sort_merge_join(left, right.withColumnRenamed("age", "json_age"), "id")
+    plan = _final_plan(joined)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == people.people_json_merge_join_job(spark, sf).count()
+
+
+def test_a_json_line_is_parsed_once(spark, sf):
+    for job in (people.people_json_merge_join_job, people.json_people_filter_job):
+        assert job(spark, sf)._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_the_sql_function_joins_by_bucket(spark, sf):
+    plan = _final_plan(iplocation.province_hits_sql_function_job(spark, sf))
+    assert "NestedLoop" not in plan and "Python" not in plan

@@ -152,14 +152,14 @@ def test_access_stream_locates_each_line_once(spark, tmp_dir):
 
 
 def test_keyed_state_fold_across_restarts(spark, tmp_dir):
-    from weft.streaming.state import count_step, emit_total, fold_by_key
+    from weft.streaming.state import count_step, emit_total, fold_by_key, merge_counts
     from weft.streaming.common import start, write_batch
     src = os.path.join(tmp_dir, "in")
     out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
     for n, text_line in enumerate(["a b a", "b c", "a"]):
         _land(spark, src, n, [(text_line,)], "value string")
         stream = words.line_words(_stream(spark, src, "value string"))
-        folded = fold_by_key(stream, ["word"], count_step, emit_total, "word string, counts long",
+        folded = fold_by_key(stream, ["word"], count_step, merge_counts, emit_total, "word string, counts long",
                              "total long")
         writer = folded.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
         finish(start(writer, ck, True))
@@ -223,3 +223,13 @@ def test_report_of_a_stream_equals_the_report_of_all_visits_after_every_batch(sp
         report = spark.read.parquet(loc.path("r")).where(F.col("batch_id") == n).drop("batch_id")
         everything = visit_rows(spark.createDataFrame(rows, VISIT_SCHEMA), ("visit_id", "subject", "teacher"))
         assert sorted(report.collect()) == sorted(ranking_report(pair_counts(everything), 3).collect())
+
+
+def test_a_frequent_word_leaves_each_task_as_one_row(spark):
+    from weft.streaming.state import count_step, partial_states
+    rows = spark.range(0, 50_000, numPartitions=4).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("w"), F.col("id") % 10)).alias("word"))
+    partial = partial_states(rows, ["word"], count_step, "total bigint")
+    counts = {r.word: (r.rows, r.total) for r in partial.groupBy("word").agg(
+        F.count("*").alias("rows"), F.sum("total").alias("total")).collect()}
+    assert counts["hot"] == (4, 25_000) and len(counts) == 6

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .binding import let
+
 PEOPLE_TEXT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -35,7 +37,8 @@ def parse_object(line: Column, schema: T.StructType = PEOPLE_TEXT_SCHEMA) -> Col
     body = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema),
                            {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(body.startswith("{") & body.endswith("}") & (F.size(elements) == 1), F.get(elements, F.lit(0)))
+    return let(elements, lambda found: F.when(
+        body.startswith("{") & body.endswith("}") & (F.size(found) == 1), F.get(found, F.lit(0))))
 
 
 def integer_id(text: Column) -> Column:

@@ -64,6 +64,39 @@ def ordered_index(df: DataFrame, order: Sequence[Column], partition_by: Sequence
     return joined.select(*df.columns, position.alias(name))
 
 
+def spread_in_order(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows dealt to partitions by group and ``order``, with the number of
+    their partition in ``_weft_pid``; ready for ``running_max``."""
+    keys = [F.col(g).asc_nulls_first() for g in partition_by] + list(order)
+    shared_root(df.sparkSession)
+    # Frozen, as two evaluations could split the rows differently.
+    return df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys).withColumn(
+        _PID, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running_max(spread: DataFrame, value: Column, order: Sequence[Column], partition_by: Sequence[str],
+                name: str, own: bool) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the rows before each row of its
+    group in ``order``, itself included if ``own``; NULL where there is none.
+
+    ``spread`` comes from ``spread_in_order``. Each partition is worked through
+    on its own, and its largest value of a group is carried on to the next
+    partitions, so a group of any size stays spread.
+    """
+    groups = list(partition_by)
+    inside = Window.partitionBy(_PID, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    carried = (spread.groupBy(F.col(_PID).alias("_weft_opid"), *[F.col(g).alias(f"_weft_g{i}") for i, g in enumerate(groups)])
+               .agg(F.max(value).alias("_weft_top")))
+    named = Window.partitionBy(*[f"_weft_g{i}" for i in range(len(groups))]) if groups else Window
+    before = named.orderBy("_weft_opid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.withColumn("_weft_top", F.max("_weft_top").over(before)).where(F.col("_weft_top").isNotNull())
+    same = F.col(_PID) == F.col("_weft_opid")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_weft_g{i}"))
+    return spread.withColumn("_weft_inside", F.max(value).over(inside)).join(carried, same, "left").select(
+        *spread.columns, F.greatest("_weft_inside", "_weft_top").alias(name))
+
+
 def dense_rank_by_value(df: DataFrame, value: str, name: str = "rank",
                         descending: bool = True) -> DataFrame:
     """Dense rank of a count column over all rows (ties share, no gaps).

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_root
 from .joins import bounded_broadcast
-from .ordering import ordered_index
+from .ordering import ordered_index, running_max, spread_in_order
 
 LOW_LIMIT = 1 << 32          # values below use the fine bucket
 LOW_SHIFT = 16               # 65,536 fine buckets cover [0, 2**32)
@@ -170,6 +170,23 @@ def _block(level: Column, number: Column) -> Column:
     return F.struct(level.alias("level"), number.alias("number"))
 
 
+def merged_runs(ranges: DataFrame, start: str, end: str, group: Sequence[str], count: str) -> DataFrame:
+    """Per group, the maximal runs of integers that its closed ranges cover, and
+    in ``count`` the number of rows in each run.
+
+    In order of their starts, a range opens a run when it begins more than one
+    past everything reached before. Both the reach and the last opening are
+    running maxima, so nested ranges cost no extra rows.
+    """
+    order = [F.col(start).asc(), F.col(end).asc()]
+    spread = spread_in_order(ranges, order, group)
+    reached = running_max(spread, F.col(end), order, group, "_weft_reached", own=False)
+    opening = F.when(F.coalesce(F.col(start) > F.col("_weft_reached") + 1, F.lit(True)), F.col(start))
+    runs = running_max(reached.withColumn("_weft_opening", opening), F.col("_weft_opening"), order, group, "_weft_run", own=True)
+    return runs.groupBy(*group, F.col("_weft_run").alias("_weft_start")).agg(
+        F.max(end).alias(end), F.count(F.lit(1)).alias(count)).withColumnRenamed("_weft_start", start)
+
+
 class RangeSet:
     """Elementary-interval view of a table of closed ranges.
 

@@ -10,16 +10,15 @@ province. Addresses that no rule covers are counted under ``UNKNOWN``.
 from __future__ import annotations
 
 import os
+import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ipv4
-from ..operators.joins import row_count_at_most
-from ..operators.ordering import ordered_index
-from ..operators.ranges import RangeSet, enclosing_blocks, lookup
+from ..operators.ranges import (
+    HIGH_OFFSET, HIGH_SHIFT, LOW_LIMIT, LOW_SHIFT, SUB_HIGH_OFFSET, SUB_HIGH_SHIFT, SUB_LOW_SHIFT, SUB_OFFSET, RangeSet,
+    bucket_index, enclosing_blocks, lookup, merged_runs)
 from ..operators.ranking import top_k
 from ..session import run_dir, shared_root
 from ..sources import jdbc
@@ -30,10 +29,11 @@ from ..sources.tables import read_table
 UNKNOWN = "未知"
 MAX_ADDRESS = (1 << 32) - 1
 
-# Largest number of disjoint intervals shipped to every task by the SQL
-# function; beyond it the join-based lookup has to be used.
-MAX_FUNCTION_INTERVALS = 5_000_000
-
+# ``bucket_of`` and ``sub_bucket_of`` of ip_num as SQL text.
+BUCKET_SQL = (f"CASE WHEN ip_num >= {LOW_LIMIT} THEN shiftright(ip_num, {HIGH_SHIFT}) + {HIGH_OFFSET} "
+              f"WHEN ip_num >= 0 THEN shiftright(ip_num, {LOW_SHIFT}) END")
+SUB_BUCKET_SQL = (f"CASE WHEN ip_num >= {LOW_LIMIT} THEN shiftright(ip_num, {SUB_HIGH_SHIFT}) + {SUB_HIGH_OFFSET} "
+                  f"WHEN ip_num >= 0 THEN shiftright(ip_num, {SUB_LOW_SHIFT}) + {SUB_OFFSET} END")
 
 # ---------------------------------------------------------------- parsing
 
@@ -173,60 +173,41 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
 
 def coalesce_ranges(rules: DataFrame) -> DataFrame:
     """Per province, the maximal runs of integers covered by its rules, with
-    the number of distinct (start, end) rules inside each run.
-
-    Runs are found on elementary intervals: consecutive interval numbers are
-    adjacent values, so a run is a stretch where ``i - position`` is constant
-    (position numbered per province without moving a province into one task).
-    """
+    the number of distinct (start, end) rules inside each run."""
     distinct_rules = rules.select("start_num", "end_num", "province").distinct()
-    ranges = RangeSet(distinct_rules)
-    cells = ranges.coverage().select("province", "i").distinct()
-    numbered = ordered_index(cells, [F.col("i").asc()], partition_by=["province"], name="pos")
-    islands = numbered.select("province", "i", (F.col("i") - F.col("pos")).alias("run"))
-    runs = islands.groupBy("province", "run").agg(F.min("i").alias("i_lo"), F.max("i").alias("i_hi"))
-    elem = ranges.elementary()
-    bounds = (runs.join(elem.select(F.col("i").alias("i_lo"), "lo"), "i_lo")
-              .join(elem.select(F.col("i").alias("i_hi"), "hi"), "i_hi"))
-    members = (ranges.indexed_ranges().select("province", F.col("i0").alias("i"), "start_num", "end_num")
-               .join(islands, ["province", "i"])
-               .groupBy("province", "run").agg(F.count(F.lit(1)).alias("rules")))
-    return bounds.join(members, ["province", "run"]).select(
-        "province", F.col("lo").alias("start_num"), F.col("hi").alias("end_num"),
-        F.col("rules").cast("bigint"))
-
-
-def province_function(spark: SparkSession, rules: DataFrame, name: str = "ip_province"):
+    return merged_runs(distinct_rules, "start_num", "end_num", ["province"], "rules").select(
+        "province", "start_num", "end_num", "rules")
+
+
+def published_ranges(rules: DataFrame) -> DataFrame:
+    """Maximal runs (start_num, end_num, province) of numbers that belong to one
+    province by their winning rules; they never overlap."""
+    return merged_runs(winning_intervals(rules), "lo", "hi", ["province"], "intervals").select(
+        F.col("lo").alias("start_num"), F.col("hi").alias("end_num"), "province")
+
+
+def province_function(spark: SparkSession, rules: DataFrame, name: str = "ip_province") -> None:
     """Register ``name(ip_num BIGINT) -> STRING`` for use in SQL text.
 
-    The winning intervals (at most two per rule, checked against
-    ``MAX_FUNCTION_INTERVALS``) are broadcast once; each task looks up whole
-    Arrow batches with a binary search.
+    The function's body looks the number's bucket up in the view
+    ``<name>_rules`` of winning intervals, which Spark plans as an equi-join: the
+    rules stay a distributed table of any size. A bucket holds few intervals
+    (see ``bucket_index``), so the interval is then picked from a short array.
     """
-    shared_root(spark)
-    intervals = winning_intervals(rules).checkpoint(eager=True)
-    if not row_count_at_most(intervals, MAX_FUNCTION_INTERVALS):
-        raise ValueError("too many rule intervals for an SQL function; use locate()")
-    table = intervals.orderBy("lo").toPandas()
-    shared = spark.sparkContext.broadcast((
-        table["lo"].to_numpy(dtype="int64"), table["hi"].to_numpy(dtype="int64"),
-        table["province"].to_numpy(dtype=object)))
-
-    @F.pandas_udf("string")
-    def ip_province(ip_num: pd.Series) -> pd.Series:
-        """Province of each IP number in a batch, ``UNKNOWN`` where no rule covers it."""
-        lo, hi, labels = shared.value
-        x = ip_num.fillna(-1).to_numpy(dtype="int64")
-        at = np.searchsorted(lo, x, side="right") - 1
-        safe = np.clip(at, 0, None)
-        hit = (at >= 0) & (x <= hi[safe]) if len(lo) else np.zeros(len(x), dtype=bool)
-        out = np.full(len(x), UNKNOWN, dtype=object)
-        if len(lo):
-            out[hit] = labels[safe[hit]]
-        return pd.Series(out)
-
-    spark.udf.register(name, ip_province)
-    return ip_province
+    index = bucket_index(winning_intervals(rules), ["province"])
+    held = F.collect_list(F.struct(F.col("_weft_lo").alias("lo"), F.col("_weft_hi").alias("hi"),
+                                   F.col("_weft_p_province").alias("province")))
+    buckets = index.side.groupBy(F.col("_weft_bucket").alias("bucket")).agg(held.alias("held"))
+    materialize(buckets, os.path.join(run_dir(spark, "rule-buckets"), "rows")).createOrReplaceTempView(f"{name}_rules")
+    in_bucket = f"(SELECT first(held) FROM {name}_rules WHERE bucket = %s)"
+    # The interval is picked by a function of its own, because a subquery may not stand inside ``filter``.
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(
+            held ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, province: STRING>>, ip_num BIGINT) RETURNS STRING
+        RETURN get(filter(held, r -> r.lo <= ip_num AND ip_num <= r.hi), 0).province""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip_num BIGINT) RETURNS STRING RETURN coalesce(
+            {name}_among(coalesce({in_bucket % SUB_BUCKET_SQL}, {in_bucket % BUCKET_SQL}), ip_num), '{UNKNOWN}')""")
 
 
 # ------------------------------------------------------------------- jobs
@@ -329,11 +310,12 @@ def province_hits_jdbc_job(spark: SparkSession, root: str, url: str | None = Non
     """Append this run's hits per province to a database table.
 
     The rows are written once to the shared folder and appended from there,
-    one connection and batched inserts per partition; running the job twice
-    leaves every province in the table twice. Returns the appended rows.
+    one connection and batched inserts per partition. A repeated task adds
+    nothing; running the job twice leaves every province in the table twice.
+    Returns the appended rows.
     """
     hits = materialize(province_hits_job(spark, root), os.path.join(run_dir(spark, "hits"), "rows"))
-    jdbc.write_table(hits, url or jdbc.default_url(spark), table, mode="append")
+    jdbc.append_once(hits, url or jdbc.default_url(spark), table, run_id=uuid.uuid4().int >> 65)
     return hits
 
 
@@ -344,6 +326,12 @@ def range_join_rows(points: DataFrame, rules: DataFrame) -> DataFrame:
     return ranges.join_points(points, "ip_num", ["start_num", "end_num", "province"])
 
 
+def ip_rules_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the rule table as ranges that never overlap, in ascending order, for programs that search by halves."""
+    path = os.path.join(out or run_dir(spark, "published-rules"), "ranges")
+    return materialize(published_ranges(_rules(spark, root)).orderBy("start_num"), path)
+
+
 def ip_range_join_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every (access line, covering rule line) pair of the range join."""
     return range_join_rows(_points(spark, root), _rules(spark, root))

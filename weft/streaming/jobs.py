@@ -20,7 +20,7 @@ from ..sources.kafka import as_messages
 from ..sources.tables import read_table, stream_table
 from . import access, kafka, visits, words
 from .common import Locations, finish, read_batches, start
-from .state import count_step, emit_total, fold_by_key
+from .state import count_step, emit_total, fold_by_key, merge_counts
 
 DEFAULT_GROUP = "ingest-a"
 DEFAULT_TOPICS = ("wordlines", "wordlines-retry")
@@ -195,7 +195,7 @@ def stream_word_totals_fold(spark: SparkSession, root: str) -> DataFrame:
     each batch upserts the words it changed."""
     loc = Locations.fresh(spark, "word-fold")
     tokens = words.line_words(words.record_lines(_records(spark, root)))
-    folded = fold_by_key(tokens, ["word"], count_step, emit_total,
+    folded = fold_by_key(tokens, ["word"], count_step, merge_counts, emit_total,
                          "word string, counts bigint", "total bigint")
     table = loc.path("totals")
 
