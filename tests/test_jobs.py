@@ -184,6 +184,51 @@ def test_nested_lists_and_text_outputs(spark, sf, tmp_dir):
     assert [int(line.rsplit(",", 1)[1][:-1]) for line in text] == [c for _, c in ordered]
 
 
+def _lines(folder):
+    return [line for f in sorted(glob.glob(f"{folder}/part-*")) for line in open(f, encoding="utf-8", newline="\n").read().split("\n")[:-1]]
+
+
+def test_written_lines_hold_one_row_each(spark, tmp_dir):
+    # Words and teachers with line feeds and backslashes, made up for the test.
+    spark.createDataFrame([("f", 1, "b a\nx b"), ("f", 2, "c\\n b a\nx"), ("f", 2, "c\\n b a\nx")],
+                          "file_name string, line_no long, value string").write.parquet(f"{tmp_dir}/corpus_lines.parquet")
+    words.word_count_job(spark, tmp_dir, out=f"{tmp_dir}/words")
+    assert _lines(f"{tmp_dir}/words/text") == ["(b,3)", "(a\\nx,2)", "(c\\\\n,1)"]
+    urls = ["http://s.x/t\nu", "http://s.x/t\nu", "http://s.x/a", "http://r.x/z"]
+    spark.createDataFrame([(i, None, u) for i, u in enumerate(urls)], "visit_id long, logged_at timestamp, line string"
+                          ).write.parquet(f"{tmp_dir}/visit_log.parquet")
+    visits.favorite_teacher_job(spark, tmp_dir, out=f"{tmp_dir}/teachers")
+    assert _lines(f"{tmp_dir}/teachers/text") == ["(t\\nu,2)", "(a,1)", "(z,1)"]
+    visits.subject_teacher_counts_job(spark, tmp_dir, out=f"{tmp_dir}/pairs")
+    assert _lines(f"{tmp_dir}/pairs/text") == ["((s,t\\nu),2)", "((r,z),1)", "((s,a),1)"]
+    visits.subject_top_teachers_nested_job(spark, tmp_dir, out=f"{tmp_dir}/nested")
+    assert _lines(f"{tmp_dir}/nested/text") == ["(r,[(1,z,1)])", "(s,[(1,t\\nu,2),(2,a,1)])"]
+
+
+def test_counting_text_files(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/a.txt", "w", encoding="utf-8", newline="") as file:
+        file.write("b  a\r\n\nb\n")
+    counts = words.count_text_files(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    assert {r.word: r.counts for r in counts.collect()} == {"b": 2, "": 2, "a\r": 1}
+    assert _lines(f"{tmp_dir}/out/text") == ["(,2)", "(b,2)", "(a\r,1)"]
+
+
+def test_quarantines_hold_the_malformed_lines(spark, tmp_dir):
+    def quarantined(job, table, rows, schema, folder, column="line"):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/{table}.parquet")
+        job(spark, tmp_dir, out=f"{tmp_dir}/{folder}")
+        return sorted(map(str, (r[column] for r in spark.read.parquet(f"{tmp_dir}/{folder}/tagged").where(
+            "status = 'quarantine'").collect())))
+
+    assert quarantined(visits.parse_visit_urls, "visit_log", [(1, None, "http://a.b/c"), (2, None, "junk"), (3, None, None)],
+                       "visit_id long, logged_at timestamp, line string", "v") == ["None", "junk"]
+    assert quarantined(iplocation.parse_ip_rules, "ip_rules", [("#",), ("a|b|1|2|c|d|P",), ("a|b|3|2|c|d|P",)], "line string", "r") == [
+        "#", "a|b|3|2|c|d|P"]
+    assert quarantined(iplocation.parse_access_ips, "access_log", [("t|1.2.3.4|",), ("t",), ("t|x|",)], "line string", "a") == [
+        "t", "t|x|"]
+
+
 def test_partitioned_output_has_one_folder_per_subject(spark, sf, tmp_dir):
     rows = visits.subject_partitioned_top_teachers_job(spark, sf, n=10, out=tmp_dir).collect()
     folders = glob.glob(os.path.join(tmp_dir, "by_subject", "subject=*"))

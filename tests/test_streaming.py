@@ -198,17 +198,17 @@ def test_seen_offsets_are_few_ranges_and_late_records_pass_once(spark, tmp_dir):
 
 
 def test_positions_keep_one_row_per_partition(spark, tmp_dir):
-    values = os.path.join(tmp_dir, "values")
+    values, positions = os.path.join(tmp_dir, "values"), os.path.join(tmp_dir, "positions")
     batches = [[(0, 0, 1, "a"), (0, 1, 1, "b"), (1, 7, 1, "c")], [(0, 1, 1, "b"), (0, 1, 1, "b")], [],
                [(0, 4, 1, "d"), (0, 4, 1, "d"), (1, 7, 1, "c"), (1, 8, 1, "e")]]
     for n, rows in enumerate(batches):
         batch = kafka.decoded_values(spark.createDataFrame(_records(rows), RECORD_SCHEMA))
         for _ in range(2):  # the second time as a replay
-            moved = kafka.write_beyond_positions(batch, values, n)
+            moved = kafka.write_beyond_positions(batch, values, positions, n)
             moved = sorted((r.partition, r.position, r.until_offset) for r in moved.collect())
     assert moved == [(0, 2, 5), (1, 8, 9)]
     assert sorted(r.offset for r in spark.read.parquet(values).collect()) == [0, 1, 4, 7, 8]
-    assert sorted(map(tuple, kafka.positions_before(spark, values, 4).collect())) == [("t", 0, 5), ("t", 1, 9)]
+    assert sorted(map(tuple, kafka.positions_before(spark, positions, 4).collect())) == [("t", 0, 5), ("t", 1, 9)]
 
 
 def test_report_of_a_stream_equals_the_report_of_all_visits_after_every_batch(spark, tmp_dir):

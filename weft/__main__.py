@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from .plans import iplocation, kafka, people, visits, words
+from .plans import accesslog, iplocation, kafka, people, visits, words
 from .session import build_session
 from .streaming import jobs as stream_jobs
 
-MODULES = (visits, words, iplocation, people, kafka, stream_jobs)
+MODULES = (visits, words, iplocation, accesslog, people, kafka, stream_jobs)
 
 
 def available_jobs() -> dict:

@@ -16,6 +16,7 @@ from ..functions.times import utc_time
 from ..operators.parsing import load_delimited
 from ..sources.files import materialize, read_text
 from ..sources.tables import read_table
+from .iplocation import locate, valid_rules
 
 TEXT_FIELDS = ("ip", "host", "path", "user_agent", "referer")
 
@@ -59,11 +60,74 @@ def sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
         F.sum("hits").alias("hits")).drop("session")
 
 
+def page_moves(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """How often ``to_path`` directly followed ``from_path`` within a session, in
+    requests (ip_num, logged_at, path). NULL comes before a session's first path
+    and after its last. Requests of one time follow each other by path.
+
+    An address's requests are put in order minute by minute, and the edges of
+    the minutes are then joined up, so a crawler's requests stay spread.
+    """
+    silence = lambda before, after: F.unix_micros(after) - F.unix_micros(before) > pause_minutes * 60_000_000
+    request = F.struct("logged_at", "path")
+    timed = requests.select("ip_num", F.floor(F.unix_seconds("logged_at") / 60).alias("minute"), request.alias("request"))
+    order = Window.partitionBy("ip_num", "minute").orderBy("request")
+    inside = timed.select(F.lag("request").over(order).alias("before"), F.col("request").alias("after")).where("before IS NOT NULL")
+    edges = timed.groupBy("ip_num", "minute").agg(F.min("request").alias("first"), F.max("request").alias("last"))
+    between = edges.select(F.lag("last").over(Window.partitionBy("ip_num").orderBy("minute")).alias("before"),
+                           F.col("first").alias("after"))
+    ends = edges.groupBy("ip_num").agg(F.max("last").alias("before")).select("before", F.lit(None).cast(
+        timed.schema["request"].dataType).alias("after"))
+    from_path, to_path = F.col("before")["path"], F.col("after")["path"]
+    move = lambda left, right: F.struct(left.alias("from_path"), right.alias("to_path"))
+    none = F.lit(None).cast("string")
+    moves = F.when(silence(F.col("before")["logged_at"], F.col("after")["logged_at"]),
+                   F.array(move(from_path, none), move(none, to_path))).otherwise(F.array(move(from_path, to_path)))
+    return inside.unionByName(between).unionByName(ends).select(F.inline(moves)).groupBy("from_path", "to_path").agg(
+        F.count(F.lit(1)).alias("moves"))
+
+
+def traffic_rollup(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """Hits and distinct addresses of requests (day, host, ip_num) for every
+    day, province and host, and with any of the three left out (NULL).
+
+    Repeated requests of an address are combined first. Each subtotal is then
+    grouped with the address, which makes distinct addresses a plain count.
+    """
+    visitors = requests.groupBy("day", "host", "ip_num").agg(F.count(F.lit(1)).alias("hits"))
+    located = locate(visitors, rules)
+    levels = ["day", "province", "host"]
+    per_address = located.groupingSets(
+        [[*[F.col(c) for n, c in enumerate(levels) if chosen >> n & 1], F.col("ip_num")] for chosen in range(8)],
+        *levels, "ip_num").agg(F.sum("hits").alias("hits"))
+    return per_address.groupBy(*levels).agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("ips"))
+
+
+# ------------------------------------------------------------------- jobs
+
+def timed_requests(lines: DataFrame, least_fields: int = 2) -> DataFrame:
+    """(ip_num, logged_at, host, path) of the lines with an existing time, an
+    address and at least ``least_fields`` fields."""
+    fields = ipv4.fields(F.col("line"))
+    return (lines.where(F.size(fields) >= least_fields)
+            .select(utc_time(F.get(fields, 0)).alias("logged_at"), F.get(fields, 1).alias("ip"),
+                    F.get(fields, 2).alias("host"), F.get(fields, 3).alias("path"))
+            .where(F.col("logged_at").isNotNull() & ipv4.is_address(F.col("ip")))
+            .select(ipv4.address_number(F.col("ip")).alias("ip_num"), "logged_at", "host", "path"))
+
+
+def page_flow_job(spark: SparkSession, root: str, pause_minutes: int = 30) -> DataFrame:
+    """How visitors move from page to page, and where their sessions begin and end."""
+    return page_moves(timed_requests(read_table(spark, root, "access_log"), 4).drop("host"), pause_minutes)
+
+
+def traffic_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and distinct visitors by day, province and site, with every subtotal and the grand total."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int"))
+    requests = timed_requests(read_table(spark, root, "access_log"), 3).select(day.alias("day"), "host", "ip_num")
+    return traffic_rollup(requests, valid_rules(read_table(spark, root, "ip_rules")))
+
+
 def visitor_sessions_job(spark: SparkSession, root: str, pause_minutes: int = 30) -> DataFrame:
     """Sessions of every client address in the access log."""
-    fields = ipv4.fields(F.col("line"))
-    requests = (read_table(spark, root, "access_log")
-                .select(utc_time(F.get(fields, 0)).alias("logged_at"), F.get(fields, 1).alias("ip"))
-                .where(F.col("logged_at").isNotNull() & ipv4.is_address(F.col("ip")))
-                .select(ipv4.address_number(F.col("ip")).alias("ip_num"), "logged_at"))
-    return sessions(requests, pause_minutes)
+    return sessions(timed_requests(read_table(spark, root, "access_log")).select("ip_num", "logged_at"), pause_minutes)

@@ -97,3 +97,40 @@ s AS (
 ),
 n AS (SELECT *, sum(opens) OVER (PARTITION BY ip_num ORDER BY moment RANGE UNBOUNDED PRECEDING) AS session FROM s)
 SELECT ip_num, min(moment) AS session_start, max(moment) AS session_end, count(*) AS hits FROM n GROUP BY ip_num, session"""
+
+
+_TIMED = """, t AS (
+  SELECT f[2] AS ip, f[3] AS host, f[4] AS path, len(f) AS n,
+         try_strptime(f[1][1:14], '%Y%m%d%H%M%S') + to_microseconds(TRY_CAST(f[1][15:20] AS BIGINT)) AS moment
+  FROM (SELECT string_split(line, '|') AS f FROM access_log) WHERE regexp_full_match(f[1], '[0-9]{23}')
+)"""
+
+PAGE_FLOW_SQL = _PARSED + _TIMED + """,
+q AS (SELECT ip_num, moment, path, row_number() OVER (PARTITION BY ip_num ORDER BY moment, path) AS i
+      FROM t JOIN (SELECT DISTINCT ip, ip_num FROM a) USING (ip) WHERE moment IS NOT NULL AND n >= 4),
+moved AS (SELECT x.path AS from_path, y.path AS to_path, y.moment - x.moment > INTERVAL 30 MINUTE AS apart
+      FROM q x FULL JOIN q y ON x.ip_num = y.ip_num AND x.i + 1 = y.i)
+SELECT from_path, to_path, count(*) AS moves FROM (
+  SELECT from_path, to_path FROM moved WHERE apart IS NOT TRUE
+  UNION ALL SELECT from_path, NULL FROM moved WHERE apart UNION ALL SELECT NULL, to_path FROM moved WHERE apart) GROUP BY ALL"""
+
+TRAFFIC_ROLLUP_SQL = _PARSED + _TIMED + """,
+q AS (SELECT CAST(moment AS DATE) AS day, province, host, ip_num
+      FROM t JOIN (SELECT DISTINCT ip, ip_num, province FROM loc) USING (ip) WHERE moment IS NOT NULL AND n >= 3)
+SELECT day, province, host, count(*) AS hits, count(DISTINCT ip_num) AS ips FROM q GROUP BY CUBE (day, province, host)"""
+
+BUSY_VISITORS_SQL = _PARSED + _TIMED + """,
+q AS (SELECT ip_num, CAST(floor(epoch(moment) / 300) AS BIGINT) AS slot
+      FROM t JOIN (SELECT DISTINCT ip, ip_num FROM a) USING (ip) WHERE moment IS NOT NULL)
+SELECT make_timestamp((slot - k) * 300000000) AS window_start, ip_num, count(*) AS hits
+FROM q CROSS JOIN range(12) x(k) GROUP BY ALL HAVING count(*) >= 3"""
+
+PUBLISHED_RULES_SQL = _PARSED + """,
+b AS (SELECT start_num AS x FROM r UNION SELECT end_num + 1 FROM r),
+c AS (SELECT x AS lo, lead(x) OVER (ORDER BY x) - 1 AS hi FROM b),
+w AS (SELECT lo, hi, first(province ORDER BY start_num DESC, end_num, province) AS province
+      FROM c JOIN r ON lo BETWEEN start_num AND end_num GROUP BY lo, hi),
+g AS (SELECT *, CASE WHEN lag(hi) OVER o + 1 = lo AND lag(province) OVER o = province THEN 0 ELSE 1 END AS opens
+      FROM w WINDOW o AS (ORDER BY lo)),
+n AS (SELECT *, sum(opens) OVER (ORDER BY lo) AS run FROM g)
+SELECT min(lo) AS start_num, max(hi) AS end_num, any_value(province) AS province FROM n GROUP BY run"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
+from ..operators.ordering import running_max, spread_in_order
 from ..sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -91,6 +93,51 @@ def start_positions(commits: DataFrame, group: str) -> DataFrame:
             .select("topic", "partition", F.col("committed").alias("start")))
 
 
+def audit_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per saved position, the records finished since the position before it, and
+    those that a step backwards makes the group read again.
+
+    The positions saved for a partition cut its offsets into stretches. Records
+    are counted per stretch, and sums over the stretches then give the number
+    of records below any position.
+    """
+    part = ["topic", "partition"]
+    saved = commits.select("group_id", *part, "committed_at", "until_offset").distinct()
+    cuts = saved.groupBy(*part).agg(F.sort_array(F.collect_set("until_offset")).alias("cuts"))
+    stretch = F.size(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    # Every array holds the positions saved for one partition, and records of other partitions play no part.
+    counts = (distinct_records(records.select(*RECORD_KEY)).join(bounded_broadcast(cuts), part)
+              .groupBy(*part, stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("n")))
+    below = (cuts.select(*part, F.posexplode("cuts").alias("stretch", "until_offset"))
+             .join(counts, [*part, "stretch"], "left")
+             .select(*part, "until_offset", F.coalesce(F.sum("n").over(
+                 Window.partitionBy(*part).orderBy("until_offset")), F.lit(0)).alias("below")))
+    order = Window.partitionBy("group_id", *part).orderBy("committed_at", "until_offset")
+    moved = saved.join(below, [*part, "until_offset"]).select(
+        "group_id", *part, "committed_at", "until_offset", F.lag("until_offset").over(order).alias("from_offset"),
+        (F.col("below") - F.coalesce(F.lag("below").over(order), F.lit(0))).alias("moved"))
+    return moved.select("group_id", *part, "committed_at", "until_offset", "from_offset",
+                        F.greatest("moved", F.lit(0)).alias("finished"), F.greatest(-F.col("moved"), F.lit(0)).alias("replayed"))
+
+
+def trace_retries(records: DataFrame, topic: str, retry_topic: str) -> DataFrame:
+    """Each keyed record of ``retry_topic`` with the latest record of ``topic``
+    that has its key and is not later; ties go to the greatest partition, then
+    offset. The origin's columns are NULL where there is none.
+
+    The latest record before is a running maximum in order of time, so even one
+    key that most records share is spread over many tasks.
+    """
+    keyed = distinct_records(records.where(F.col("key").isNotNull() & F.col("topic").isin(topic, retry_topic))
+                             .select(*RECORD_KEY, "timestamp", "key")).withColumn("retry", F.col("topic") == retry_topic)
+    order = [F.col(c).asc() for c in ("timestamp", "retry", "partition", "offset")]
+    origin = F.when(~F.col("retry"), F.struct("timestamp", "partition", "offset"))
+    traced = running_max(spread_in_order(keyed, order, ["key"]), origin, order, ["key"], "origin", own=False)
+    return traced.where("retry").select(
+        "partition", "offset", F.col("origin.partition").alias("origin_partition"), F.col("origin.offset").alias("origin_offset"),
+        (F.unix_micros("timestamp") - F.unix_micros("origin.timestamp")).alias("delay_us"))
+
+
 # ------------------------------------------------------------------- jobs
 
 def kafka_late_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +149,14 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lag of every consumer group position against the recorded partitions."""
     return lag(read_table(spark, root, "consumer_offsets"),
                read_table(spark, root, "kafka_messages"))
+
+
+def consumer_commit_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each saved consumer position finished, and what a reset repeats."""
+    return audit_commits(read_table(spark, root, "consumer_offsets"), read_table(spark, root, "kafka_messages"))
+
+
+def kafka_retry_trace_job(spark: SparkSession, root: str, topic: str = "wordlines",
+                          retry_topic: str = "wordlines-retry") -> DataFrame:
+    """Where the keyed records of the retry topic came from, and how much later they were tried again."""
+    return trace_retries(read_table(spark, root, "kafka_messages"), topic, retry_topic)

@@ -32,3 +32,17 @@ WHERE c.start IS NULL OR m."offset" >= c.start"""
 
 DISTINCT_RECORDS_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", timestamp_type, "key", value FROM kafka_messages"""
+
+COMMIT_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset" AS o FROM kafka_messages),
+c AS (SELECT *, lag(until_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, until_offset) AS lo
+      FROM (SELECT DISTINCT * FROM consumer_offsets))
+SELECT group_id, c.topic, c.partition, committed_at, until_offset, lo,
+       count(o) FILTER (o < until_offset AND (lo IS NULL OR o >= lo)), count(o) FILTER (o >= until_offset AND o < lo)
+FROM c LEFT JOIN r ON r.topic = c.topic AND r.partition = c.partition GROUP BY ALL"""
+
+RETRY_TRACE_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset" AS o, epoch_us(timestamp) AS t, key FROM kafka_messages WHERE key IS NOT NULL)
+SELECT a.partition, a.o, max({t: b.t, p: b.partition, o: b.o}).p, max({t: b.t, p: b.partition, o: b.o}).o, a.t - max(b.t)
+FROM r a LEFT JOIN r b ON b.topic = 'wordlines' AND b.key = a.key AND b.t <= a.t
+WHERE a.topic = 'wordlines-retry' GROUP BY a.partition, a.o, a.t"""

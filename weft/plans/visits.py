@@ -114,12 +114,6 @@ def parse_visit_urls(spark: SparkSession, root: str, out: str | None = None) ->
             .select("visit_id", "logged_at", "subject", "teacher"))
 
 
-def quarantined_visits(spark: SparkSession, tagged_path: str) -> DataFrame:
-    """Rows set aside by ``parse_visit_urls``: visit_id, logged_at, line."""
-    return (spark.read.parquet(tagged_path).where(F.col("status") == "quarantine")
-            .select("visit_id", "logged_at", "line"))
-
-
 def subject_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
     """Visits per (subject, teacher), each visit_id counted once."""
     return _counts(spark, root)
@@ -228,11 +222,12 @@ def teacher_count_text_roundtrip(spark: SparkSession, root: str, out: str | None
 
 def favorite_teacher_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Visits per teacher, written as '(teacher,counts)' lines from most to
-    least visited; returns the counts."""
+    least visited; returns the counts. Line feeds and backslashes are written
+    escaped, as in all text outputs."""
     out = out or run_dir(spark, "favorite-teacher")
     counts = materialize(teacher_counts(spark, root), os.path.join(out, "counts"))
-    write_text_lines(counts.orderBy(*by_count()), os.path.join(out, "text"),
-                     tuple_text("teacher", "counts"))
+    escaped = counts.orderBy(*by_count()).withColumn("teacher", escape_line(F.col("teacher")))
+    write_text_lines(escaped, os.path.join(out, "text"), tuple_text("teacher", "counts"))
     return counts
 
 
@@ -252,10 +247,10 @@ def subject_top_teachers_nested_job(spark: SparkSession, root: str, n: int = 10,
     nested = materialize(subject_top_teachers_nested(spark, root, n),
                          os.path.join(out, "rows"))
     items = F.array_join(F.transform(
-        "top", lambda e: F.format_string("(%s,%s,%s)", e["sub_rk"], e["teacher"], e["counts"])),
+        "top", lambda e: F.format_string("(%s,%s,%s)", e["sub_rk"], escape_line(e["teacher"]), e["counts"])),
         ",")
     write_text_lines(nested.orderBy("subject"), os.path.join(out, "text"),
-                     F.format_string("(%s,[%s])", F.col("subject"), items))
+                     F.format_string("(%s,[%s])", escape_line(F.col("subject")), items))
     return nested
 
 
@@ -308,7 +303,7 @@ def subject_teacher_counts_job(spark: SparkSession, root: str, out: str | None =
     lines from most to least visited (ties by subject, then teacher)."""
     out = out or run_dir(spark, "pair-counts")
     counts = materialize(_counts(spark, root), os.path.join(out, "counts"))
-    line = F.format_string("((%s,%s),%s)", F.col("subject"), F.col("teacher"), F.col("counts"))
+    line = F.format_string("((%s,%s),%s)", escape_line(F.col("subject")), escape_line(F.col("teacher")), F.col("counts"))
     write_text_lines(counts.orderBy(F.col("counts").desc(), "subject", "teacher"),
                      os.path.join(out, "text"), line)
     return counts

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import tokens
+from ..functions.text import escape_line, tokens
 from ..operators.ranking import top_k
 from ..operators.sketches import approx_distinct, heavy_hitters
 from ..operators.totals import merge_counts, read_totals
@@ -81,15 +81,25 @@ def word_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_words(_corpus_words(spark, root))
 
 
-def word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Count words and write '(word,counts)' lines, most frequent first."""
-    out = out or run_dir(spark, "word-count")
-    counts = materialize(word_counts(spark, root), os.path.join(out, "counts"))
-    write_text_lines(counts.orderBy(*by_count()), os.path.join(out, "text"),
-                     tuple_text("word", "counts"))
+def _write_counts(counts: DataFrame, out: str) -> DataFrame:
+    """Store the counts and write them as '(word,counts)' lines, most frequent first."""
+    counts = materialize(counts, os.path.join(out, "counts"))
+    escaped = counts.orderBy(*by_count()).withColumn("word", escape_line(F.col("word")))
+    write_text_lines(escaped, os.path.join(out, "text"), tuple_text("word", "counts"))
     return counts
 
 
+def word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count words and write '(word,counts)' lines, most frequent first. Line
+    feeds and backslashes are written escaped."""
+    return _write_counts(word_counts(spark, root), out or run_dir(spark, "word-count"))
+
+
+def count_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The same for the text files at ``path``."""
+    return _write_counts(count_words(words(read_text(spark, path))), out)
+
+
 def index_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write the word index of the text files below ``path``, where the folder
     ``file_name=<name>`` holds the lines of one file."""

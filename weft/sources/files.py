@@ -51,14 +51,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", "false").csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """JSON Lines; the schema is inferred when not given (an extra pass)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def write_by_group(df: DataFrame, path: str, group: str, order: Sequence[str],
                    num_partitions: int | None = None) -> None:
     """One folder per value of ``group``; inside it the rows follow ``order``.

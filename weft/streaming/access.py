@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ranges import BucketIndex, bucket_index, probe
-from ..operators.totals import write_latest
+from ..operators.totals import add_counts, read_totals, write_latest
+from ..plans.accesslog import timed_requests
 from ..plans.iplocation import UNKNOWN, access_ips, tag_access, winning_intervals
 from .common import start, write_batch
 
@@ -57,3 +58,40 @@ def running_province_hits(lines: DataFrame, rules: DataFrame, table: str, checkp
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each)
     return start(writer, checkpoint, once, interval)
+
+
+SLOT_SECONDS, WINDOW_SLOTS = 300, 12  # windows of one hour, one beginning every 5 minutes
+
+
+def busy_visitors(lines: DataFrame, table: str, checkpoint: str, limit: int = 3, once: bool = False,
+                  interval: str = "5 seconds") -> StreamingQuery:
+    """Addresses with at least ``limit`` requests in an hour; each batch upserts
+    the windows that it made busy or busier into ``table``.
+
+    Requests are kept as counts per address and 5 minutes, and the 12 windows
+    of a request are summed up from these. No window is ever closed, so late
+    lines count in theirs.
+    """
+    requests = timed_requests(lines).select(
+        "ip_num", F.floor(F.unix_seconds("logged_at") / SLOT_SECONDS).alias("slot"))
+    counts = f"{table}-slots"
+    hour = F.floor(F.col("slot") / WINDOW_SLOTS)
+    window = F.explode(F.sequence(F.col("slot") - (WINDOW_SLOTS - 1), F.col("slot"))).alias("window")
+
+    def each(batch, batch_id):
+        spark = batch.sparkSession
+        touched = batch.groupBy("ip_num", "slot").agg(F.count(F.lit(1)).alias("counts")).persist()
+        try:
+            add_counts(touched, counts, batch_id)
+            # All slots of a touched window lie in the hour of the request, the one before or the one after.
+            near = touched.select("ip_num", F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")).distinct()
+            held = read_totals(spark, counts, ["ip_num", "slot"]).withColumn("hour", hour).join(near, ["ip_num", "hour"], "left_semi")
+            busy = held.select("ip_num", "counts", window).groupBy("ip_num", "window").agg(
+                F.sum("counts").alias("hits")).where(F.col("hits") >= limit)
+            changed = busy.join(touched.select("ip_num", window).distinct(), ["ip_num", "window"], "left_semi")
+            write_latest(changed.select(F.timestamp_seconds(F.col("window") * SLOT_SECONDS).alias("window_start"), "ip_num", "hits"),
+                         table, batch_id, ["window_start", "ip_num"])
+        finally:
+            touched.unpersist()
+
+    return start(requests.writeStream.foreachBatch(each), checkpoint, once, interval)

@@ -81,6 +81,13 @@ def stream_province_hits(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, loc.path("totals"), ["province"], ["counts"])
 
 
+def stream_busy_visitors_job(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    """Windows of an hour in which an address sent at least ``limit`` requests."""
+    loc = Locations.fresh(spark, "busy-visitors")
+    finish(access.busy_visitors(stream_table(spark, root, "access_log"), loc.path("busy"), loc.checkpoint, limit, once=True))
+    return read_latest(spark, loc.path("busy"), ["window_start", "ip_num"], ["hits"])
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "kafka_messages")
 

@@ -84,40 +84,40 @@ def write_unseen(records: DataFrame, table: str, seen: str, batch_id: int) -> No
 def dedup_stream(records: DataFrame, table: str, checkpoint: str, once: bool = False,
                  interval: str = "5 seconds") -> StreamingQuery:
     """Each (topic, partition, offset) once in ``table``, even when a copy
-    arrives in a later batch; the offsets seen are kept in ``<table>-seen``."""
+    arrives in a later batch; the offsets seen are kept in ``<checkpoint>-seen``."""
     def each(batch, batch_id):
         batch.persist()
         try:
-            write_unseen(batch, table, f"{table}-seen", batch_id)
+            write_unseen(batch, table, f"{checkpoint}-seen", batch_id)
         finally:
             batch.unpersist()
 
     return start(records.writeStream.foreachBatch(each), checkpoint, once, interval)
 
 
-def positions_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """Per (topic, partition) the next offset to read when batch ``batch_id`` begins, from ``<table>-positions``."""
-    known = read_latest(spark, f"{table}-positions", PARTITION_KEY, ["position"], before=batch_id)
+def positions_before(spark: SparkSession, positions: str, batch_id: int) -> DataFrame:
+    """Per (topic, partition) the next offset to read when batch ``batch_id`` begins."""
+    known = read_latest(spark, positions, PARTITION_KEY, ["position"], before=batch_id)
     return known if known is not None else spark.createDataFrame([], "topic string, partition int, position bigint")
 
 
-def write_beyond_positions(decoded: DataFrame, values: str, batch_id: int) -> DataFrame:
+def write_beyond_positions(decoded: DataFrame, values: str, positions: str, batch_id: int) -> DataFrame:
     """Write a batch's records from each partition's position on to ``values`` and move the positions.
 
     A partition delivers its offsets in order, so whatever lies below its
-    position is a copy. The state is one row for each partition. Returns the
+    position is a copy. ``positions`` keeps one row for each partition. Returns the
     partitions that moved, with the position before (null at the first records),
     the smallest offset read and the position now.
     """
     spark = decoded.sparkSession
-    before = positions_before(spark, values, batch_id)
+    before = positions_before(spark, positions, batch_id)
     fresh = decoded.join(bounded_broadcast(before), PARTITION_KEY, "left").where(
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))).dropDuplicates(RECORD_KEY)
     write_batch(fresh.drop("position"), values, batch_id)
     written = read_batches(spark, f"{values}/{BATCH}={batch_id}", "topic string, partition int, offset bigint")
     moved = written.groupBy(*PARTITION_KEY).agg(
         F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("until_offset"))
-    write_latest(moved.select(*PARTITION_KEY, F.col("until_offset").alias("position")), f"{values}-positions", batch_id,
+    write_latest(moved.select(*PARTITION_KEY, F.col("until_offset").alias("position")), positions, batch_id,
                  PARTITION_KEY)
     return moved.join(before, PARTITION_KEY, "left")
 
@@ -132,7 +132,7 @@ def offset_ledger(records: DataFrame, ledger: str, values: str, checkpoint: str,
     consumer positions. A replayed batch writes the same rows.
     """
     def each(batch, batch_id):
-        moved = write_beyond_positions(batch, values, batch_id)
+        moved = write_beyond_positions(batch, values, f"{checkpoint}-positions", batch_id)
         write_batch(moved.select(*PARTITION_KEY, F.coalesce("position", "first_offset").alias("from_offset"), "until_offset"),
                     ledger, batch_id)
 
@@ -157,7 +157,7 @@ def resumable_ingest(records: DataFrame, starts: DataFrame, group: str, values:
     wanted = joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
 
     def each(batch, batch_id):
-        moved = write_beyond_positions(batch, values, batch_id)
+        moved = write_beyond_positions(batch, values, f"{checkpoint}-positions", batch_id)
         write_batch(moved.select(F.lit(group).alias("group_id"), *PARTITION_KEY, "until_offset",
                                  F.current_timestamp().alias("committed_at")), commits, batch_id)
 

@@ -7,13 +7,13 @@ across restarts from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.totals import write_latest
-from ..plans.visits import pair_counts, ranking_report, tag_visits
-from .common import BATCH, read_batches, start, unique_by, write_batch
+from ..plans.visits import pair_counts, ranking_report, tag_visits, visit_rows
+from .common import BATCH, finish, read_batches, start, unique_by, write_batch
 
 
 def ingest(log: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -79,3 +79,38 @@ def live_report(log: DataFrame, reports: str, checkpoint: str, n: int = 10,
             batch.unpersist()
 
     return start(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, once, interval)
+
+
+def land(spark: SparkSession, landing: str, table: str, checkpoint: str, run: int) -> None:
+    """Add the visits in files that are new in the folder ``landing`` to a table kept by day.
+
+    The checkpoint remembers which files were read. A visit_id that the table
+    holds already is left out; as its copies share their time, only the days
+    that the new files touch are looked at, and no other day is written.
+    """
+    schema = "visit_id bigint, logged_at timestamp, line string"
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int"))
+    keys = ["day", "run", BATCH]
+
+    def each(batch, batch_id):
+        found = visit_rows(batch).withColumn("day", day).persist()
+        try:
+            known = read_batches(spark, table, LANDED_SCHEMA).where(F.col(BATCH) != batch_id).join(
+                F.broadcast(found.select("day").distinct()), "day", "left_semi")  # one row per day
+            fresh = found.join(known.select("visit_id"), "visit_id", "left_anti")
+            (fresh.withColumn("run", F.lit(run)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table))
+        finally:
+            found.unpersist()
+
+    finish(start(spark.readStream.schema(schema).parquet(landing).writeStream.foreachBatch(each), checkpoint, once=True))
+
+
+LANDED_SCHEMA = ("visit_id bigint, logged_at timestamp, subject string, teacher string, day date, run int, "
+                 "batch_id bigint")
+
+
+def landed_days(spark: SparkSession, table: str) -> DataFrame:
+    """Per run and day the visits that the run added, and the day's visits after it."""
+    added = read_batches(spark, table, LANDED_SCHEMA).groupBy("run", "day").agg(F.count(F.lit(1)).alias("added"))
+    return added.withColumn("total", F.sum("added").over(Window.partitionBy("day").orderBy("run")))
