@@ -40,10 +40,15 @@ _SWAP_COST, _REPEAT_COST = 0.5, 0.5
 _SIGNS = "".join(_LOOKS)
 _SWAP = f"[{re.escape(_SIGNS)}]"
 _ANY = f"[a-z{re.escape(_SIGNS)}]"
-_MASKED = f"{_ANY}*(?:[a-z]{_SWAP}|{_SWAP}[a-z]){_ANY}*"
+# A run of letters and signs that holds both; every part of the pattern is matched once and never given back.
+_MIXED = f"(?<!{_ANY})(?P<mixed>(?:[a-z]++{_SWAP}|{_SWAP}++[a-z]){_ANY}*+)"
 _SPACED = f"(?<![^\\W_]){_ANY}(?:[ ._*-]{_ANY}){{3,}}(?![^\\W_])"
-_DRAWN = r"[a-z]*([a-z])\1\1[a-z]*"
-_DISGUISED = re.compile(f"{_SPACED}|(?<![^\\W_]){_MASKED}(?![^\\W_])|(?<![^\\W_]){_DRAWN}(?![^\\W_])")
+_DRAWN = r"(?<![^\W_])(?=[a-z]*?([a-z])\2\2)[a-z]++(?![^\W_])"
+_DISGUISED = re.compile(f"{_SPACED}|{_MIXED}|{_DRAWN}")
+_BOTH = re.compile(f"[a-z]{_SWAP}|{_SWAP}[a-z]")
+_TWICE = re.compile(r"(.)[ ._*-]?\1", re.S)
+_THRICE = re.compile(r"([a-z])\1\1")
+_SYMBOL = re.compile(r"[^\W_]*+(.)", re.S)  # up to the first sign that is no digit
 _WORD = re.compile(r"[^\W\d_]+")
 _CODES = np.full(256, 0, np.int64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
@@ -70,22 +75,42 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 def restore(disguised: str, model: np.ndarray, doubles: bool = False) -> str:
     """The likeliest plain spelling of a disguised word; with ``doubles``, signs written twice stay two letters."""
     signs = re.sub("[ ._*-]", "", disguised)
-    best = {"": 0.0}  # the best score of each spelling, one for every last letter
+    rows = model.tolist()
+    steps: list[list[tuple[int, str]]] = []  # for every run of a sign, what each reading of it follows, and its letters
+    scores, lasts = [0.0], [0]
     for sign, run in groupby(signs):
-        count, longer = len(list(run)), {}
+        count, step, reached, codes = len(list(run)), [], [], []
         for letter in _LOOKS.get(sign, sign):
+            code = ord(letter) - 96
             swapped = 0.0 if letter == sign else _SWAP_COST
             for times in range(2 if doubles and count == 2 else 1, min(count, 2) + 1):
-                cost = (swapped + _REPEAT_COST * (times != count))
-                for spelling, score in best.items():
-                    last = ord(spelling[-1]) - 96 if spelling else 0
-                    code = ord(letter) - 96
-                    total = score + model[last, code] + (times - 1) * model[code, code] - cost
-                    key = (letter, times)
-                    if key not in longer or total > longer[key][1]:
-                        longer[key] = (spelling + letter * times, total)
-        best = dict(longer.values())
-    return max(best, key=lambda s: best[s] + model[ord(s[-1]) - 96, 0])
+                cost = swapped + _REPEAT_COST * (times != count)
+                totals = [score + rows[last][code] + (times - 1) * rows[code][code] - cost for score, last in zip(scores, lasts)]
+                before = totals.index(max(totals))
+                step.append((before, letter * times))
+                reached.append(totals[before])
+                codes.append(code)
+        steps.append(step)
+        scores, lasts = reached, codes
+    ends = [score + rows[last][0] for score, last in zip(scores, lasts)]
+    at, spelling = ends.index(max(ends)), []
+    for step in reversed(steps):
+        at, letters = step[at]
+        spelling.append(letters)
+    return "".join(reversed(spelling))
+
+
+def mixed_word(found: re.Match) -> tuple[int, int]:
+    """Bounds of the word within a run of letters and signs: like any word, it has no letter or digit beside it."""
+    start, end = found.span()
+    text = found.string
+    if start and text[start - 1].isalnum():
+        symbol = _SYMBOL.match(text, start, end)
+        start = symbol.end() if symbol else end
+    if end < len(text) and text[end].isalnum():
+        while end > start and text[end].isalnum():
+            end -= 1
+    return start, end
 
 
 def readings(disguised: str, model: np.ndarray) -> str:
@@ -93,7 +118,9 @@ def readings(disguised: str, model: np.ndarray) -> str:
 
     Signs at its end may be letters or not belong to it, as in "a word!".
     """
-    found = [restore(disguised, model), restore(disguised, model, True)]
+    found = [restore(disguised, model)]
+    if _TWICE.search(disguised):
+        found.append(restore(disguised, model, True))
     word = disguised.rstrip(_SIGNS + " ._*-")
     if word != disguised:
         found += [readings(word, model) if _DISGUISED.fullmatch(word) else word]
@@ -103,12 +130,15 @@ def readings(disguised: str, model: np.ndarray) -> str:
 def plain_text(text: str, model: np.ndarray, known: dict[str, str]) -> str:
     """The lower-cased text with disguised words restored; ``known`` remembers them."""
     def plain(found: re.Match) -> str:
-        word = found[0]
+        start, end = mixed_word(found) if found["mixed"] else found.span()
+        word = found.string[start:end]
+        if found["mixed"] and not _BOTH.search(word) and not _THRICE.search(word):
+            return found[0]
         if word not in known:
             if len(known) > 100_000:
                 known.clear()
             known[word] = readings(word, model)
-        return known[word]
+        return found.string[found.start():start] + known[word] + found.string[end:found.end()]
 
     return _DISGUISED.sub(plain, text.lower())
 
