@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import json
+import time
+import tracemalloc
 
 import pytest
 
@@ -43,6 +45,29 @@ def test_tag_paths_choose_the_parts(page, count):
     assert len(got) == count and not {"Teaser", "TeaserRead more", "Read more", "Imprint"} & set(got)
 
 
+@pytest.mark.parametrize("tail", [
+    '<ol class="commentlist"><li>Nice post, really!</li><li>I agree, it is.</li></ol>',
+    '<h3>2 replies</h3><ol><li><b>Ann</b><p>Nice post, really! I read it twice.</p></li><li><b>Bo</b><p>I agree, it is.</p></li></ol>',
+    '<h3>Read next</h3><ul><li><a href="a">Another story of this kind</a></li><li><a href="b">And one more</a></li></ul>',
+    '<div><a href="t">tag</a> <a href="u">other tag</a></div>'])
+def test_links_and_comments_at_the_end_of_an_article_go(tail):
+    assert len(main_text.main_blocks(f"<body><article><h1>Title</h1>{STORY}{tail}</article></body>")) == 7
+
+
+def test_lists_of_the_story_stay():
+    page = f"<body><article><h1>Title</h1>{STORY}<ul><li>one thing<li>another, with <a href=x>a link</a></ul></article></body>"
+    assert main_text.main_blocks(page)[-2:] == ["one thing", "another, with a link"]
+
+
+def test_deeply_nested_pages_take_time_and_memory_in_proportion():
+    nested = "<div>word, " * 100_000
+    tracemalloc.start()
+    start = time.process_time()
+    assert len(main_text.main_blocks(f"<body>{nested}</body>")) > 0
+    assert time.process_time() - start < 30 and tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+
+
 @pytest.mark.parametrize("wrapper", [
     '<article class="post has-comments">', '<div id="page" class="no-sidebar">', '<main class="with-banner"><div class="share">'])
 def test_names_of_wrappers_do_not_hide_the_story(wrapper):
