@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..session import shared_root
 
 
-def connected_components(links: DataFrame, name: str) -> DataFrame:
-    """(doc_id, ``name``): every linked id with the smallest id that links lead to.
+def connected_components(links: DataFrame, name: str, member: str = "doc_id") -> DataFrame:
+    """(``member``, ``name``): every linked id with the smallest id that links lead to.
 
     ``links`` has the columns a and b. In every turn each id joins its larger
     neighbours, then its smaller ones, to the smallest of them; a component
@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, name: str) -> DataFrame:
         if now == state or not now[0]:
             break
         state = now
-    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias(name)).unionByName(
-        edges.select(F.col("b").alias("doc_id"), F.col("b").alias(name)).distinct())
+    return edges.select(F.col("a").alias(member), F.col("b").alias(name)).unionByName(
+        edges.select(F.col("b").alias(member), F.col("b").alias(name)).distinct())
 
 
 def joined_to_smallest(edges: DataFrame, larger: bool) -> DataFrame:

@@ -1,12 +1,12 @@
 """Near-duplicate documents by MinHash signatures and an inverted join of their coordinates.
 
-Every text is posted under each (coordinate, value) of its signature. Texts
-that share enough of their postings form families: only the rarest postings
-of a text have to be looked at, because two texts that agree on M of K
-coordinates also agree on one of the K - M + 1 rarest of either. Inside a
-family, pairs that agree on M coordinates are confirmed on their full
-shingle sets, many at once. Equal sets are one text throughout, and a large
-family is compared in blocks, so no group of copies has to fit in one task.
+Every text is posted under the values of its signature, two coordinates at a
+time. The postings that two texts share are counted, and pairs with enough of
+them form families. A posting that very many texts share would make too many
+pairs; its texts form one family as they are. Inside a family, pairs that agree
+on enough coordinates are confirmed on their full shingle sets, many at once.
+Equal sets are one text throughout, and a large family is compared in blocks,
+so no group of copies has to fit in one task.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from .components import connected_components
 from .texts import WordIds, spaced_words, text_bytes, window_hashes
 
 COORDINATES = 64
-# Of 64 coordinates a pair with similarity 0.8 agrees on 51 on average, and on
-# fewer than 38 once in 30,000 pairs.
-MATCHES = 38
+# Two texts of similarity 0.8 share 20 of their 32 postings on average, and fewer than 6 once in forty million pairs.
+COLLISIONS = 6
+# They agree on 51 of 64 coordinates on average, and on fewer than 32 once in fifty million pairs.
+MATCHES = 32
+# Texts of a posting that are paired with each other; more of them join a family at once.
+CROWD = 128
 # Most shingles and texts, on average, of a block that one task compares with another.
 BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 1000
 
@@ -69,26 +72,21 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, signature array<int>")
 
 
-def families(texts: DataFrame) -> DataFrame:
-    """(doc_id, family): texts joined by their rarest shared postings; texts that share too few are left out.
-
-    A posting is joined to its smallest text only, so a posting that many
-    texts share makes as many rows as texts, not as pairs.
-    """
-    postings = texts.select("doc_id", F.posexplode("signature").alias("at", "value")).select(
-        "doc_id", F.shiftleft(F.col("at").cast("bigint"), 32).bitwiseOR(
-            F.col("value").cast("bigint").bitwiseAND(0xFFFFFFFF)).alias("posting"))
+def counted_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of links (a, b) between ``texts`` (text_id, signature) worth comparing: pairs with enough
+    shared postings, and the texts of crowded postings each with the smallest."""
+    at = F.sequence(F.lit(0), F.lit(COORDINATES - 2), F.lit(2))
+    postings = texts.select("text_id", F.explode(F.transform(at, lambda i: F.xxhash64(
+        i, F.get("signature", i), F.get("signature", i + 1)))).alias("posting"))
     shared = postings.groupBy("posting").agg(
-        F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    own = postings.join(shared, "posting").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "posting"))).alias("own"))
-    rarest = own.where(F.size("own") >= MATCHES).select(
-        "doc_id", F.explode(F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))).alias("p")).select(
-        "doc_id", F.col("p.posting").alias("posting"))
-    rarest = rarest.checkpoint()
-    first = rarest.groupBy("posting").agg(F.min("doc_id").alias("first"))
-    return connected_components(
-        rarest.join(first, "posting").select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "family")
+        F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("first")).where("texts > 1")
+    held = postings.join(shared, "posting")
+    small = held.where(F.col("texts") <= CROWD).groupBy("posting").agg(F.sort_array(F.collect_list("text_id")).alias("ids"))
+    pairs = small.select(F.posexplode("ids").alias("place", "a"), "ids").select(
+        "a", F.explode(F.slice("ids", F.lit(1), F.col("place"))).alias("b"))
+    near = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("collisions")).where(F.col("collisions") >= COLLISIONS)
+    crowded = held.where(F.col("texts") > CROWD).select(F.col("text_id").alias("a"), F.col("first").alias("b"))
+    return near.select("a", "b"), crowded.where("a <> b").distinct()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -128,7 +126,7 @@ class Texts:
     @classmethod
     def of(cls, table: pa.Table) -> Texts:
         flat = table["signature"].combine_chunks().flatten().to_numpy()
-        return cls(table["doc_id"].to_numpy(), flat.reshape(-1, COORDINATES),
+        return cls(table["text_id"].to_numpy(), flat.reshape(-1, COORDINATES),
                    [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
 
     def part(self, start: int) -> Texts:
@@ -177,32 +175,36 @@ def links_in_family(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def confirmed_links(docs: DataFrame, signed: DataFrame, family: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b): links between texts of the same family, confirmed on their full shingle sets.
+def confirmed_links(docs: DataFrame, texts: DataFrame, family: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): links between ``texts`` of the same family, confirmed on their full shingle sets.
+
+    A text is read again from the row of ``docs`` that has its doc_id and set.
 
     A family that exceeds a block is cut into blocks, and every
     two blocks meet in a task of their own.
     """
-    members = signed.select("doc_id", "n_shingles", "signature").join(family, "doc_id")
+    members = texts.join(family, "text_id")
     sizes = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS))
-        .cast("int").alias("blocks"), F.count(F.lit(1)).alias("texts"))
-    members = members.join(sizes.where("texts > 1"), "family").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .cast("int").alias("blocks"))
+    members = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds()
         for batch in batches:
             sets = [shingle_set(t, ids, words).tobytes() for t in batch.column("text").to_pylist()]
+            # A doc_id may repeat with another text, whose set is not the one that is asked for.
+            own = pa.array([xxhash.xxh3_128_digest(s) == k for s, k in zip(sets, batch.column("set_key").to_pylist())])
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, pa.field("shingles", pa.binary()), pa.array(sets, pa.binary()))
+            batch = batch.set_column(at, pa.field("shingles", pa.binary()), pa.array(sets, pa.binary()))
+            yield batch.drop_columns(["set_key"]).filter(own)
 
-    placed = docs.select("doc_id", text_bytes().alias("text")).join(
-        members.select("doc_id", "family", "blocks", "block", "signature"), "doc_id").select(
-        "doc_id", "family", "blocks", "block", "signature", "text").mapInArrow(
-        add_sets, "doc_id long, family long, blocks int, block int, signature array<int>, shingles binary")
+    placed = docs.select("doc_id", text_bytes().alias("text")).join(members, "doc_id").select(
+        "text_id", "family", "blocks", "block", "signature", "text", "set_key").mapInArrow(
+        add_sets, "text_id long, family long, blocks int, block int, signature array<int>, shingles binary"
+    ).dropDuplicates(["text_id"])
     meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "family", "signature", "shingles",
+        "text_id", "family", "signature", "shingles",
         F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         (F.col("block") > F.col("other")).cast("int").alias("side"))
     return meetings.groupBy("family", "first", "second").applyInArrow(links_in_family(percent), "a long, b long")
@@ -225,15 +227,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     signatures(docs, words).write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("text_id"))
-    texts = usable.join(copies, "set_key").where("doc_id = text_id").select(
-        "doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
-    confirmed_links(docs, texts, families(texts), words, percent).write.parquet(f"{path}/links")
-    groups = connected_components(spark.read.parquet(f"{path}/links"), "component_id")
-    named = copies.join(groups.withColumnRenamed("doc_id", "text_id"), "text_id", "left").select(
-        "set_key", F.coalesce("component_id", "text_id").alias("component_id"))
-    out = signed.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
+    # Every different set is one text, with a number of its own.
+    usable.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+    ).withColumn("text_id", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    near, crowded = counted_pairs(texts)
+    near.unionByName(crowded).write.parquet(f"{path}/near")
+    family = connected_components(spark.read.parquet(f"{path}/near"), "family", "text_id")
+    confirmed_links(docs, texts, family, words, percent).write.parquet(f"{path}/links")
+    numbered = usable.select("doc_id", "set_key").join(texts.select("set_key", "text_id"), "set_key")
+    repeated = numbered.groupBy("doc_id").agg(F.min("text_id").alias("b"), F.max("text_id").alias("last")).where(
+        "b < last").join(numbered, "doc_id").select(F.col("text_id").alias("a"), "b")
+    links = spark.read.schema("a long, b long").parquet(f"{path}/links").unionByName(repeated)
+    groups = texts.select("set_key", "text_id", "doc_id").join(
+        connected_components(links, "group", "text_id"), "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    out = signed.join(groups.join(smallest, "group").select("set_key", "component_id"), "set_key", "left").select(
+        "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
