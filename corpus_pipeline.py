@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.llm.decontamination import contaminated, find_passages
 from weft.llm.near_duplicates import near_duplicate_groups
-from weft.llm.packing import pack
+from weft.llm.packing import pack, write_buckets
 from weft.llm.quality_rules import judge
 from weft.llm.rule_ensemble import fit_quality, score
 from weft.session import run_dir
@@ -61,10 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents; each reads what the one before has written."""
+    """Apply the stages to the documents; each reads what the one before has written.
+
+    The sequences are written with one folder for each length, ready for batches without padding.
+    """
     path = run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{path}/{number}")
-        docs = spark.read.parquet(f"{path}/{number}")
+        kept = stage(spark, docs, sf_dir)
+        write = write_buckets if stage is pack_sequences else lambda rows, to: rows.write.parquet(to)
+        write(kept, f"{path}/{number}")
+        docs = spark.read.schema(kept.schema).parquet(f"{path}/{number}")
     return docs
