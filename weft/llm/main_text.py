@@ -4,14 +4,15 @@ Text length and punctuation are summed for every path of tags from the root to
 a text. Paths of running prose have long, punctuated texts; paths of menus and
 notices have many short ones. The ratios are smoothed along the page, fused,
 and compared with a threshold that follows the page itself. The elements around
-the chosen texts are the article, of which everything but the furniture is kept.
+the chosen texts are the article. Lists of links and of comments at its end are
+told by their paths' share of links and by items made of several blocks.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,11 @@ _HINTS = frozenset((
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget").split())
+# Longer words also mark furniture as the beginning of a name, as in "commentlist".
+_HINT_STARTS = tuple(h for h in sorted(_HINTS) if len(h) >= 7)
+_LISTS = frozenset(("ul", "ol", "dl"))
+_ITEMS = frozenset(("li", "dt"))
+_HEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; all others begin and end a block.
 _INLINE = frozenset((
@@ -58,9 +64,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 class Element:
     tag: str
     parent: int
-    path: str
+    path: int  # number of the path of tags from the root
     furniture: bool
     hinted: bool  # a class, id or role of its own speaks of furniture
+    root: int  # the innermost <article> or <main> around it, itself included; 0 for none
+    part: int  # the innermost element around it that holds whole blocks
+    listed: int  # the outermost list around it within its root; 0 for none
 
 
 @dataclass
@@ -72,8 +81,9 @@ class Block:
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
     """Elements of a page, each with its path of tags, and the blocks of text that lie in them."""
-    elements, blocks = [Element("", -1, "", False, False)], []
-    open_, parts, linked, at = [0], [], 0, 0
+    elements, blocks = [Element("", -1, 0, False, False, 0, 0, 0)], []
+    paths: dict[tuple[int, str], int] = {}
+    open_, open_tags, parts, linked, at = [0], Counter(), [], 0, 0
 
     def end_block(element: int) -> None:
         nonlocal linked
@@ -89,6 +99,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
     def close(to: int) -> None:
         if any(elements[i].tag not in _INLINE for i in open_[to:]):
             end_block(block_element())
+        open_tags.subtract(elements[i].tag for i in open_[to:])
         del open_[to:]
 
     def last(tags: tuple[str, ...], within: tuple[str, ...]) -> int | None:
@@ -109,7 +120,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             continue
         tag = token["tag"].lower()
         if token["end"]:
-            place = last((tag,), ())
+            place = last((tag,), ()) if open_tags[tag] else None
             if place is not None:
                 close(place)
             elif tag not in _INLINE:
@@ -127,11 +138,15 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             continue
         parent = elements[open_[-1]]
         names = {w for value in _MARKS.findall(token["rest"]) for w in re.split(r"[^a-z0-9]+", value.lower())}
-        inside = any(elements[i].tag in _ROOTS for i in open_)
-        furniture = parent.furniture or tag in _SILENT or tag in _FURNITURE or (tag == "header" and not inside)
-        hinted = tag not in ("html", "body") and bool(names & _HINTS)
-        elements.append(Element(tag, open_[-1], f"{parent.path}/{tag}", furniture, hinted))
-        open_.append(len(elements) - 1)
+        furniture = parent.furniture or tag in _SILENT or tag in _FURNITURE or (tag == "header" and not parent.root)
+        hinted = tag not in ("html", "body") and any(w in _HINTS or w.startswith(_HINT_STARTS) for w in names)
+        new = len(elements)
+        elements.append(Element(
+            tag, open_[-1], paths.setdefault((parent.path, tag), len(paths) + 1), furniture, hinted,
+            new if tag in _ROOTS else parent.root, parent.part if tag in _PIECES else new,
+            0 if tag in _ROOTS else parent.listed or (new if tag in _LISTS else 0)))
+        open_.append(new)
+        open_tags[tag] += 1
     parts.append(page[at:])
     end_block(block_element())
     return elements, blocks
@@ -152,11 +167,41 @@ def path_scores(elements: list[Element], blocks: list[Block]) -> list[float]:
 
 def part_of(elements: list[Element], block: Block) -> int:
     """The innermost <article> or <main> around a block; without one, the innermost element that holds whole blocks."""
-    around = [block.element]
-    while around[-1] > 0:
-        around.append(elements[around[-1]].parent)
-    return next((e for e in around if elements[e].tag in _ROOTS),
-                next((e for e in around if elements[e].tag not in _PIECES), 0))
+    return elements[block.element].root or elements[block.element].part
+
+
+def without_tail(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks of one part without the links and comments at its end.
+
+    Texts at the end go if more than half of what their tag path holds is
+    links, and lists if their items have several blocks each, as comments with
+    their authors do. A heading goes with what it stood over. A part that
+    would lose everything stays whole.
+    """
+    linked, length = defaultdict(int), defaultdict(int)
+    for b in blocks:
+        path = elements[b.element].path
+        linked[path] += min(b.linked, len(b.text))
+        length[path] += len(b.text)
+    items: dict[int, set[int]] = defaultdict(set)
+    held: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        listed = elements[b.element].listed
+        if listed:
+            at = b.element
+            while at != listed and elements[at].tag not in _ITEMS:
+                at = elements[at].parent
+            items[listed].add(at)
+            held[listed] += 1
+    end = len(blocks)
+    while end:
+        e = elements[blocks[end - 1].element]
+        links = 2 * linked[e.path] > length[e.path]
+        comments = e.listed and held[e.listed] >= 2 * len(items[e.listed])
+        if not links and not comments and not (e.tag in _HEADINGS and end < len(blocks)):
+            break
+        end -= 1
+    return blocks[:end] or blocks
 
 
 def without_hinted(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -169,13 +214,13 @@ def without_hinted(elements: list[Element], blocks: list[Block]) -> list[Block]:
         return blocks
     scores = path_scores(elements, blocks)
     mean = sum(scores) / len(scores)
-    held, count = defaultdict(int), defaultdict(int)
+    held, count = [0] * len(elements), [0] * len(elements)
     for b, score in zip(blocks, scores):
-        at = b.element
-        while at >= 0:
-            held[at] += max(0, len(b.text) - b.linked) if score >= mean / 2 else 0
-            count[at] += 1
-            at = elements[at].parent
+        held[b.element] += max(0, len(b.text) - b.linked) if score >= mean / 2 else 0
+        count[b.element] += 1
+    for at in range(len(elements) - 1, 0, -1):  # children come last
+        held[elements[at].parent] += held[at]
+        count[elements[at].parent] += count[at]
     dropped: list[bool] = []
     for at, e in enumerate(elements):  # parents come first
         stays = 2 * held[at] > held[0] and (count[at] > 1 or count[at] == count[0])
@@ -194,7 +239,11 @@ def main_blocks(page: str) -> list[str]:
     mean = sum(scores) / len(scores)
     parts = [part_of(elements, b) for b in blocks]
     chosen = {part for part, score in zip(parts, scores) if score >= mean / 2}
-    return [b.text for b, part in zip(blocks, parts) if part in chosen]
+    inside: dict[int, list[Block]] = defaultdict(list)
+    for b, part in zip(blocks, parts):
+        inside[part].append(b)
+    kept = {id(b) for part in chosen for b in without_tail(elements, inside[part])}
+    return [b.text for b in blocks if id(b) in kept]
 
 
 def extract(pages: DataFrame) -> DataFrame:
