@@ -42,7 +42,8 @@ def late_records(records: DataFrame) -> DataFrame:
     and earlier super-blocks of its partition.
     """
     part = ["topic", "partition"]
-    recs = (distinct_records(records.select(*RECORD_KEY, "timestamp"))
+    # Copies cannot change a maximum, so only the records compared with it are made distinct.
+    recs = (records.select(*RECORD_KEY, "timestamp")
             .withColumn("block", F.shiftright("offset", BLOCK_BITS))
             .withColumn("super", F.shiftright("offset", BLOCK_BITS + SUPER_BITS)))
     per_block = recs.groupBy(*part, "super", "block").agg(F.max("timestamp").alias("block_max"))
@@ -54,7 +55,7 @@ def late_records(records: DataFrame) -> DataFrame:
         F.max("block_max").over(_earlier([*part, "super"], "block")).alias("from_blocks"))
     carried = (carried_block.join(carried_super, [*part, "super"])
                .select(*part, "block", F.greatest("from_supers", "from_blocks").alias("carried_max")))
-    within = recs.withColumn(
+    within = distinct_records(recs).withColumn(
         "within_max", F.max("timestamp").over(_earlier([*part, "block"], "offset")))
     joined = within.join(carried, [*part, "block"])
     prev_max = F.greatest("within_max", "carried_max")

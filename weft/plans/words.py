@@ -141,8 +141,8 @@ def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 def approx_top_words(spark: SparkSession, root: str, support: float = 0.001,
                      tolerance: float = 0.0005) -> DataFrame:
-    """Words with at least ``support`` of all tokens, from Misra-Gries
-    summaries kept per task (bounded memory whatever the vocabulary)."""
+    """Words with at least ``support`` of all tokens, from a frequent-items
+    sketch (bounded memory whatever the vocabulary)."""
     return heavy_hitters(_corpus_words(spark, root), "word", support, tolerance)
 
 
