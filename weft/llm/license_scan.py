@@ -4,6 +4,8 @@ A block of text matches a template when it contains enough of the template's
 distinct words, and all that name the license. Words are ordered from rare to frequent over the whole corpus:
 of a template with n words that needs m in common, a matching block must hold
 one of the n - m + 1 rarest, so only blocks around those words are compared.
+A block that starts a few words after another can only hold a few more of the
+template's words, so many of them are passed over too.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from .texts import plain_words, text_bytes
 
 # Phrases whose words must stand one after the other, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
-# Opening or central words of common public license notices, with their labels.
+# Words of common public license notices, with their labels: short statements, then whole notices.
 TEMPLATES = (
     ("licensed under the apache license version 2 0", "apache"),
     ("released under the apache license", "apache"),
@@ -32,12 +34,28 @@ TEMPLATES = (
     ("subject to the terms of the mozilla public license v 2 0", "mpl"),
     ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
     ("this is free and unencumbered software released into the public domain", "public-domain"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the "
+     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+     "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+     "and this permission notice shall be included in all copies or substantial portions of the software", "mit"),
+    ("redistributions of source code must retain the above copyright notice this list of conditions and the following "
+     "disclaimer redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+     "the following disclaimer in the documentation and or other materials provided with the distribution", "bsd"),
+    ("unless required by applicable law or agreed to in writing software distributed under the license is distributed on "
+     "an as is basis without warranties or conditions of any kind either express or implied see the license for the "
+     "specific language governing permissions and limitations under the license", "apache"),
+    ("this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+     "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more "
+     "details", "gpl"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies", "isc"),
 )
 # Words that tell one license from another; a match holds all those of its template.
 NAMES = frozenset(b"apache mit gnu mozilla creative commons attribution domain".split())
 CONTAINMENT_PERCENT = 80
-# A block reaches this many words to either side of a rare word of a template.
-BLOCK_REACH = 24
+# A block reaches as many words to either side of a rare word as the template has, and at least this many.
+LEAST_REACH = 24
 
 
 @dataclass(frozen=True)
@@ -54,6 +72,9 @@ class Template:
     def needed(self) -> int:
         return -(-CONTAINMENT_PERCENT * len(set(self.words)) // 100)
 
+    def reach(self) -> int:
+        return max(LEAST_REACH, len(self.words))
+
 
 def templates(phrases=PHRASES, notices=TEMPLATES) -> list[Template]:
     return [Template(tuple(text.encode().split()), label, texts is phrases)
@@ -81,6 +102,7 @@ def word_order(docs: DataFrame, known: list[Template]) -> dict[bytes, tuple[int,
 def match(words: list[bytes], index: dict[bytes, list[Template]]) -> tuple[list[int], set[str], set[str], float]:
     """Starts of phrases, labels of phrases, labels of notices, and the largest containment of a template."""
     starts, exact, near, best = set(), set(), set(), 0.0
+    next_match: dict[Template, int] = {}  # where a template's next block that can hold enough words is centred
     rare = index.keys() & set(words)
     for at, word in enumerate(words) if rare else ():
         if word not in rare:
@@ -94,12 +116,16 @@ def match(words: list[bytes], index: dict[bytes, list[Template]]) -> tuple[list[
                     exact.add(template.label)
                     best = 1.0
                 continue
-            distinct = set(template.words)
-            block = words[max(0, at - BLOCK_REACH):at + BLOCK_REACH + 1]
-            common = len(distinct.intersection(block)) if len(block) >= template.needed() else 0
-            if common >= template.needed() and (distinct & NAMES).issubset(block):
+            if at < next_match.get(template, 0):
+                continue
+            distinct, reach, needed = set(template.words), template.reach(), template.needed()
+            block = words[max(0, at - reach):at + reach + 1]
+            common = len(distinct.intersection(block)) if len(block) >= needed else 0
+            if common >= needed and (distinct & NAMES).issubset(block):
                 near.add(template.label)
                 best = max(best, common / len(distinct))
+            elif common < needed:  # each word further on brings at most one new word
+                next_match[template] = at + needed - common
     return sorted(s for s, _ in starts), exact, near, best
 
 
