@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_root
@@ -63,28 +63,24 @@ def explode_buckets(intervals: DataFrame, lo: str = "lo", hi: str = "hi") -> Dat
     For disjoint intervals the row count is at most 2 * intervals + 131072.
     """
     lo_c, hi_c = F.col(lo), F.col(hi)
-    low = intervals.where(lo_c < LOW_LIMIT).withColumn("bucket", F.explode(F.sequence(
-        F.shiftright(lo_c, LOW_SHIFT),
-        F.shiftright(F.least(hi_c, F.lit(LOW_LIMIT - 1)), LOW_SHIFT))))
-    high = intervals.where(hi_c >= LOW_LIMIT).withColumn("bucket", F.explode(F.sequence(
+    none = F.array().cast("array<bigint>")
+    low = F.when(lo_c < LOW_LIMIT, F.sequence(
+        F.shiftright(lo_c, LOW_SHIFT), F.shiftright(F.least(hi_c, F.lit(LOW_LIMIT - 1)), LOW_SHIFT))).otherwise(none)
+    high = F.when(hi_c >= LOW_LIMIT, F.sequence(
         F.shiftright(F.greatest(lo_c, F.lit(LOW_LIMIT)), HIGH_SHIFT) + HIGH_OFFSET,
-        F.shiftright(hi_c, HIGH_SHIFT) + HIGH_OFFSET)))
-    return low.unionByName(high)
+        F.shiftright(hi_c, HIGH_SHIFT) + HIGH_OFFSET)).otherwise(none)
+    return intervals.withColumn("bucket", F.explode(F.concat(low, high)))
 
 
-def _refine(rows: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Re-key (bucket, interval) rows of dense buckets by refined bucket:
-    each interval is clipped to its bucket and spread over the at most 256
-    refined buckets it touches there."""
+def _refined(lo: str, hi: str) -> Column:
+    """The refined buckets, at most 256, that an interval touches within its ``bucket``."""
     b = F.col("bucket")
     is_low = b < HIGH_OFFSET
     base = F.when(is_low, F.shiftleft(b, LOW_SHIFT)).otherwise(
         F.greatest(F.shiftleft(b - HIGH_OFFSET, HIGH_SHIFT), F.lit(LOW_LIMIT)))
     top = F.when(is_low, F.shiftleft(b, LOW_SHIFT) + ((1 << LOW_SHIFT) - 1)).otherwise(
         F.shiftleft(b - HIGH_OFFSET, HIGH_SHIFT) + ((1 << HIGH_SHIFT) - 1))
-    first = sub_bucket_of(F.greatest(F.col(lo), base))
-    last = sub_bucket_of(F.least(F.col(hi), top))
-    return rows.withColumn("bucket", F.explode(F.sequence(first, last)))
+    return F.sequence(sub_bucket_of(F.greatest(F.col(lo), base)), sub_bucket_of(F.least(F.col(hi), top)))
 
 
 @dataclass(frozen=True)
@@ -92,7 +88,7 @@ class BucketIndex:
     """Disjoint intervals keyed for point lookups (see ``bucket_index``)."""
 
     side: DataFrame               # (bucket, lo, hi, payload...), broadcast when small
-    dense: DataFrame | None       # refined bucket ids, or None when no bucket is crowded
+    dense: DataFrame              # ids of the buckets that are refined
     payload: tuple[str, ...]
 
 
@@ -102,25 +98,18 @@ def bucket_index(intervals: DataFrame, payload: Sequence[str]) -> BucketIndex:
     Dense buckets are refined, adding at most 256 rows per dense bucket (at
     most 17 * intervals in total). Both broadcast tables therefore have
     bounds independent of the points, and the interval side is still counted
-    before it is broadcast. The tables are checkpointed, so building the index
+    before it is broadcast. The table is checkpointed, so building the index
     once serves any number of lookups, such as every batch of a stream.
     """
     shared_root(intervals.sparkSession)
-    coarse = explode_buckets(intervals).select(
-        "bucket", F.col("lo").alias("_weft_lo"), F.col("hi").alias("_weft_hi"),
-        *[F.col(p).alias(f"_weft_p_{p}") for p in payload]).checkpoint(eager=True)
-    dense = (coarse.groupBy("bucket").count().where(F.col("count") > DENSE_BUCKET)
-             .select(F.col("bucket").alias("_weft_dense")))
-    if dense.limit(1).count() == 0:
-        side, dense = coarse, None
-    else:
-        dense = dense.checkpoint(eager=True)
-        sparse_rows = coarse.join(dense, F.col("bucket") == F.col("_weft_dense"), "left_anti")
-        dense_rows = _refine(coarse.join(dense, F.col("bucket") == F.col("_weft_dense"))
-                             .drop("_weft_dense"), "_weft_lo", "_weft_hi")
-        side = sparse_rows.unionByName(dense_rows).checkpoint(eager=True)
-    side = bounded_broadcast(side.withColumnRenamed("bucket", "_weft_bucket"))
-    return BucketIndex(side, dense, tuple(payload))
+    crowded = F.count(F.lit(1)).over(Window.partitionBy("bucket")) > DENSE_BUCKET  # at most 65,536 intervals each
+    keys = F.when(F.col("_weft_crowded"), _refined("lo", "hi")).otherwise(F.array("bucket"))
+    rows = explode_buckets(intervals).withColumn("_weft_crowded", crowded).select(
+        F.explode(keys).alias("_weft_bucket"), F.col("lo").alias("_weft_lo"), F.col("hi").alias("_weft_hi"),
+        *[F.col(p).alias(f"_weft_p_{p}") for p in payload],
+        F.when(F.col("_weft_crowded"), F.col("bucket")).alias("_weft_dense")).checkpoint(eager=True)
+    dense = rows.where(F.col("_weft_dense").isNotNull()).select("_weft_dense").distinct()
+    return BucketIndex(bounded_broadcast(rows.drop("_weft_dense")), dense, tuple(payload))
 
 
 def probe(points: DataFrame, value: str, index: BucketIndex, how: str = "left") -> DataFrame:
@@ -128,13 +117,9 @@ def probe(points: DataFrame, value: str, index: BucketIndex, how: str = "left")
     ``value``; with ``how="left"`` points outside every interval keep NULL
     payload. Each point yields at most one row."""
     x = F.col(value)
-    if index.dense is None:
-        keyed_points, key = points, bucket_of(x)
-    else:
-        # at most one row per bucket id: 131,072 rows
-        keyed_points = points.join(F.broadcast(index.dense), bucket_of(x) == F.col("_weft_dense"),
-                                   "left")
-        key = F.when(F.col("_weft_dense").isNotNull(), sub_bucket_of(x)).otherwise(bucket_of(x))
+    # at most one row per bucket id: 131,072 rows
+    keyed_points = points.join(F.broadcast(index.dense), bucket_of(x) == F.col("_weft_dense"), "left")
+    key = F.when(F.col("_weft_dense").isNotNull(), sub_bucket_of(x)).otherwise(bucket_of(x))
     cond = (key == F.col("_weft_bucket")) & (x >= F.col("_weft_lo")) & (x <= F.col("_weft_hi"))
     joined = keyed_points.join(index.side, cond, how)
     return joined.select(*points.columns,
@@ -199,8 +184,7 @@ class RangeSet:
         self.ranges = ranges
         self.start, self.end = start, end
         s, e = F.col(start), F.col(end)
-        bounds = (ranges.select(s.alias("b"))
-                  .union(ranges.select((e + 1).alias("b"))).distinct())
+        bounds = ranges.select(F.explode(F.array(s, e + 1)).alias("b")).distinct()
         # (b, i): boundaries numbered 1.. in ascending order.
         self.boundaries = ordered_index(bounds, [F.col("b").asc()], name="i")
 
