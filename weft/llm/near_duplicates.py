@@ -3,7 +3,9 @@
 Every text is posted under the values of its signature, two coordinates at a
 time. The postings that two texts share are counted, and pairs with enough of
 them form families. A posting that very many texts share would make too many
-pairs; its texts form one family as they are. Inside a family, pairs that agree
+pairs; its texts are compared by their signatures, and those that agree enough
+form a family, so that a passage which many different texts contain does not
+bring them together. Inside a family, pairs that agree
 on enough coordinates are confirmed on their full shingle sets, many at once.
 Equal sets are one text throughout, and a large family is compared in blocks,
 so no group of copies has to fit in one task.
@@ -31,8 +33,9 @@ COORDINATES = 64
 COLLISIONS = 6
 # They agree on 51 of 64 coordinates on average, and on fewer than 32 once in fifty million pairs.
 MATCHES = 32
-# Texts of a posting that are paired with each other; more of them join a family at once.
-CROWD = 128
+# Texts of a posting that are paired with each other; the signatures of more of them are compared in blocks.
+CROWD = 64
+CROWD_BLOCK = 8192
 # Most shingles and texts, on average, of a block that one task compares with another.
 BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 1000
 
@@ -72,21 +75,51 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, signature array<int>")
 
 
+def agreeing_texts(table: pa.Table) -> pa.Table:
+    """Links (a, b) from texts to the smallest that they reach over texts agreeing on enough coordinates."""
+    table = table.sort_by("text_id")
+    ids = table["text_id"].to_numpy()
+    signed = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    # One byte of each coordinate tells most texts apart; the rest are compared in full.
+    left, low = np.arange(len(ids)), np.ascontiguousarray(signed.astype(np.uint8).T)
+    found, firsts = [ids[:0]], [ids[:0]]
+    while len(left):
+        first, reached = left[0], [left[0]]
+        left, low = left[1:], low[:, 1:]
+        while reached and len(left):
+            text = signed[reached.pop()]
+            same = (low == text.astype(np.uint8)[:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+            near = np.flatnonzero(same >= MATCHES)
+            near = near[(signed[left[near]] == text).sum(1) >= MATCHES]
+            if len(near):
+                found.append(ids[left[near]])
+                firsts.append(np.full(len(near), ids[first]))
+                reached.extend(left[near])
+                left, low = np.delete(left, near), np.delete(low, near, 1)
+    return pa.table({"a": np.concatenate(found), "b": np.concatenate(firsts)})
+
+
 def counted_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two tables of links (a, b) between ``texts`` (text_id, signature) worth comparing: pairs with enough
-    shared postings, and the texts of crowded postings each with the smallest."""
+    shared postings, and texts of crowded postings whose signatures agree."""
     at = F.sequence(F.lit(0), F.lit(COORDINATES - 2), F.lit(2))
     postings = texts.select("text_id", F.explode(F.transform(at, lambda i: F.xxhash64(
         i, F.get("signature", i), F.get("signature", i + 1)))).alias("posting"))
     shared = postings.groupBy("posting").agg(
-        F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("first")).where("texts > 1")
+        F.count(F.lit(1)).alias("texts")).where("texts > 1")
     held = postings.join(shared, "posting")
     small = held.where(F.col("texts") <= CROWD).groupBy("posting").agg(F.sort_array(F.collect_list("text_id")).alias("ids"))
     pairs = small.select(F.posexplode("ids").alias("place", "a"), "ids").select(
         "a", F.explode(F.slice("ids", F.lit(1), F.col("place"))).alias("b"))
     near = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("collisions")).where(F.col("collisions") >= COLLISIONS)
-    crowded = held.where(F.col("texts") > CROWD).select(F.col("text_id").alias("a"), F.col("first").alias("b"))
-    return near.select("a", "b"), crowded.where("a <> b").distinct()
+    blocks = F.ceil(F.col("texts") / CROWD_BLOCK).cast("int")
+    crowds = held.where(F.col("texts") > CROWD).select("posting", "text_id", blocks.alias("blocks")).withColumn(
+        "block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 OR block <> other")
+    crowded = crowds.join(texts.select("text_id", "signature"), "text_id").groupBy(
+        "posting", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(
+        lambda table: agreeing_texts(table.select(["text_id", "signature"])), "a long, b long")
+    return near.select("a", "b"), crowded.distinct()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
