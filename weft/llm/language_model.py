@@ -6,6 +6,9 @@ of two. A pair seen about 2**q times is entered in the filter under the levels
 filter is built in blocks by the tasks and broadcast; a text's probability
 mixes pair and word frequencies read back from it. Rare pairs and words that a
 full filter leaves out are looked up in the table of counts by a join.
+
+Counts and lookups travel as sorted arrays, one for each range of hashes that
+a chunk of text touches: single pairs would make far more rows to shuffle.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import read_table
-from .texts import WordIds, chunks, in_fold, spaced_words, text_bytes, window_hashes
+from .texts import chunks, in_fold, spaced_words, text_bytes, window_hashes, word_hashes
 
 # The end of a text, counted as a word; white space cannot be a real one.
 END = b"\n"
@@ -35,36 +40,93 @@ PAIR_WEIGHT = 0.6
 # The pairs that the filter leaves out are looked up in so many parts, one after the other,
 # so that only one part's shuffle files are on disk at a time.
 PARTS = 4
+# Training text whose words and pairs are counted by one task at a time.
+RANGE_BYTES = 4 << 20
+# Text scored at a time, so that a task's arrays stay small beside the filter.
+SCORED_BYTES = 2 << 20
+# Most grams in a row of the table of counts.
+ROW_GRAMS = 1024
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def token_ids(texts: list[bytes], ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words and ends of the texts, and the number of each text's."""
-    parts = [ids.of([*spaced_words(t), END]) for t in texts]
-    return np.concatenate(parts), np.array([len(p) for p in parts])
+    words, sizes = [], []
+    for text in texts:
+        found = spaced_words(text)
+        words += found
+        words.append(END)
+        sizes.append(len(found) + 1)
+    return word_hashes(words), np.array(sizes)
 
 
-def pair_ids(tokens: np.ndarray, end: int) -> np.ndarray:
+def pair_ids(tokens: np.ndarray) -> np.ndarray:
     """Id of every token with the one before; a text's first follows an end."""
-    return window_hashes(np.concatenate([np.array([end], np.uint64), tokens]), 2)
+    return window_hashes(np.append(word_hashes([END]), tokens), 2)
+
+
+def values(table: pa.Table, column: str) -> np.ndarray:
+    """All values of a column of lists, one list after the other."""
+    return pc.list_flatten(table[column]).to_numpy()
+
+
+def lists(bounds: np.ndarray, items: np.ndarray) -> pa.ListArray:
+    """``items`` cut at ``bounds``; hashes become signed."""
+    return pa.ListArray.from_arrays(
+        pa.array(bounds, pa.int32()), pa.array(items.view(np.int64) if items.dtype == np.uint64 else items))
+
+
+def range_bits(docs: DataFrame) -> int:
+    """Number of upper bits of a hash that name its range: more for more text, and enough for ``PARTS``."""
+    size = docs.agg(F.sum(F.octet_length(text_bytes()))).first()[0] or 0
+    return max((PARTS - 1).bit_length(), (size // RANGE_BYTES).bit_length())
+
+
+def by_range(grams: np.ndarray, bits: int, words: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Sorted ``grams`` and the columns beside them, a row for each range of hashes."""
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    bounds = np.append(np.searchsorted(grams, starts), len(grams))
+    held = {"grams": lists(bounds, grams), **{name: lists(bounds, column) for name, column in columns.items()}}
+    return pa.RecordBatch.from_pydict(
+        {"words": pa.array(np.full(1 << bits, words, np.int8)), "range": pa.array(np.arange(1 << bits, dtype=np.int32)),
+         **held}).filter(pa.array(np.diff(bounds) > 0))
+
 
+def gram_counts(docs: DataFrame, bits: int) -> DataFrame:
+    """How often every word (words = 1) and word pair (2) occurs in ``text``.
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """(words, gram, n): how often every word (1) and word pair (2) occurs in ``text``."""
+    A row holds ``grams`` of one range that occur 2**level times or more, but
+    less than twice as often; ``n`` has the exact counts of words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for start, stop in chunks(texts):
-                tokens, _ = token_ids(texts[start:stop], ids)
-                for words, grams in ((1, tokens), (2, pair_ids(tokens, ids[END]))):
+                tokens, _ = token_ids(texts[start:stop])
+                for words, grams in ((1, tokens), (2, pair_ids(tokens))):
                     found, n = np.unique(grams, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), words, np.int8)), pa.array(found.view(np.int64)), pa.array(n)],
-                        names=["words", "gram", "n"])
-
-    return docs.select(text_bytes().alias("text")).mapInArrow(run, "words byte, gram long, n long").groupBy(
-        "words", "gram").agg(F.sum("n").alias("n"))
+                    yield by_range(found, bits, words, n=n)
+
+    def total(table: pa.Table) -> pa.Table:
+        grams, n = values(table, "grams").view(np.uint64), values(table, "n")
+        order = np.argsort(grams)
+        grams, n = grams[order], n[order]
+        firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        grams, n = grams[firsts], np.add.reduceat(n, firsts)
+        levels = (np.frexp(n)[1] - 1).astype(np.int8)
+        order = np.argsort(levels, kind="stable")
+        grams, n, levels = grams[order], n[order], levels[order]
+        starts = np.flatnonzero((np.diff(levels, prepend=-1) > 0) | (np.arange(len(levels)) % ROW_GRAMS == 0))
+        bounds = np.append(starts, len(levels))
+        exact = table["words"][0].as_py() == 1
+        return pa.table({
+            "words": table["words"].take(pa.array(np.zeros(len(starts), np.int64))),
+            "range": table["range"].take(pa.array(np.zeros(len(starts), np.int64))), "level": pa.array(levels[starts]),
+            "grams": lists(bounds, grams), "n": lists(bounds, n) if exact else pa.nulls(len(starts), pa.list_(pa.int64()))})
+
+    return docs.select(text_bytes().alias("text")).mapInArrow(
+        run, "words byte, range int, grams array<long>, n array<long>").groupBy("words", "range").applyInArrow(
+        total, "words byte, range int, level byte, grams array<long>, n array<long>")
 
 
 @dataclass(frozen=True)
@@ -150,22 +212,55 @@ def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Frequen
     return FrequencyFilter(bits.ravel(), least)
 
 
-def pair_chance(pairs, before, single, whole: float, least, where):
-    """Probability of a word seen ``single`` times after one seen ``before`` times, together ``pairs`` times."""
-    share = least(pairs / where(before > 1, before, 1.0), 1.0)
-    return PAIR_WEIGHT * share + where(before > 0, 1 - PAIR_WEIGHT, 1.0) * (single + 1.0) / whole
-
+def pair_chance(pairs: np.ndarray, before: np.ndarray, single: np.ndarray, whole: float) -> np.ndarray:
+    """Probability of words from the levels of the word before, of their own and of the two together."""
+    before = middle(before)
+    share = np.minimum(middle(pairs) / np.where(before > 1, before, 1.0), 1.0)
+    return PAIR_WEIGHT * share + np.where(before > 0, 1 - PAIR_WEIGHT, 1.0) * (middle(single) + 1.0) / whole
 
-def count_of(levels: str):
-    """``middle`` as a column."""
-    return F.when(F.col(levels) > 0, 1.5 * F.pow(F.lit(2.0), F.col(levels) - 1) - 0.5).otherwise(0.0)
 
+def lookups(asked: DataFrame, bits: int, part: int, with_words: bool) -> DataFrame:
+    """The grams of one part that the chunks in ``asked`` need, by range.
 
-def looked_up(asked: DataFrame, grams: DataFrame, key: str, levels: str) -> DataFrame:
-    """``asked`` with the levels that the filter would hold for the gram in column ``key``; 0 if never seen."""
-    found = grams.select(F.col("gram").alias(key), (F.floor(F.log2("n")) + 1).cast("byte").alias("found"))
-    return asked.drop(levels).join(found, key, "left").withColumn(
-        levels, F.coalesce("found", F.lit(0).cast("byte"))).drop("found")
+    ``places`` tell where their counts belong: three for each pair, its own,
+    that of the word before and that of the word; -1, -2... for rare words.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                chunk = {name: batch[name][i].values.to_numpy() for name in batch.schema.names[1:]}
+                own = 3 * np.arange(len(chunk["pairs"]))
+                needs = [(2, chunk["pairs"], own), (1, chunk["rare"], -1 - np.arange(len(chunk["rare"])))]
+                if with_words:
+                    for slot, name, levels in ((1, "first", "before"), (2, "second", "single")):
+                        unknown = chunk[levels] == 0
+                        needs.append((1, chunk[name][unknown], own[unknown] + slot))
+                for words, grams, places in needs:
+                    grams = grams.view(np.uint64)
+                    at = np.flatnonzero((grams >> np.uint64(64 - bits)) * np.uint64(PARTS) >> np.uint64(bits) == part)
+                    at = at[np.argsort(grams[at])]
+                    found = by_range(grams[at], bits, words, places=places[at].astype(np.int32))
+                    yield found.append_column("row", pa.array(np.full(found.num_rows, batch["row"][i].as_py())))
+
+    columns = ["row", "pairs", "rare", *(["first", "second", "before", "single"] if with_words else [])]
+    return asked.select(columns).mapInArrow(
+        run, "words byte, range int, grams array<long>, places array<int>, row long")
+
+
+def found_counts(asked: pa.Table, counted: pa.Table) -> pa.Table:
+    """Counts of the asked grams of one range that were counted: exact for words, 2**level for pairs."""
+    wanted, places = values(asked, "grams").view(np.uint64), values(asked, "places")
+    grams, n = values(counted, "grams").view(np.uint64), values(counted, "n")
+    if not len(n):
+        n = np.repeat(np.int64(1) << counted["level"].to_numpy().astype(np.int64),
+                      pc.list_value_length(counted["grams"]).to_numpy())
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    at = np.minimum(np.searchsorted(grams, wanted), max(0, len(grams) - 1))
+    held = grams[at] == wanted if len(grams) else np.zeros(len(wanted), bool)
+    ends = np.append(0, np.cumsum(pc.list_value_length(asked["grams"]).to_numpy()))
+    bounds = np.append(0, np.cumsum(held))[ends]
+    return pa.table({"row": asked["row"], "places": lists(bounds, places[held]), "counts": lists(bounds, n[at[held]])})
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -188,93 +283,96 @@ def score_texts(docs: DataFrame, training: DataFrame, max_filter_bytes: int = MA
     """
     spark = docs.sparkSession
     path = run_dir(spark, "language-model")
-    gram_counts(training).write.parquet(f"{path}/grams")
+    bits = range_bits(training)
+    gram_counts(training, bits).write.parquet(f"{path}/grams")
     release_shuffles(spark)
-    grams = spark.read.parquet(f"{path}/grams")
-    words = grams.where("words = 1").select("gram", "n")
+    counted = spark.read.parquet(f"{path}/grams")
+    words = counted.where("words = 1").select(F.inline(F.arrays_zip("grams", "n"))).toDF("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     whole = float(total + distinct + 1)
     top = words.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).toArrow()
     frequent, exact = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(frequent)
-    held = build_filter(grams, max_filter_bytes)
+    held = build_filter(counted.select(
+        "words", F.explode("grams").alias("gram"), F.expr("shiftleft(1L, level)").alias("n")), max_filter_bytes)
     all_words, all_pairs = held.least[1] == 0, held.least[2] == 0
     release_shuffles(spark)
     model = spark.sparkContext.broadcast((frequent[order], exact[order], held))
 
-    def ends(chosen: np.ndarray, firsts: np.ndarray) -> pa.Array:
-        return pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, firsts, dtype=np.int64))]), pa.int32())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, held = model.value
-        ids = WordIds()
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for start, stop in chunks(texts):
-                tokens, sizes = token_ids(texts[start:stop], ids)
+            for start, stop in chunks(texts, SCORED_BYTES):
+                tokens, sizes = token_ids(texts[start:stop])
                 firsts = np.cumsum(sizes) - sizes
                 unique, at = np.unique(tokens, return_inverse=True)
                 place = np.minimum(np.searchsorted(known, unique), max(0, len(known) - 1))
                 found = known[place] == unique if len(known) else np.zeros(len(unique), bool)
                 logs = np.where(found, np.log10(counts[place] + 1.0), 0.0) if len(known) else np.zeros(len(unique))
                 single = held.known_levels(unique, 1)[at]
-                first = np.concatenate([np.array([ids[END]], np.uint64), tokens[:-1]])
+                first = np.append(word_hashes([END]), tokens[:-1])
                 before = np.concatenate([held.known_levels(first[:1], 1), single[:-1]])
-                grams = pair_ids(tokens, ids[END])
+                grams = pair_ids(tokens)
                 pairs = held.known_levels(grams, 2)
-                chance = np.log10(pair_chance(
-                    middle(pairs), middle(before), middle(single), whole, np.minimum, np.where))
+                chance = np.log10(pair_chance(pairs, before, single, whole))
                 # A pair with a word never seen was not seen either.
                 left = (pairs == 0) & (not all_pairs) & ((before > 0) & (single > 0) if all_words else True)
-                asked = pa.StructArray.from_arrays(
-                    [pa.array(grams[left].view(np.int64)), pa.array(before[left], pa.int8()),
-                     pa.array(single[left], pa.int8()),
-                     pa.array(first[left].view(np.int64), mask=before[left] > 0),
-                     pa.array(tokens[left].view(np.int64), mask=single[left] > 0)],
-                    names=["pair", "before", "single", "first", "second"])
                 rare = ~found[at]
+                n_rare, n_left = (np.add.reduceat(chosen, firsts, dtype=np.int64) for chosen in (rare, left))
+
+                def once(items: np.ndarray) -> pa.ListArray:
+                    """A list in the chunk's first row, and empty ones in the others."""
+                    return lists(np.append(0, np.full(len(sizes), len(items))), items)
+
+                words_left = left & (not all_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, stop - start), pa.array(sizes, pa.int64()),
-                     pa.array(np.add.reduceat(~rare, firsts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(logs[at], firsts)),
+                    [batch.column(0).slice(start, stop - start), pa.array(row + np.arange(len(sizes))),
+                     pa.array(sizes, pa.int64()), pa.array(sizes - n_rare), pa.array(np.add.reduceat(logs[at], firsts)),
                      pa.array(np.add.reduceat(np.where(left, 0.0, chance), firsts)),
-                     pa.ListArray.from_arrays(ends(rare, firsts), pa.array(tokens[rare].view(np.int64))),
-                     pa.ListArray.from_arrays(ends(left, firsts), asked)],
-                    names=["doc_id", "n_tokens", "n_frequent", "logs", "held_score", "rare", "asked"])
+                     once(n_rare), once(tokens[rare]), once(n_left), once(grams[left]), once(before[left].astype(np.int8)), once(single[left].astype(np.int8)),
+                     once(first[words_left]), once(tokens[words_left])],
+                    names=["doc_id", "row", "n_tokens", "n_frequent", "logs", "held_score",
+                           "n_rare", "rare", "n_asked", "pairs", "before", "single", "first", "second"])
+                row += len(sizes)
 
     docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, logs double, held_score double, rare array<long>, "
-             "asked array<struct<pair:long,before:byte,single:byte,first:long,second:long>>").withColumn(
-        "row", F.monotonically_increasing_id()).write.parquet(f"{path}/scored")
+        run, "doc_id long, row long, n_tokens long, n_frequent long, logs double, held_score double, n_rare array<long>, "
+             "rare array<long>, n_asked array<long>, pairs array<long>, before array<byte>, single array<byte>, first array<long>, "
+             "second array<long>").write.parquet(f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
-    rest = scored.select("row", F.explode("rare").alias("gram")).join(words, "gram").groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("n_rare"))
-    if all_pairs:
-        scored = scored.withColumn("asked_score", F.lit(0.0))
-    else:
-        left_out = grams.where(f"n < IF(words = 1, {2 ** held.least[1]}, {2 ** held.least[2]})")
-        chance = pair_chance(count_of("pairs"), count_of("before"), count_of("single"), whole,
-                             lambda a, b: F.least(a, F.lit(b)), lambda c, a, b: F.when(c, a).otherwise(b))
-        for k in range(PARTS):
-            part = F.pmod("pair", F.lit(PARTS)) == k
-            asked = scored.select("row", F.inline("asked")).where(part)
-            if all_words:
-                asked = asked.drop("first", "second")
-            else:
-                for key, levels in (("first", "before"), ("second", "single")):
-                    asked = asked.where(F.col(key).isNull()).unionByName(
-                        looked_up(asked.where(F.col(key).isNotNull()), left_out.where("words = 1"), key, levels))
-            pairs = left_out.where("words = 2").where(F.pmod("gram", F.lit(PARTS)) == k)
-            looked_up(asked, pairs, "pair", "pairs").groupBy("row").agg(
-                F.sum(F.log10(chance)).alias("asked_score")).write.parquet(f"{path}/asked/part={k}")
-            release_shuffles(spark)
-        found = spark.read.parquet(f"{path}/asked").groupBy("row").agg(F.sum("asked_score").alias("asked_score"))
-        scored = scored.join(found, "row", "left")
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    left_out = counted.where(f"words = 1 OR level < {held.least[2]}").select("words", "range", "level", "grams", "n")
+    asked = scored.where(F.size("n_asked") > 0)
+    for k in range(PARTS):
+        part = left_out.where(F.shiftright(F.col("range") * PARTS, bits) == k)
+        lookups(asked, bits, k, not all_words).groupBy("words", "range").cogroup(
+            part.groupBy("words", "range")).applyInArrow(
+            found_counts, "row long, places array<int>, counts array<long>").write.parquet(f"{path}/found/part={k}")
+        release_shuffles(spark)
+
+    def scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        n_asked, n_rare, before = (values(chunk, name) for name in ("n_asked", "n_rare", "before"))
+        places, counts = values(found, "places"), values(found, "counts")
+        rare, texts = places < 0, np.arange(len(n_asked))
+        levels = np.stack([np.zeros(len(before), np.int8), before, values(chunk, "single")], axis=1)
+        levels.reshape(-1)[places[~rare]] = np.frexp(counts[~rare])[1]
+        chance = np.log10(pair_chance(*levels.T, whole))
+        known = np.repeat(texts, n_rare)[-1 - places[rare]]
+        return pa.table({
+            "row": chunk["row"][0].as_py() + texts,
+            "asked_score": np.bincount(np.repeat(texts, n_asked), chance, len(texts)).astype(float),
+            "rare_logs": np.bincount(known, np.log10(counts[rare] + 1.0), len(texts)).astype(float),
+            "n_known": np.bincount(known, minlength=len(texts))})
+
+    found = asked.select("row", "n_asked", "n_rare", "before", "single").groupBy("row").cogroup(
+        spark.read.parquet(f"{path}/found").select("row", "places", "counts").groupBy("row")).applyInArrow(
+        scores, "row long, asked_score double, rare_logs double, n_known long")
+    return scored.select("row", "doc_id", "n_tokens", "n_frequent", "logs", "held_score").join(found, "row").select(
+        "doc_id", "n_tokens", (F.col("n_frequent") + F.col("n_known")).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(whole)).alias("base_score"),
-        (F.col("held_score") + F.coalesce("asked_score", F.lit(0.0))).alias("score"))
+        (F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * math.log10(whole)).alias("base_score"),
+        (F.col("held_score") + F.col("asked_score")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,11 @@ class WordIds(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """The same ids as ``WordIds`` gives, not remembered: faster where many words are rare."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` ids; a shorter sequence is one run."""
     size = min(size, len(ids))
