@@ -1,6 +1,7 @@
 """Streams over files landed one batch at a time, stopped and restarted."""
 
 import datetime as dt
+import glob
 import os
 import random
 import time
@@ -233,3 +234,22 @@ def test_a_frequent_word_leaves_each_task_as_one_row(spark):
     counts = {r.word: (r.rows, r.total) for r in partial.groupBy("word").agg(
         F.count("*").alias("rows"), F.sum("total").alias("total")).collect()}
     assert counts["hot"] == (4, 25_000) and len(counts) == 6
+
+
+def test_landing_opens_only_the_days_of_the_new_files(spark, tmp_dir):
+    landing, table, checkpoint = (f"{tmp_dir}/{name}" for name in ("landing", "table", "checkpoint"))
+    day = lambda n: T0 + dt.timedelta(days=n)
+    url = "http://php.x.cn/t"
+    runs = [[(1, day(0), url), (2, day(1), url), (2, day(1), url), (3, day(1), "junk"), (4, day(1), None)],
+            [(2, day(1), url), (5, day(1), url), (6, day(2), url)], [(7, day(1), None)]]
+    for run, rows in enumerate(runs, 1):
+        spark.createDataFrame(rows, VISIT_SCHEMA).write.mode("append").parquet(landing)
+        visits.land(spark, landing, table, checkpoint, run)
+        if run == 1:
+            written = sorted(map(tuple, visits.landed_days(spark, table).collect()))
+            for path in glob.glob(f"{table}/day={day(0).date()}/**/*.parquet", recursive=True):
+                with open(path, "wb") as file:
+                    file.write(b"unreadable, made up for the test")
+    assert written == [(1, day(0).date(), 1, 1), (1, day(1).date(), 1, 1)]
+    later = spark.read.schema(visits.LANDED_SCHEMA).parquet(table).where(F.col("day") > day(0).date())
+    assert sorted((r.run, r.visit_id) for r in later.collect()) == [(1, 2), (2, 5), (2, 6)]

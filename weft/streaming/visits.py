@@ -95,8 +95,9 @@ def land(spark: SparkSession, landing: str, table: str, checkpoint: str, run: in
     def each(batch, batch_id):
         found = visit_rows(batch).withColumn("day", day).persist()
         try:
-            known = read_batches(spark, table, LANDED_SCHEMA).where(F.col(BATCH) != batch_id).join(
-                F.broadcast(found.select("day").distinct()), "day", "left_semi")  # one row per day
+            # As constants, the few days keep the files of all other days closed; a join on them would not.
+            days = [r[0] for r in found.select(F.unix_date("day")).distinct().collect()]
+            known = read_batches(spark, table, LANDED_SCHEMA).where((F.col(BATCH) != batch_id) & F.unix_date("day").isin(days))
             fresh = found.join(known.select("visit_id"), "visit_id", "left_anti")
             (fresh.withColumn("run", F.lit(run)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table))
