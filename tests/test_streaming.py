@@ -1,5 +1,6 @@
 """Streams over files landed one batch at a time, stopped and restarted."""
 
+import collections
 import datetime as dt
 import glob
 import os
@@ -8,10 +9,12 @@ import time
 
 from pyspark.sql import functions as F
 
-from weft.operators.totals import read_latest, read_totals
+from weft.operators.totals import read_latest, read_totals, write_latest
 from weft.streaming import access, kafka, visits, words
 from weft.streaming.common import Locations, finish, read_batches
 
+from .conftest import plan_text
+
 RECORD_SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, "
                  "timestamp_type int, key binary, value binary")
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -253,3 +256,27 @@ def test_landing_opens_only_the_days_of_the_new_files(spark, tmp_dir):
     assert written == [(1, day(0).date(), 1, 1), (1, day(1).date(), 1, 1)]
     later = spark.read.schema(visits.LANDED_SCHEMA).parquet(table).where(F.col("day") > day(0).date())
     assert sorted((r.run, r.visit_id) for r in later.collect()) == [(1, 2), (2, 5), (2, 6)]
+
+
+def test_busy_visitors_are_those_of_all_lines_after_every_batch(spark, tmp_dir, monkeypatch):
+    src, loc = os.path.join(tmp_dir, "in"), Locations(os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck"))
+    rng, lines, plans = random.Random(5), [], []
+
+    def noted(rows, *args):
+        plans.append(plan_text(rows))
+        write_latest(rows, *args)
+
+    monkeypatch.setattr(access, "write_latest", noted)
+    for n in range(4):
+        # Requests made up for the test; every batch also brings late ones, a repeated one and lines that do not count.
+        batch = [(int(rng.expovariate(0.7)), T0 + dt.timedelta(minutes=rng.randrange(60 * n, 60 * n + 90) if k % 4 else rng.randrange(300)))
+                 for k in range(50)]
+        lines += batch + batch[:1]
+        text = [(f"{at:%Y%m%d%H%M%S}000000000|0.0.0.{ip}|x",) for ip, at in batch + batch[:1]]
+        _land(spark, src, n, [*text, (None,), ("junk",), ("20260302000000000000000|junk",)], "line string")
+        finish(access.busy_visitors(_stream(spark, src, "line string"), loc.path("b"), loc.checkpoint, once=True))
+        want = collections.Counter((at - dt.timedelta(minutes=at.minute % 5 + 5 * k), ip) for ip, at in lines for k in range(12))
+        busy = read_latest(spark, loc.path("b"), ["window_start", "ip_num"], ["hits"])
+        assert {(r.window_start, r.ip_num): r.hits for r in busy.collect()} == {k: v for k, v in want.items() if v >= 3}
+    # The 12 windows of a request are not shuffled.
+    assert len(plans) == 4 and all(plan.index("Generate") < plan.index("Exchange") for plan in plans)

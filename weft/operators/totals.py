stream_busy_visitors_job: the 12 windows of a request are no longer shuffled

Symptom: Every batch shuffled about ten times the size of the log lines that it read, and most processor time went into moving and sorting windows.
Evidence: Each count of 5 minutes was turned into its 12 windows before two shuffles and a join: 7.7 million rows twice, 140 of the 178 MB shuffled. The counts themselves were shuffled again to find the hours near the new requests.
Fix: The stored counts are dealt out by address once. There a range window keeps those near new requests that can reach the limit, and their windows are summed up without another shuffle; the version of each stored count tells which ones the batch changed. A task reads all 5-minute counts of an address, at most 288 a day however busy it is.
Effect: at 1 GB of input CPU 830 -> 338 s, shuffle 2.08 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.23 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 956 -> 118 MB; at 6 GB of input CPU 3568 -> 1000 s, shuffle 12.24 -> 1.25 GB, spill 4.34 -> 0.00 GB, read 2.41 -> 1.35 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 1544 -> 370 MB; with hot keys, at 1 GB of input CPU 866 -> 306 s, shuffle 2.08 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.23 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 956 -> 118 MB.

@@ -135,6 +135,7 @@ def merge_counts(counts: DataFrame, table_path: str, slice_id: str) -> None:
     write_latest(spark.createDataFrame([(slice_id, number)], SLICES_SCHEMA), names, number, ["slice_id"])
 
 
-def read_totals(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current totals: one row per key."""
-    return _summed(_rows_before(spark, table_path, None), keys).drop(VERSION)
+def read_totals(spark: SparkSession, table_path: str, keys: Sequence[str], with_version: bool = False) -> DataFrame:
+    """Current totals: one row per key, if wanted with the ``version`` of the last change that added to it."""
+    totals = _summed(_rows_before(spark, table_path, None), keys)
+    return totals if with_version else totals.drop(VERSION)

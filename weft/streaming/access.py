@@ -6,12 +6,12 @@ once, before the query starts; each batch is probed against that index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ranges import BucketIndex, bucket_index, probe
-from ..operators.totals import add_counts, read_totals, write_latest
+from ..operators.totals import VERSION, add_counts, read_totals, write_latest
 from ..plans.accesslog import timed_requests
 from ..plans.iplocation import UNKNOWN, access_ips, tag_access, winning_intervals
 from .common import start, write_batch
@@ -75,23 +75,20 @@ def busy_visitors(lines: DataFrame, table: str, checkpoint: str, limit: int = 3,
     requests = timed_requests(lines).select(
         "ip_num", F.floor(F.unix_seconds("logged_at") / SLOT_SECONDS).alias("slot"))
     counts = f"{table}-slots"
-    hour = F.floor(F.col("slot") / WINDOW_SLOTS)
     window = F.explode(F.sequence(F.col("slot") - (WINDOW_SLOTS - 1), F.col("slot"))).alias("window")
+    # All slots that share a window with a slot.
+    beside = Window.partitionBy("ip_num").orderBy("slot").rangeBetween(1 - WINDOW_SLOTS, WINDOW_SLOTS - 1)
 
     def each(batch, batch_id):
-        spark = batch.sparkSession
-        touched = batch.groupBy("ip_num", "slot").agg(F.count(F.lit(1)).alias("counts")).persist()
-        try:
-            add_counts(touched, counts, batch_id)
-            # All slots of a touched window lie in the hour of the request, the one before or the one after.
-            near = touched.select("ip_num", F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")).distinct()
-            held = read_totals(spark, counts, ["ip_num", "slot"]).withColumn("hour", hour).join(near, ["ip_num", "hour"], "left_semi")
-            busy = held.select("ip_num", "counts", window).groupBy("ip_num", "window").agg(
-                F.sum("counts").alias("hits")).where(F.col("hits") >= limit)
-            changed = busy.join(touched.select("ip_num", window).distinct(), ["ip_num", "window"], "left_semi")
-            write_latest(changed.select(F.timestamp_seconds(F.col("window") * SLOT_SECONDS).alias("window_start"), "ip_num", "hits"),
-                         table, batch_id, ["window_start", "ip_num"])
-        finally:
-            touched.unpersist()
+        add_counts(batch.groupBy("ip_num", "slot").agg(F.count(F.lit(1)).alias("counts")), counts, batch_id)
+        # A slot matters if this batch added to one beside it and they hold enough requests together.
+        held = read_totals(batch.sparkSession, counts, ["ip_num", "slot"], with_version=True)
+        near = held.select("*", F.max(VERSION).over(beside).alias("last"), F.sum("counts").over(beside).alias("most")).where(
+            (F.col("last") == batch_id) & (F.col("most") >= limit))
+        # The slots are dealt out by address already, so their windows are summed up without another shuffle.
+        busy = near.select("ip_num", "counts", VERSION, window).groupBy("ip_num", "window").agg(
+            F.sum("counts").alias("hits"), F.max(VERSION).alias("last")).where((F.col("hits") >= limit) & (F.col("last") == batch_id))
+        write_latest(busy.select(F.timestamp_seconds(F.col("window") * SLOT_SECONDS).alias("window_start"), "ip_num", "hits"),
+                     table, batch_id, ["window_start", "ip_num"])
 
     return start(requests.writeStream.foreachBatch(each), checkpoint, once, interval)
