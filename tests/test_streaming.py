@@ -258,6 +258,26 @@ def test_landing_opens_only_the_days_of_the_new_files(spark, tmp_dir):
     assert sorted((r.run, r.visit_id) for r in later.collect()) == [(1, 2), (2, 5), (2, 6)]
 
 
+def test_the_report_of_a_batch_goes_through_the_state_once(spark, tmp_dir):
+    src, loc = os.path.join(tmp_dir, "in"), Locations(os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck"))
+    batches = [[(k, T0, f"http://s{k % 2}.x.cn/t{k % 5}") for k in range(40)],
+               [(3, T0, "http://s1.x.cn/t3"), (40, T0, "http://s0.x.cn/t0"), (41, T0, None), (42, T0, "junk"), (43, T0, "a://")],
+               [(44, T0, None)]]
+    updated, reports = [], []
+    for n, rows in enumerate(batches):
+        _land(spark, src, n, rows, VISIT_SCHEMA)
+        query = visits.live_report(_stream(spark, src, VISIT_SCHEMA), loc.path("r"), loc.checkpoint, n=2, once=True)
+        finish(query)
+        updated.append([operator.numRowsUpdated for progress in query.recentProgress if progress.batchId == n
+                        for operator in progress.stateOperators if operator.operatorName == "stateStoreSave"])
+        report = spark.read.parquet(loc.path("r")).where(F.col("batch_id") == n)
+        reports.append(sorted((r.subject, r.teacher, r.counts, r.sub_rk, r.g_rk) for r in report.collect()))
+    assert updated == [[10], [2], [0]]
+    first = [("s0", "t0", 4, 1, 1), ("s0", "t1", 4, 2, 1), ("s1", "t0", 4, 1, 1), ("s1", "t1", 4, 2, 1)]
+    second = [("", "", 1, 1, 3), ("s0", "t0", 5, 1, 1), *[(*row[:4], 2) for row in first[1:]]]
+    assert reports == [first, second, second]
+
+
 def test_busy_visitors_are_those_of_all_lines_after_every_batch(spark, tmp_dir, monkeypatch):
     src, loc = os.path.join(tmp_dir, "in"), Locations(os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck"))
     rng, lines, plans = random.Random(5), [], []

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.ranking import top_n_per_group
 from ..operators.totals import write_latest
-from ..plans.visits import pair_counts, ranking_report, tag_visits, visit_rows
+from ..plans.visits import by_count, pair_counts, ranking_report, tag_visits, visit_rows
+from ..session import shared_root
 from .common import BATCH, finish, read_batches, start, unique_by, write_batch
 
 
@@ -64,19 +66,21 @@ def live_report(log: DataFrame, reports: str, checkpoint: str, n: int = 10,
     """After every batch, the complete top-``n`` report over all visits so
     far, written as that batch's partition of ``reports``.
 
-    Counts only grow, so a pair that enters a subject's top ``n`` is one that
-    the batch changed. Only those pairs and the last report are ranked.
+    Counts only grow, so a pair that enters a subject's top ``n`` is one of the
+    ``n`` best that the batch changed. Only those pairs and the last report are
+    ranked; of a pair in both, the larger count is the current one.
     """
     counts = pair_counts(_unique_visits(log))
 
     def each(batch, batch_id):
-        batch.persist()
-        try:
-            last = read_batches(batch.sparkSession, f"{reports}/{BATCH}={batch_id - 1}", PAIR_SCHEMA)
-            unchanged = last.select("subject", "teacher", "counts").join(batch, ["subject", "teacher"], "left_anti")
-            write_batch(ranking_report(batch.unionByName(unchanged), n), reports, batch_id)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        last = read_batches(spark, f"{reports}/{BATCH}={batch_id - 1}", PAIR_SCHEMA).select("subject", "teacher", "counts")
+        changed = top_n_per_group(batch, ["subject"], by_count(), n).select("subject", "teacher", "counts")
+        best = changed.unionByName(last).groupBy("subject", "teacher").agg(F.max("counts").alias("counts"))
+        # The report reads its input twice. Spark would not find a cached batch the
+        # second time, but go through the streaming state again.
+        shared_root(spark)
+        write_batch(ranking_report(best.checkpoint(eager=True), n), reports, batch_id)
 
     return start(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, once, interval)
 
