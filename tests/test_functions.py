@@ -56,8 +56,9 @@ def test_visit_urls(spark):
         # user info in a URL; the credentials are made up for the test
         "https://user:pw@bigdata.example.cn/t": ("bigdata", "t"),
         "http://bigdata.edu360.cn/laozhao": ("bigdata", "laozhao"),
+        "a://": ("", ""), "x+y.z-1://@": ("", "@"), "http:///a@b": ("", "a@b"), "http://\n/a\n": ("\n", "a\n"),
     }
-    bad = ["junk", " http://php.example.com/a", "", "1http://x/y"]
+    bad = ["junk", " http://php.example.com/a", "", "1http://x/y", "http:/x/y", "://x/y", "x y://z", "\nhttp://x/y"]
     df = spark.createDataFrame([(k,) for k in [*cases, *bad]] + [(None,)], "line string")
     line = F.col("line")
     rows = df.select("line", urls.is_visit(line).alias("ok"), urls.subject(line).alias("s"),
@@ -67,6 +68,7 @@ def test_visit_urls(spark):
             assert r.ok and (r.s, r.t) == cases[r.line], r
         else:
             assert r.ok is False, r
+    assert "@" not in str(urls.is_visit(line))  # user and host, dear to search for, do not decide it
 
 
 def test_json_objects_with_surrounding_white_space(spark):

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scheme, "://", optional "user@", then the first host label (group 2).
-VISIT_URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#@]*@)?([^./:?#]*)"
+SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://"
+# Scheme, optional "user@", then the first host label (group 2), which may be empty.
+VISIT_URL_PATTERN = SCHEME_PATTERN + r"([^/?#@]*@)?([^./:?#]*)"
 
 
 def is_visit(line: Column) -> Column:
-    """True when ``line`` is a well-formed visit URL; NULL lines give false."""
-    return F.coalesce(line.rlike(VISIT_URL_PATTERN), F.lit(False))
+    """True when ``line`` is a well-formed visit URL; NULL lines give false.
+
+    What follows the scheme may be anything, so only the scheme is matched.
+    """
+    return F.coalesce(line.rlike(SCHEME_PATTERN), F.lit(False))
 
 
 def subject(line: Column) -> Column:
